@@ -468,3 +468,327 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_zone_pairs(_passing_bronze(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the landing tables, for checking the jobs above.
+# Each constant states a job's result directly from the landing tables, without
+# the library; tests compare the two.
+
+_YELLOW = r"regexp_matches(source_file, '(^|/)yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')"
+_PERIOD = r"regexp_extract(source_file, 'yellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet$', 1)"
+_TRIP_COLUMNS = """
+    CAST(vendorid AS BIGINT) AS vendorid,
+    CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+    CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+    CAST(passenger_count AS DOUBLE) AS passenger_count,
+    CAST(pulocationid AS BIGINT) AS pulocationid,
+    CAST(dolocationid AS BIGINT) AS dolocationid,
+    CAST(total_amount AS DOUBLE) AS total_amount"""
+
+# First-delivery yellow rows, and bronze after the redelivery reload.
+CURRENT_BRONZE_SQL = f"""
+first_rows AS (
+    SELECT {_PERIOD} AS period, {_TRIP_COLUMNS} FROM trip_records WHERE {_YELLOW}
+    UNION ALL
+    SELECT {_PERIOD} AS period, {_TRIP_COLUMNS} FROM trip_records_v2 WHERE {_YELLOW}
+),
+redelivered_rows AS (
+    SELECT {_PERIOD} AS period, {_TRIP_COLUMNS} FROM trip_redeliveries WHERE {_YELLOW}
+),
+bronze AS (
+    SELECT *, left(period, 4) AS year, right(period, 2) AS month FROM first_rows
+    WHERE period NOT IN ('2023-01', '2023-05')
+    UNION ALL
+    SELECT *, left(period, 4) AS year, right(period, 2) AS month FROM redelivered_rows
+    WHERE period IN ('2023-01', '2023-05')
+),
+passing AS (
+    SELECT * FROM bronze
+    WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+      AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+),
+silver AS (
+    SELECT vendorid, CAST(trunc(passenger_count) AS INTEGER) AS passenger_count, total_amount,
+           tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month
+    FROM passing
+)"""
+
+_HOUR = "CAST(hour(tpep_pickup_datetime) AS INTEGER)"
+_DAYPART = f"""CASE WHEN {_HOUR} BETWEEN 0 AND 5 THEN 'Madrugada'
+         WHEN {_HOUR} BETWEEN 6 AND 11 THEN 'Manhã'
+         WHEN {_HOUR} BETWEEN 12 AND 17 THEN 'Tarde' ELSE 'Noite' END"""
+_AM_PM = f"CASE WHEN {_HOUR} < 12 THEN 'AM' ELSE 'PM' END"
+
+MONTHLY_AVERAGE_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT month AS des_mes, avg(total_amount) AS val_media_total_mes
+FROM silver GROUP BY month ORDER BY des_mes"""
+
+HOURLY_PASSENGERS_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT {_AM_PM} AS des_am_pm, {_HOUR} AS num_horas,
+       avg(passenger_count) AS val_media_passageiros_hora
+FROM silver WHERE month = 5 GROUP BY 1, 2 ORDER BY num_horas"""
+
+DAYPART_DEMAND_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT {_DAYPART} AS des_periodo, count(*) AS num_qtd_corridas,
+       sum(total_amount) AS val_total_periodo
+FROM silver GROUP BY 1 ORDER BY num_qtd_corridas DESC, des_periodo"""
+
+HOURLY_PASSENGERS_PER_YEAR_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT year, {_HOUR} AS num_horas, {_AM_PM} AS des_am_pm, count(*) AS num_qtd_corridas,
+       avg(passenger_count) AS val_media_passageiros_hora
+FROM silver WHERE month = 5 GROUP BY 1, 2, 3 ORDER BY year, num_horas"""
+
+MONTHLY_TOTALS_PER_PERIOD_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT year, month, count(*) AS num_qtd_corridas, sum(total_amount) AS val_total_mes,
+       avg(total_amount) AS val_media_total_mes
+FROM silver GROUP BY 1, 2 ORDER BY year, month"""
+
+HOURLY_PASSENGERS_BY_MONTH_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT month AS des_mes, {_HOUR} AS num_horas, {_AM_PM} AS des_am_pm,
+       count(*) AS num_qtd_corridas, avg(passenger_count) AS val_media_passageiros_hora
+FROM silver GROUP BY 1, 2, 3 ORDER BY des_mes, num_horas"""
+
+DAYPART_DEMAND_BY_MONTH_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT month AS des_mes, {_DAYPART} AS des_periodo, count(*) AS num_qtd_corridas,
+       sum(total_amount) AS val_total_periodo
+FROM silver GROUP BY 1, 2 ORDER BY des_mes, num_qtd_corridas DESC, des_periodo"""
+
+VENDOR_MONTHLY_SUMMARY_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT month AS des_mes, vendorid, count(*) AS num_qtd_corridas,
+       avg(total_amount) AS val_media_total_mes
+FROM silver GROUP BY 1, 2 ORDER BY des_mes, vendorid NULLS FIRST"""
+
+TOP_PICKUP_ZONES_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+counts AS (
+    SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, pulocationid,
+           count(*) AS trips
+    FROM passing GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+                                      ORDER BY trips DESC, pulocationid NULLS LAST) AS INTEGER) AS rank
+    FROM counts
+)
+SELECT year, month, rank, pulocationid, trips FROM ranked WHERE rank <= 10
+ORDER BY year, month, rank"""
+
+OUT_OF_PERIOD_TRIPS_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+bounded AS (
+    SELECT *, make_timestamp(year, month, 1, 0, 0, 0) AS start_ts,
+           make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH AS end_ts
+    FROM silver
+)
+SELECT year, month,
+       count(*) FILTER (WHERE tpep_pickup_datetime >= start_ts AND tpep_pickup_datetime < end_ts)
+           AS in_period,
+       count(*) FILTER (WHERE tpep_pickup_datetime < start_ts) AS before_period,
+       count(*) FILTER (WHERE tpep_pickup_datetime >= end_ts) AS after_period,
+       count(*) FILTER (WHERE tpep_pickup_datetime < start_ts - INTERVAL 31 DAY
+                           OR tpep_pickup_datetime > end_ts + INTERVAL 31 DAY) AS far_rows
+FROM bounded GROUP BY 1, 2 ORDER BY year, month"""
+
+QUALITY_REPORT_BY_PERIOD_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+flagged AS (
+    SELECT *, (total_amount IS NOT NULL AND trunc(passenger_count) > 0
+               AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL) AS keep
+    FROM bronze
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       count(*) AS bronze_rows,
+       count(*) FILTER (WHERE total_amount IS NULL) AS null_total,
+       count(*) FILTER (WHERE passenger_count IS NULL OR trunc(passenger_count) <= 0)
+           AS bad_passengers,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickup,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS null_dropoff,
+       count(*) FILTER (WHERE keep) AS silver_rows,
+       count(*) FILTER (WHERE keep AND total_amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE keep AND total_amount = 0) AS zero_amount,
+       count(*) FILTER (WHERE keep AND isnan(total_amount)) AS nan_amount,
+       count(*) FILTER (WHERE keep AND tpep_dropoff_datetime < tpep_pickup_datetime) AS backward,
+       count(*) FILTER (WHERE keep AND (year(tpep_pickup_datetime) <> CAST(year AS INTEGER)
+                                     OR month(tpep_pickup_datetime) <> CAST(month AS INTEGER)))
+           AS outside_period
+FROM flagged GROUP BY 1, 2 ORDER BY year, month"""
+
+BRONZE_RECONCILIATION_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       count(*) AS landing_rows, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+                         AND tpep_pickup_datetime IS NOT NULL
+                         AND tpep_dropoff_datetime IS NOT NULL) AS silver_rows,
+       count(*) - count(*) FILTER (WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+                                    AND tpep_pickup_datetime IS NOT NULL
+                                    AND tpep_dropoff_datetime IS NOT NULL) AS rejected_rows
+FROM bronze GROUP BY 1, 2 ORDER BY year, month"""
+
+REDELIVERY_DIFF_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+tagged AS (
+    SELECT 'before' AS side, * FROM first_rows WHERE period IN ('2023-01', '2023-05')
+    UNION ALL
+    SELECT 'after' AS side, * FROM redelivered_rows WHERE period IN ('2023-01', '2023-05')
+),
+summary AS (
+    SELECT side, CAST(left(period, 4) AS INTEGER) AS year, CAST(right(period, 2) AS INTEGER) AS month,
+           count(*) AS bronze_rows,
+           count(*) FILTER (WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+                             AND tpep_pickup_datetime IS NOT NULL
+                             AND tpep_dropoff_datetime IS NOT NULL) AS silver_rows,
+           sum(total_amount) FILTER (WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+                                      AND tpep_pickup_datetime IS NOT NULL
+                                      AND tpep_dropoff_datetime IS NOT NULL) AS amount
+    FROM tagged GROUP BY 1, 2, 3
+)
+SELECT b.year, b.month, b.bronze_rows AS bronze_rows_before, a.bronze_rows AS bronze_rows_after,
+       b.silver_rows AS silver_rows_before, a.silver_rows AS silver_rows_after,
+       b.amount AS amount_before, a.amount AS amount_after
+FROM (SELECT * FROM summary WHERE side = 'before') b
+FULL JOIN (SELECT * FROM summary WHERE side = 'after') a USING (year, month)
+ORDER BY year, month"""
+
+LANDING_SCAN_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+files AS (
+    SELECT {_PERIOD} AS period, source_file FROM trip_records WHERE {_YELLOW}
+    UNION ALL
+    SELECT {_PERIOD} AS period, source_file FROM trip_records_v2 WHERE {_YELLOW}
+)
+SELECT left(period, 4) AS year, right(period, 2) AS month,
+       count(DISTINCT source_file) AS files, count(*) AS rows
+FROM files GROUP BY 1, 2 ORDER BY year, month"""
+
+LANDING_FILE_INVENTORY_SQL = r"""
+WITH named AS (
+    SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, byte_size, modified_at
+    FROM landing_files
+), classified AS (
+    SELECT *, regexp_matches(file_name, '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+                  AS is_yellow
+    FROM named
+)
+SELECT file_path, file_name, is_yellow,
+       CASE WHEN is_yellow THEN substr(file_name, 17, 7) END AS period,
+       CASE WHEN is_yellow THEN substr(file_name, 17, 4) END AS year,
+       CASE WHEN is_yellow THEN substr(file_name, 22, 2) END AS month,
+       coalesce(split_part(file_path, '/', -2) = 'redelivery'
+                AND length(file_path) > length(file_name), false) AS is_redelivery,
+       byte_size, modified_at
+FROM classified"""
+
+LANDING_FILE_ROWS_SQL = r"""
+WITH yellow AS (
+    SELECT file_path, substr(regexp_extract(file_path, '[^/]*$'), 17, 7) AS period
+    FROM landing_files
+    WHERE regexp_matches(regexp_extract(file_path, '[^/]*$'),
+                         '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+), landed AS (
+    SELECT source_file FROM trip_records
+    UNION ALL SELECT source_file FROM trip_records_v2
+    UNION ALL SELECT source_file FROM trip_redeliveries
+)
+SELECT y.file_path, y.period, count(l.source_file) AS rows
+FROM yellow y LEFT JOIN landed l ON l.source_file = y.file_path
+GROUP BY 1, 2"""
+
+PENDING_REDELIVERIES_SQL = r"""
+WITH yellow AS (
+    SELECT substr(regexp_extract(file_path, '[^/]*$'), 17, 7) AS period,
+           coalesce(split_part(file_path, '/', -2) = 'redelivery', false) AS red, modified_at
+    FROM landing_files
+    WHERE regexp_matches(regexp_extract(file_path, '[^/]*$'),
+                         '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+)
+SELECT period, count(*) FILTER (WHERE NOT red) AS first_files,
+       count(*) FILTER (WHERE red) AS redelivered_files,
+       max(modified_at) FILTER (WHERE NOT red) AS last_first_modified,
+       max(modified_at) FILTER (WHERE red) AS last_redelivery_modified
+FROM yellow GROUP BY period HAVING count(*) FILTER (WHERE red) > 0"""
+
+EXTRA_COLUMN_PRESENCE_SQL = f"""
+WITH rows AS (
+    SELECT {_PERIOD} AS period, NULL::DOUBLE AS cbd_congestion_fee FROM trip_records WHERE {_YELLOW}
+    UNION ALL
+    SELECT {_PERIOD} AS period, cbd_congestion_fee FROM trip_records_v2 WHERE {_YELLOW}
+)
+SELECT 'cbd_congestion_fee' AS column_name, left(period, 4) AS year, right(period, 2) AS month,
+       count(*) AS rows, count(cbd_congestion_fee) AS non_null
+FROM rows GROUP BY 2, 3 ORDER BY year, month"""
+
+# Request validation over the log: first-seen distinct periods, then the checks in order.
+_VALIDATION_CTES = r"""
+reqs AS (
+    SELECT DISTINCT ON (request_id) request_id, CAST(requested_at AS TIMESTAMP) AS requested_at,
+           mode AS raw_mode, periods AS raw
+    FROM load_requests
+), normal AS (
+    SELECT *, CASE WHEN raw_mode IS NULL THEN 'full'
+                   WHEN lower(regexp_replace(raw_mode, '^\s+|\s+$', '', 'g'))
+                        IN ('full', 'incremental')
+                   THEN lower(regexp_replace(raw_mode, '^\s+|\s+$', '', 'g')) END AS mode
+    FROM reqs
+), yellow AS (
+    SELECT DISTINCT substr(regexp_extract(file_path, '[^/]*$'), 17, 7) AS period
+    FROM landing_files
+    WHERE regexp_matches(regexp_extract(file_path, '[^/]*$'),
+                         '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+), missing AS (
+    SELECT u.request_id, bool_or(y.period IS NULL) AS missing
+    FROM (SELECT request_id, unnest(raw) AS p FROM normal) u
+    LEFT JOIN yellow y ON y.period = u.p
+    GROUP BY u.request_id
+), checked AS (
+    SELECT n.*,
+        n.raw IS NULL OR len(n.raw) = 0 AS no_periods,
+        coalesce(len(list_filter(n.raw, lambda x: x IS NULL
+                 OR NOT regexp_matches(x, '^[0-9]{4}-(0[1-9]|1[0-2])$'))) > 0, false) AS malformed,
+        coalesce(m.missing, false) AS missing
+    FROM normal n LEFT JOIN missing m USING (request_id)
+), judged AS (
+    SELECT *, CASE WHEN mode IS NULL THEN 'unknown mode'
+                   WHEN mode = 'incremental' AND no_periods THEN 'no periods'
+                   WHEN mode = 'incremental' AND malformed THEN 'malformed period'
+                   WHEN mode = 'incremental' AND missing THEN 'missing file' END AS error
+    FROM checked
+), validated AS (
+    SELECT request_id, requested_at, mode,
+           CASE WHEN mode = 'incremental' AND error IS NULL
+                THEN list_filter(raw, lambda x, i: list_position(raw, x) = i) END AS periods,
+           error IS NULL AS is_valid, error
+    FROM judged
+)"""
+
+LOAD_REQUEST_VALIDATION_SQL = f"""
+WITH {_VALIDATION_CTES}
+SELECT * FROM validated"""
+
+LOAD_REQUEST_PERIODS_SQL = f"""
+WITH {_VALIDATION_CTES}
+SELECT request_id, requested_at, period, left(period, 4) AS year, right(period, 2) AS month
+FROM (SELECT request_id, requested_at, unnest(periods) AS period FROM validated
+      WHERE is_valid AND mode = 'incremental')"""
+
+PERIOD_LAST_REQUEST_SQL = f"""
+WITH {_VALIDATION_CTES},
+covered AS (
+    SELECT request_id, requested_at, mode, unnest(periods) AS period
+    FROM validated WHERE is_valid AND mode = 'incremental'
+    UNION ALL
+    SELECT v.request_id, v.requested_at, v.mode, y.period
+    FROM validated v, yellow y WHERE v.is_valid AND v.mode = 'full'
+)
+SELECT period, max(request_id) AS last_request_id,
+       arg_max(requested_at, request_id) AS requested_at, arg_max(mode, request_id) AS mode
+FROM covered GROUP BY period"""
