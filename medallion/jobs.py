@@ -185,6 +185,11 @@ def bronze_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_periods(spark: SparkSession, data_dir: str, name: str) -> list:
+    """Distinct (year, month) of one landing table's yellow files."""
+    return L.scan_summary([table(spark, data_dir, name)]).select("year", "month").collect()
+
+
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three append runs (first layout, second layout, first layout again)."""
     use_utc(spark)
