@@ -85,6 +85,20 @@ def in_periods(periods: Iterable[str], year: str = "year", month: str = "month")
     return F.concat(F.col(year), F.lit("-"), F.col(month)).isin(list(periods))
 
 
+def file_in_periods(path: str | Column, periods: Iterable[str]) -> Column:
+    """True when the path names the yellow file of one of ``periods``.
+
+    Written as exact suffix and equality tests, which Parquet scans can push down
+    and answer from column dictionaries, instead of a pattern match on every row.
+    """
+    p = _col(path)
+    cond = F.lit(False)
+    for period in periods:
+        name = f"yellow_tripdata_{period}.parquet"
+        cond = cond | p.endswith("/" + name) | (p == F.lit(name))
+    return cond
+
+
 def validate_periods(periods: Iterable[str] | None) -> list[str]:
     """Check a caller's period list: exact ``YYYY-MM``, de-duplicated in first-seen order.
 

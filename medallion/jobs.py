@@ -33,6 +33,11 @@ REDELIVERY = "trip_redeliveries"
 LISTING = "landing_files"
 REQUESTS = "load_requests"
 
+# The landing tables interleave rows of every file, so loads rebalance rows by
+# period before writing: each bronze file then holds one period, instead of every
+# scan task writing a small file into every period.
+LANDING_LAYOUT = "rebalance"
+
 # Periods whose corrected files the redelivery reload applies.
 REDELIVERED_PERIODS = ("2023-01", "2023-05")
 # Periods read by the period-scan job; the repeat is deliberate and loads once.
@@ -78,13 +83,14 @@ _layers: dict[tuple[int, str], Lakehouse] = {}
 
 def build_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Lakehouse:
     """Full load, redelivery reload, silver rebuild and gold views into ``lake``."""
-    loads.full_load(spark, lake, first_delivery(spark, data_dir))
+    loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
     loads.period_reload(
         spark,
         lake,
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
     loads.silver_rebuild(spark, lake)
     loads.publish_gold_views(spark, lake)
@@ -169,19 +175,20 @@ def extra_column_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lake = new_lake(spark, "full")
-    return loads.full_load(spark, lake, first_delivery(spark, data_dir))
+    return loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
 
 
 def bronze_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lake = new_lake(spark, "reload")
-    loads.full_load(spark, lake, first_delivery(spark, data_dir))
+    loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
     return loads.period_reload(
         spark,
         lake,
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
 
 
@@ -196,7 +203,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark, "append")
     first, second = first_delivery(spark, data_dir)
     for batch in (first, second, first):
-        loads.append_load(spark, lake, [batch])
+        loads.append_load(spark, lake, [batch], layout=LANDING_LAYOUT)
     return (
         spark.table(lake.bronze)
         .groupBy("year", "month", "dat_import")
@@ -212,7 +219,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lake = new_lake(spark, "silver_refresh")
-    loads.full_load(spark, lake, first_delivery(spark, data_dir))
+    loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
     loads.silver_rebuild(spark, lake)
     loads.period_reload(
         spark,
@@ -220,6 +227,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
     return loads.silver_refresh_periods(spark, lake, REDELIVERED_PERIODS)
 
@@ -239,6 +247,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
     return result.monthly_view.orderBy("des_mes", "dat_import")
 
@@ -253,6 +262,7 @@ def published_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
     return list_objects(spark, lake.database)
 
@@ -307,7 +317,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     lake = new_lake(spark, "diff")
-    loads.full_load(spark, lake, first_delivery(spark, data_dir))
+    loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
     before = overwrite(
         spark,
         _period_summary(spark.table(lake.bronze), "before"),
@@ -320,6 +330,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         [table(spark, data_dir, REDELIVERY)],
         REDELIVERED_PERIODS,
         files=redelivery_files(spark, data_dir),
+        layout=LANDING_LAYOUT,
     )
     after = _period_summary(spark.table(lake.bronze), "after")
     return (
@@ -380,6 +391,7 @@ def load_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, LISTING),
         first_delivery(spark, data_dir),
         table(spark, data_dir, REDELIVERY),
+        layout=LANDING_LAYOUT,
     )
 
 

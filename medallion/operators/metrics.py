@@ -212,21 +212,25 @@ def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFra
 def approx_zone_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate (HyperLogLog++) and exact distinct pickup/drop-off pairs per period.
 
-    The exact count de-duplicates pairs per period first (at most zones squared per
-    period), then counts; both aggregates combine partially before shuffling.
+    One scan: rows collapse to distinct (period, pair) keys in a partial
+    aggregate (at most zones squared per period, however hot a zone is), then
+    one more aggregate per period counts them exactly and sketches them. The
+    sketch is insensitive to repeats, so feeding it distinct pairs gives the same
+    estimate as feeding it every trip.
     """
-    y = F.col("year").cast("int").alias("year")
-    m = F.col("month").cast("int").alias("month")
-    pair = F.struct("pulocationid", "dolocationid")
-    approx = trips.groupBy(y, m).agg(F.approx_count_distinct(pair, rsd).alias("approx_pairs"))
-    exact = (
-        trips.select(y, m, "pulocationid", "dolocationid")
-        .distinct()
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("exact_pairs"))
-    )
+    pairs = trips.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        "pulocationid",
+        "dolocationid",
+    ).distinct()
     return (
-        approx.join(exact, ["year", "month"])
-        .select("year", "month", F.col("approx_pairs").cast("bigint"), "exact_pairs")
+        pairs.groupBy("year", "month")
+        .agg(
+            F.approx_count_distinct(F.struct("pulocationid", "dolocationid"), rsd)
+            .cast("bigint")
+            .alias("approx_pairs"),
+            F.count(F.lit(1)).alias("exact_pairs"),
+        )
         .orderBy("year", "month")
     )

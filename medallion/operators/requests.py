@@ -35,32 +35,31 @@ def normalised_mode(mode: Column) -> Column:
 def validate_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per distinct request: normalised mode, distinct periods, validity and reason.
 
-    Repeated log lines (same ``request_id``) are copies and count once. Each
-    distinct period of a well-formed incremental request is checked against the
-    yellow files of the listing with a join; the listing side holds one row per
-    period, so it is small whatever the log size.
+    Repeated log lines (same ``request_id``) are copies and count once. Each log
+    line is exploded to its distinct periods and matched against the yellow files
+    of the listing (one row per period, so the join broadcasts it); a single
+    aggregation by ``request_id`` then folds the copies and the per-period checks
+    back into one row, so the log is scanned and shuffled once.
     """
-    reqs = (
-        requests.dropDuplicates(["request_id"])
-        .select(
-            "request_id",
-            F.col("requested_at").cast("timestamp").alias("requested_at"),
-            normalised_mode(F.col("mode")).alias("mode"),
-            F.col("periods").alias("raw_periods"),
-        )
+    raw = F.col("periods")
+    have = yellow_file_periods(listing).withColumn("has_file", F.lit(True))
+    per_period = requests.select(
+        "request_id",
+        "requested_at",
+        "mode",
+        "periods",
+        F.explode_outer(F.array_distinct(raw)).alias("period"),
+    ).join(have, "period", "left")
+    folded = per_period.groupBy("request_id").agg(
+        F.first("requested_at").cast("timestamp").alias("requested_at"),
+        F.first("mode").alias("raw_mode"),
+        F.first("periods").alias("raw_periods"),
+        F.max(F.col("period").isNotNull() & F.col("has_file").isNull()).alias("missing_file"),
     )
-    incremental = F.col("mode") == F.lit("incremental")
     raw = F.col("raw_periods")
+    incremental = F.col("mode") == F.lit("incremental")
     no_periods = raw.isNull() | (F.size(raw) == 0)
     malformed = F.exists(raw, lambda x: ~P.is_valid_period(x))
-    checkable = reqs.where(incremental & ~no_periods & ~malformed)
-    have = yellow_file_periods(listing).withColumn("has_file", F.lit(True))
-    missing = (
-        checkable.select("request_id", F.explode(F.array_distinct(raw)).alias("period"))
-        .join(have, "period", "left")
-        .groupBy("request_id")
-        .agg(F.max(F.col("has_file").isNull()).alias("missing_file"))
-    )
     error = (
         F.when(F.col("mode").isNull(), F.lit(ERRORS[0]))
         .when(incremental & no_periods, F.lit(ERRORS[1]))
@@ -68,7 +67,7 @@ def validate_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
         .when(incremental & F.coalesce(F.col("missing_file"), F.lit(False)), F.lit(ERRORS[3]))
     )
     return (
-        reqs.join(missing, "request_id", "left")
+        folded.withColumn("mode", normalised_mode(F.col("raw_mode")))
         .withColumn("error", error)
         .select(
             "request_id",

@@ -19,6 +19,7 @@ from medallion.functions import periods as P
 from medallion.operators.conform import conform_all, load_stamp
 from medallion.operators.quality import silver_clean, silver_rejects
 from medallion.plans import gold
+from medallion.schema import PARTITION_COLUMNS
 from medallion.plans.tables import (
     Lakehouse,
     append,
@@ -32,6 +33,23 @@ from medallion.sources.landing import inventory, rows_of_periods, with_source_fi
 log = logging.getLogger(__name__)
 
 MODES = ("full", "incremental")
+LAYOUTS = ("as_read", "rebalance")
+
+
+def arrange(df: DataFrame, layout: str) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    ``as_read`` writes from the scan tasks without a shuffle: a task reading one
+    landing file (one period) writes one file. ``rebalance`` adds an adaptive
+    rebalance on the period columns, for inputs whose rows interleave periods:
+    each output task then holds mostly one period and adaptive execution splits
+    a large period into several tasks instead of sending it to one.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}")
+    if layout == "rebalance":
+        return df.hint("rebalance", *PARTITION_COLUMNS)
+    return df
 
 
 def normalise_mode(mode: str | None) -> str:
@@ -51,6 +69,7 @@ def full_load(
     *,
     stamp: datetime | Column | None = None,
     unknown_extras: str = "fail",
+    layout: str = "as_read",
 ) -> DataFrame:
     """Replace bronze with every yellow file of ``landing``, under one load stamp.
 
@@ -58,7 +77,7 @@ def full_load(
     the file), then bronze is dropped and written once, partitioned by period.
     Returns the written table.
     """
-    batch = conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras)
+    batch = arrange(conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
     lake.ensure_database(spark)
     drop_table(spark, lake.bronze)
     return overwrite(spark, batch, lake.bronze)
@@ -71,9 +90,10 @@ def append_load(
     *,
     stamp: datetime | Column | None = None,
     unknown_extras: str = "fail",
+    layout: str = "as_read",
 ) -> DataFrame:
     """Append the yellow rows of ``landing`` to bronze with their own stamp."""
-    batch = conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras)
+    batch = arrange(conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
     lake.ensure_database(spark)
     return append(spark, batch, lake.bronze)
 
@@ -106,6 +126,7 @@ def period_reload(
     files: DataFrame | None = None,
     stamp: datetime | Column | None = None,
     unknown_extras: str = "fail",
+    layout: str = "as_read",
 ) -> DataFrame:
     """Replace the bronze partitions of ``periods`` with their landing rows.
 
@@ -117,25 +138,25 @@ def period_reload(
     wanted = P.validate_periods(periods)
     _check_files(wanted, files, landing)
     selected = [rows_of_periods(df, wanted) for df in landing]
-    batch = conform_all(selected, stamp or load_stamp(), unknown_extras=unknown_extras)
+    batch = arrange(conform_all(selected, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
     specs = [{"year": p[:4], "month": p[5:7]} for p in wanted]
     lake.ensure_database(spark)
     return replace_partitions(spark, batch, lake.bronze, specs)
 
 
-def silver_rebuild(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+def silver_rebuild(spark: SparkSession, lake: Lakehouse, layout: str = "as_read") -> DataFrame:
     """Rebuild silver from all of bronze and return the written table.
 
     The plan is scan -> filter -> project -> write with no shuffle: each bronze file
     is read by a task that writes the matching silver file of the same period.
     """
-    df = silver_clean(spark.table(lake.bronze))
+    df = arrange(silver_clean(spark.table(lake.bronze)), layout)
     lake.ensure_database(spark)
     return overwrite(spark, df, lake.silver)
 
 
 def silver_refresh_periods(
-    spark: SparkSession, lake: Lakehouse, periods: Sequence[str]
+    spark: SparkSession, lake: Lakehouse, periods: Sequence[str], layout: str = "as_read"
 ) -> DataFrame:
     """Recompute silver only for ``periods`` from bronze; other partitions stay as stored.
 
@@ -144,7 +165,7 @@ def silver_refresh_periods(
     wanted = P.validate_periods(periods)
     bronze = spark.table(lake.bronze).where(P.in_periods(wanted))
     specs = [{"year": int(p[:4]), "month": int(p[5:7])} for p in wanted]
-    return replace_partitions(spark, silver_clean(bronze), lake.silver, specs)
+    return replace_partitions(spark, arrange(silver_clean(bronze), layout), lake.silver, specs)
 
 
 def quarantine_rejects(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -185,15 +206,18 @@ def refresh_all(
     *,
     files: DataFrame | None = None,
     preview_rows: int = 20,
+    layout: str = "as_read",
 ) -> RefreshResult:
     """End to end: full load, optional period reload, silver rebuild, gold views, previews.
 
     Stages run in order on one session and the first failure stops the refresh.
     Previews are logged, ``preview_rows`` rows per view.
     """
-    full_load(spark, lake, landing)
+    full_load(spark, lake, landing, layout=layout)
     if reload_periods:
-        period_reload(spark, lake, redelivered or landing, reload_periods, files=files)
+        period_reload(
+            spark, lake, redelivered or landing, reload_periods, files=files, layout=layout
+        )
     silver_rebuild(spark, lake)
     publish_gold_views(spark, lake)
     for view in (lake.monthly_view, lake.hourly_view):

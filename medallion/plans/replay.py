@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from medallion.functions import periods as P
 from medallion.operators.conform import conform_all
 from medallion.operators.requests import last_request_per_period, validate_requests
+from medallion.plans.loads import arrange
 from medallion.plans.tables import Lakehouse, drop_table, overwrite
 from medallion.sources.landing import SOURCE_FILE, yellow_rows
 
@@ -32,6 +33,7 @@ def replay_requests(
     first_delivery: Sequence[DataFrame],
     redeliveries: DataFrame | None = None,
     delivered_at: str = "delivered_at",
+    layout: str = "as_read",
 ) -> DataFrame:
     """Build bronze as the valid logged requests leave it; report each covered period.
 
@@ -77,7 +79,7 @@ def replay_requests(
             .drop("period", "chosen_at")
         )
         frames.append(red_rows)
-    batch = conform_all(frames, F.col(STAMP_SOURCE), passthrough=(STAMP_SOURCE,))
+    batch = arrange(conform_all(frames, F.col(STAMP_SOURCE), passthrough=(STAMP_SOURCE,)), layout)
     lake.ensure_database(spark)
     drop_table(spark, lake.bronze)
     bronze = overwrite(spark, batch, lake.bronze)

@@ -33,11 +33,11 @@ def yellow_rows(df: DataFrame) -> DataFrame:
 def rows_of_periods(df: DataFrame, periods: Iterable[str]) -> DataFrame:
     """Yellow rows whose file period is one of ``periods`` (validated, repeats counted once).
 
-    The predicate reads only ``source_file``, so Parquet scans skip row groups by
-    dictionary and the trip columns are read for matching files only.
+    The predicate reads only ``source_file`` and is pushed to the Parquet scan, so
+    row groups of other files are skipped by their dictionaries.
     """
     wanted = P.validate_periods(periods)
-    return yellow_rows(df).where(P.file_period(SOURCE_FILE).isin(wanted))
+    return with_source_file(df).where(P.file_in_periods(SOURCE_FILE, wanted))
 
 
 def list_files(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
@@ -141,8 +141,8 @@ def is_redelivery_path(path: str = "file_path"):
 
 
 def period_in(path: str, periods: Iterable[str]):
-    """Predicate: the file's period is one of ``periods``."""
-    return F.coalesce(P.file_period(path).isin(list(periods)), F.lit(False))
+    """Predicate: the file is the yellow file of one of ``periods``."""
+    return F.coalesce(P.file_in_periods(path, periods), F.lit(False))
 
 
 def period_counts(frames: Sequence[DataFrame], name: str = "rows") -> DataFrame:
