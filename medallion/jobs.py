@@ -487,6 +487,16 @@ def approx_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_zone_pairs(_passing_bronze(spark, data_dir))
 
 
+def amount_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver-passing bronze trips whose total is not the sum of their charges, per period."""
+    return quality.amount_parts_check(_passing_bronze(spark, data_dir))
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tips by payment type within each month."""
+    return metrics.payment_mix_by_month(_passing_bronze(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over the landing tables, for checking the jobs above.
 # Each constant states a job's result directly from the landing tables, without
 # the library; tests compare the two.
@@ -500,7 +510,10 @@ _TRIP_COLUMNS = """
     CAST(passenger_count AS DOUBLE) AS passenger_count,
     CAST(pulocationid AS BIGINT) AS pulocationid,
     CAST(dolocationid AS BIGINT) AS dolocationid,
-    CAST(total_amount AS DOUBLE) AS total_amount"""
+    CAST(total_amount AS DOUBLE) AS total_amount,
+    CAST(payment_type AS INTEGER) AS payment_type,
+    fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+    congestion_surcharge, CAST(airport_fee AS DOUBLE) AS airport_fee"""
 
 # First-delivery yellow rows, and bronze after the redelivery reload.
 CURRENT_BRONZE_SQL = f"""
@@ -809,3 +822,36 @@ covered AS (
 SELECT period, max(request_id) AS last_request_id,
        arg_max(requested_at, request_id) AS requested_at, arg_max(mode, request_id) AS mode
 FROM covered GROUP BY period"""
+
+# NaN is tested on the text of the value: DuckDB folds isnan() to false here from
+# Parquet statistics that leave NaN out.
+AMOUNT_PARTS_CHECK_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+gaps AS (
+    SELECT year, month, lower(CAST(total_amount AS VARCHAR)) LIKE '%nan' AS nan_total,
+           abs(total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0)
+               + coalesce(mta_tax, 0) + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0)
+               + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+               + coalesce(airport_fee, 0))) AS gap
+    FROM passing
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE NOT nan_total AND gap > 0.01) AS parts_mismatch,
+       count(*) FILTER (WHERE nan_total) AS nan_total,
+       max(gap) FILTER (WHERE NOT nan_total AND gap > 0.01) AS max_gap
+FROM gaps GROUP BY 1, 2 ORDER BY year, month"""
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+per_type AS (
+    SELECT CAST(month AS INTEGER) AS des_mes, payment_type, count(*) AS num_qtd_corridas,
+           sum(total_amount) AS val_total, avg(tip_amount) AS val_media_gorjeta
+    FROM passing GROUP BY 1, 2
+)
+SELECT des_mes, payment_type,
+       CASE payment_type WHEN 0 THEN 'unknown' WHEN 1 THEN 'card' WHEN 2 THEN 'cash'
+            WHEN 3 THEN 'no charge' WHEN 4 THEN 'dispute'
+            ELSE CASE WHEN payment_type IS NOT NULL THEN 'other' END END AS des_pagamento,
+       num_qtd_corridas, val_total, val_media_gorjeta,
+       num_qtd_corridas / sum(num_qtd_corridas) OVER (PARTITION BY des_mes) AS share_trips
+FROM per_type ORDER BY des_mes, payment_type NULLS FIRST"""

@@ -234,3 +234,37 @@ def approx_zone_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+# Payment type codes of the trip-record data dictionary, as the landing files use them.
+PAYMENT_TYPES = {0: "unknown", 1: "card", 2: "cash", 3: "no charge", 4: "dispute"}
+
+
+def payment_mix_by_month(trips: DataFrame) -> DataFrame:
+    """Trips, revenue, mean tip and share of the month's trips per payment type.
+
+    Months pool years. The share divides by the month's trips with a window over
+    the aggregated rows (months x payment types), never over trips.
+    """
+    label = F.lit("other")
+    for code in sorted(PAYMENT_TYPES, reverse=True):
+        label = F.when(F.col("payment_type") == code, F.lit(PAYMENT_TYPES[code])).otherwise(label)
+    label = F.when(F.col("payment_type").isNull(), F.lit(None)).otherwise(label)
+    per_type = trips.groupBy(_month().alias("des_mes"), F.col("payment_type")).agg(
+        F.count(F.lit(1)).alias("num_qtd_corridas"),
+        F.sum("total_amount").alias("val_total"),
+        F.avg("tip_amount").alias("val_media_gorjeta"),
+    )
+    month = Window.partitionBy("des_mes")
+    return (
+        per_type.select(
+            "des_mes",
+            "payment_type",
+            label.alias("des_pagamento"),
+            "num_qtd_corridas",
+            "val_total",
+            "val_media_gorjeta",
+            (F.col("num_qtd_corridas") / F.sum("num_qtd_corridas").over(month)).alias("share_trips"),
+        )
+        .orderBy("des_mes", F.asc_nulls_first("payment_type"))
+    )

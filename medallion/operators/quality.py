@@ -171,3 +171,44 @@ def trips_in_month(silver: DataFrame, month: int = 5) -> DataFrame:
     """Silver trips of one calendar month of every year, by the file's month."""
     return silver.where(F.col("month") == F.lit(month))
 
+
+
+# Charges that make up total_amount in the monthly exports.
+AMOUNT_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def amount_parts_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per period, trips whose total differs from the sum of its charges.
+
+    Missing charges count as 0. A NaN total is counted apart, not as a mismatch.
+    ``max_gap`` is the largest absolute difference among mismatches. Totals that do
+    not add up point at exports whose total includes a charge bronze does not carry,
+    or at corrupted amounts; the averages of the gold layer use the total as is.
+    """
+    parts = None
+    for c in AMOUNT_PARTS:
+        term = F.coalesce(F.col(c), F.lit(0.0))
+        parts = term if parts is None else parts + term
+    total = F.col("total_amount")
+    gap = F.abs(total - parts)
+    valid = total.isNotNull() & ~F.isnan(total)
+    mismatch = valid & (gap > F.lit(tolerance))
+    return (
+        trips.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(mismatch, 1)).alias("parts_mismatch"),
+            F.count(F.when(total.isNotNull() & F.isnan(total), 1)).alias("nan_total"),
+            F.max(F.when(mismatch, gap)).alias("max_gap"),
+        )
+        .orderBy("year", "month")
+    )
