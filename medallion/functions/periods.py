@@ -37,8 +37,39 @@ def parent_folder(path: str | Column) -> Column:
 
 
 def is_yellow_file(path: str | Column) -> Column:
-    """True when the path names a yellow-taxi monthly export; NULL path gives false."""
-    return F.coalesce(file_name(path).rlike(YELLOW_FILE_REGEX), F.lit(False))
+    """True when the path names a yellow-taxi monthly export; NULL path gives false.
+
+    The suffix and substring tests come first: Parquet scans push them down and
+    skip row groups of other files by dictionary, and they are cheap per row;
+    the exact pattern then runs only on candidate names.
+    """
+    return F.coalesce(yellow_file_filter(path), F.lit(False))
+
+
+def yellow_file_filter(path: str | Column) -> Column:
+    """Row filter form of :func:`is_yellow_file` (NULL for a NULL path).
+
+    Without the NULL guard the suffix and substring conjuncts reach the Parquet
+    scan as pushed filters.
+    """
+    p = _col(path)
+    return p.endswith(".parquet") & p.contains("yellow_tripdata_") & file_name(p).rlike(
+        YELLOW_FILE_REGEX
+    )
+
+
+# Offsets of YYYY and MM in a yellow file name, 1-based: yellow_tripdata_YYYY-MM.parquet.
+_YEAR_AT, _MONTH_AT = 17, 22
+
+
+def yellow_year(path: str | Column) -> Column:
+    """``YYYY`` of a path already known to name a yellow file (no pattern match)."""
+    return F.substring(file_name(path), _YEAR_AT, 4)
+
+
+def yellow_month(path: str | Column) -> Column:
+    """``MM`` of a path already known to name a yellow file (no pattern match)."""
+    return F.substring(file_name(path), _MONTH_AT, 2)
 
 
 def file_year(path: str | Column) -> Column:

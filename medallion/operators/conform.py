@@ -123,7 +123,8 @@ def conform(
         (F.col(names[n]) if n in names else F.lit(None)).cast(t).alias(n)
         for n, t in OPTIONAL_COLUMNS
     ]
-    cols += [P.file_year(SOURCE_FILE).alias("year"), P.file_month(SOURCE_FILE).alias("month")]
+    # Rows are yellow by now, so the period is read at fixed offsets of the name.
+    cols += [P.yellow_year(SOURCE_FILE).alias("year"), P.yellow_month(SOURCE_FILE).alias("month")]
     if with_stamp:
         cols.append(stamp_column(stamp).alias(STAMP_COLUMN))
     return rows.select(*cols)

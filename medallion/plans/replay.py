@@ -47,58 +47,63 @@ def replay_requests(
         "period",
         "last_request_id",
         "mode",
-        F.col("requested_at").alias(STAMP_SOURCE),
+        F.col("requested_at").cast("timestamp").alias(STAMP_SOURCE),
     )
-    chosen = None
     if redeliveries is not None:
-        red = yellow_rows(redeliveries).withColumn("period", P.file_period(SOURCE_FILE))
-        chosen = (
-            red.select("period", F.col(delivered_at).alias("chosen_at"))
+        arrived = (
+            yellow_rows(redeliveries)
+            .select(
+                P.file_period(SOURCE_FILE).alias("period"),
+                F.col(delivered_at).cast("timestamp").alias("delivered"),
+            )
             .distinct()
-            .join(F.broadcast(plan), "period")
-            .where(F.col("chosen_at").cast("timestamp") <= F.col(STAMP_SOURCE).cast("timestamp"))
-            .groupBy("period")
-            .agg(F.max("chosen_at").alias("chosen_at"))
         )
-    frames = []
-    for df in first_delivery:
-        rows = yellow_rows(df).withColumn("period", P.file_period(SOURCE_FILE))
-        rows = rows.join(F.broadcast(plan.select("period", STAMP_SOURCE)), "period")
-        if chosen is not None:
-            rows = rows.join(F.broadcast(chosen), "period", "left_anti")
-        frames.append(rows.drop("period"))
-    if chosen is not None:
-        red_rows = (
+        stamp = F.col(STAMP_SOURCE)
+        plan = (
+            plan.join(arrived, "period", "left")
+            .groupBy("period", "last_request_id", "mode", STAMP_SOURCE)
+            .agg(F.max(F.when(F.col("delivered") <= stamp, F.col("delivered"))).alias("chosen_at"))
+        )
+    else:
+        plan = plan.withColumn("chosen_at", F.lit(None).cast("timestamp"))
+    lake.ensure_database(spark)
+    # One row per period: written once so the landing scans below and the report
+    # read it instead of re-deriving it from the request log.
+    plan = overwrite(spark, plan, lake.qualified("replay_plan"), partition_by=())
+    first_plan = F.broadcast(plan.where(F.col("chosen_at").isNull()).select("period", STAMP_SOURCE))
+    frames = [
+        yellow_rows(df)
+        .withColumn("period", P.file_period(SOURCE_FILE))
+        .join(first_plan, "period")
+        .drop("period")
+        for df in first_delivery
+    ]
+    if redeliveries is not None:
+        red_plan = F.broadcast(
+            plan.where(F.col("chosen_at").isNotNull()).select("period", STAMP_SOURCE, "chosen_at")
+        )
+        frames.append(
             yellow_rows(redeliveries)
             .withColumn("period", P.file_period(SOURCE_FILE))
-            .join(
-                F.broadcast(chosen.join(plan.select("period", STAMP_SOURCE), "period")),
-                "period",
-            )
-            .where(F.col(delivered_at) == F.col("chosen_at"))
+            .join(red_plan, "period")
+            .where(F.col(delivered_at).cast("timestamp") == F.col("chosen_at"))
             .drop("period", "chosen_at")
         )
-        frames.append(red_rows)
     batch = arrange(conform_all(frames, F.col(STAMP_SOURCE), passthrough=(STAMP_SOURCE,)), layout)
-    lake.ensure_database(spark)
     drop_table(spark, lake.bronze)
     bronze = overwrite(spark, batch, lake.bronze)
     counts = bronze.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
-    delivery = (
-        F.when(F.col("chosen_at").isNotNull(), F.lit("redelivery")).otherwise(F.lit("first"))
-        if chosen is not None
-        else F.lit("first")
-    )
-    report = plan.join(chosen, "period", "left") if chosen is not None else plan
     return (
-        report.select(
+        plan.select(
             "period",
             P.period_year("period").alias("year"),
             P.period_month("period").alias("month"),
             "last_request_id",
             "mode",
-            delivery.alias("delivery"),
-            F.col(STAMP_SOURCE).cast("timestamp").alias("dat_import"),
+            F.when(F.col("chosen_at").isNotNull(), F.lit("redelivery"))
+            .otherwise(F.lit("first"))
+            .alias("delivery"),
+            F.col(STAMP_SOURCE).alias("dat_import"),
         )
         .join(counts, ["year", "month"], "left")
         .select(

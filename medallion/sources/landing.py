@@ -27,7 +27,7 @@ def with_source_file(df: DataFrame) -> DataFrame:
 
 def yellow_rows(df: DataFrame) -> DataFrame:
     """Keep rows whose file is a yellow monthly export; other fleets and junk names go."""
-    return with_source_file(df).where(P.is_yellow_file(SOURCE_FILE))
+    return with_source_file(df).where(P.yellow_file_filter(SOURCE_FILE))
 
 
 def rows_of_periods(df: DataFrame, periods: Iterable[str]) -> DataFrame:
