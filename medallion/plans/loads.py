@@ -144,6 +144,22 @@ def period_reload(
     return replace_partitions(spark, batch, lake.bronze, specs)
 
 
+def run_bronze(
+    spark: SparkSession,
+    lake: Lakehouse,
+    landing: Sequence[DataFrame],
+    mode: str | None = "full",
+    periods: Sequence[str] | None = None,
+    **options,
+) -> DataFrame:
+    """Load bronze in the requested mode: ``full`` (the period list is ignored) or
+    ``incremental`` (replace ``periods``). Mode is trimmed and case-folded; any
+    other mode is an error."""
+    if normalise_mode(mode) == "full":
+        return full_load(spark, lake, landing, **{k: v for k, v in options.items() if k != "files"})
+    return period_reload(spark, lake, landing, periods, **options)
+
+
 def silver_rebuild(spark: SparkSession, lake: Lakehouse, layout: str = "as_read") -> DataFrame:
     """Rebuild silver from all of bronze and return the written table.
 

@@ -44,12 +44,12 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*.parquet")
     """List files under ``directory`` (any Hadoop file system) as a landing listing.
 
     Returns ``file_path, byte_size, modified_at``, the shape of a landing inventory,
-    without reading file contents.
+    without reading file contents. Only the folder itself is listed, not subfolders:
+    corrected files in a ``redelivery`` subfolder are listed by naming that folder.
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
         .load(directory)
         .select(
             F.col("path").alias("file_path"),
@@ -74,6 +74,43 @@ def read_landing_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFr
     return [with_source_file(spark.read.parquet(*files)) for files in groups.values()]
 
 
+def scan_landing(
+    spark: SparkSession, directory: str, pattern: str = "yellow_tripdata_*.parquet"
+) -> list[DataFrame]:
+    """Every landing file under ``directory`` whose name matches ``pattern``, as landing rows.
+
+    Returns one DataFrame per distinct file schema (see :func:`read_landing_files`);
+    files of other fleets or with malformed names are dropped later by the exact
+    yellow-file rule of the conform step.
+    """
+    paths = [r["file_path"] for r in list_files(spark, directory, pattern).select("file_path").collect()]
+    if not paths:
+        raise FileNotFoundError(f"no landing file matching {pattern!r} under {directory}")
+    return read_landing_files(spark, sorted(paths))
+
+
+def scan_periods(
+    spark: SparkSession, directory: str, periods: Iterable[str]
+) -> list[DataFrame]:
+    """The landing files of ``periods`` in ``directory``, checked before anything is read.
+
+    Periods are validated and de-duplicated; a period without its file raises
+    ``FileNotFoundError`` naming it, so a load fails before it writes.
+    """
+    wanted = P.validate_periods(periods)
+    listed = {
+        r["file_path"].rsplit("/", 1)[-1]: r["file_path"]
+        for r in list_files(spark, directory, "yellow_tripdata_*.parquet")
+        .select("file_path")
+        .collect()
+    }
+    names = {p: f"yellow_tripdata_{p}.parquet" for p in wanted}
+    missing = [p for p, name in names.items() if name not in listed]
+    if missing:
+        raise FileNotFoundError(f"no landing file for period(s) {', '.join(missing)} in {directory}")
+    return read_landing_files(spark, [listed[names[p]] for p in wanted])
+
+
 def inventory(listing: DataFrame) -> DataFrame:
     """Classify listed landing files: yellow export or not, period, first or corrected delivery."""
     path = F.col("file_path")
