@@ -497,9 +497,8 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.payment_mix_by_month(_passing_bronze(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the landing tables, for checking the jobs above.
-# Each constant states a job's result directly from the landing tables, without
-# the library; tests compare the two.
+# DuckDB SQL over the landing tables that states the result of the jobs above
+# directly, without the library; tests compare the two.
 
 _YELLOW = r"regexp_matches(source_file, '(^|/)yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')"
 _PERIOD = r"regexp_extract(source_file, 'yellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet$', 1)"

@@ -60,7 +60,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name,sql", CHECKED, ids=[n for n, _ in CHECKED])
-def test_report_matches_reference_sql(spark, folder, name, sql):
+def test_report_matches_sql(spark, folder, name, sql):
     path, con = folder
     expected = _rows(con.execute(sql).fetchall())
     df = getattr(jobs, name)(spark, path)
