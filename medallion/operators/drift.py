@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from medallion.functions import periods as P
 from medallion.schema import LINEAGE_COLUMNS, REQUIRED_COLUMNS
-from medallion.sources.landing import SOURCE_FILE, yellow_rows
+from medallion.sources.landing import SOURCE_FILE, with_source_file
 
 _REQUIRED = {n: t for n, t in REQUIRED_COLUMNS}
 
@@ -80,40 +80,54 @@ def extra_columns(layouts: Mapping[str, DataFrame]) -> list[str]:
 def extra_column_presence(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and non-NULL values per extra column and period, over yellow landing rows.
 
-    Layouts without a column contribute NULLs for it. One scan and one partial
-    aggregate per period; NaN counts as a value.
+    Layouts without a column contribute NULLs for it. Rows are first counted per
+    file (a partial aggregate that collapses each task to one record per file),
+    and only those per-file records are classified by period. NaN counts as a value.
     """
     extras = extra_columns(layouts)
     parts = []
     for df in layouts.values():
-        rows = yellow_rows(df)
+        rows = with_source_file(df)
         names = {c.lower(): c for c in rows.columns}
         parts.append(
-            rows.select(
-                P.file_year(SOURCE_FILE).alias("year"),
-                P.file_month(SOURCE_FILE).alias("month"),
+            rows.groupBy(SOURCE_FILE).agg(
+                F.count(F.lit(1)).alias("rows"),
                 *[
-                    (F.col(names[e]) if e in names else F.lit(None)).isNotNull().alias(f"has_{i}")
+                    (F.count(F.col(names[e])) if e in names else F.lit(0).cast("bigint")).alias(
+                        f"nn_{i}"
+                    )
                     for i, e in enumerate(extras)
                 ],
             )
         )
-    union = parts[0]
+    per_file = parts[0]
     for p in parts[1:]:
-        union = union.unionByName(p)
-    agg = union.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count(F.when(F.col(f"has_{i}"), 1)).alias(f"nn_{i}") for i in range(len(extras))],
+        per_file = per_file.unionByName(p)
+    agg = (
+        per_file.where(P.yellow_file_filter(SOURCE_FILE))
+        .withColumns({"year": P.yellow_year(SOURCE_FILE), "month": P.yellow_month(SOURCE_FILE)})
+        .groupBy("year", "month")
+        .agg(
+            F.sum("rows").alias("rows"),
+            *[F.sum(f"nn_{i}").alias(f"nn_{i}") for i in range(len(extras))],
+        )
     )
-    if not extras:
-        return agg.select(
-            F.lit(None).cast("string").alias("column_name"), "year", "month", "rows",
-            F.lit(0).cast("bigint").alias("non_null"),
-        ).where(F.lit(False))
     stacked = None
     for i, e in enumerate(extras):
         one = agg.select(
-            F.lit(e).alias("column_name"), "year", "month", "rows", F.col(f"nn_{i}").alias("non_null")
+            F.lit(e).alias("column_name"),
+            "year",
+            "month",
+            "rows",
+            F.col(f"nn_{i}").cast("bigint").alias("non_null"),
         )
         stacked = one if stacked is None else stacked.unionByName(one)
+    if stacked is None:
+        return agg.select(
+            F.lit(None).cast("string").alias("column_name"),
+            "year",
+            "month",
+            "rows",
+            F.lit(0).cast("bigint").alias("non_null"),
+        ).where(F.lit(False))
     return stacked.orderBy("column_name", "year", "month")

@@ -182,38 +182,43 @@ def period_in(path: str, periods: Iterable[str]):
     return F.coalesce(P.file_in_periods(path, periods), F.lit(False))
 
 
-def period_counts(frames: Sequence[DataFrame], name: str = "rows") -> DataFrame:
-    """Yellow rows per file period (``year``, ``month`` as int) over several landing tables."""
-    parts = [
-        yellow_rows(df).select(
-            P.file_year(SOURCE_FILE).cast("int").alias("year"),
-            P.file_month(SOURCE_FILE).cast("int").alias("month"),
-        )
-        for df in frames
-    ]
+def rows_per_file(frames: Sequence[DataFrame]) -> DataFrame:
+    """Rows per ``source_file`` over several landing tables (repeats counted).
+
+    Only ``source_file`` is read, and a map-side partial count collapses each
+    task's rows to one record per file before the shuffle.
+    """
+    parts = [with_source_file(df).select(SOURCE_FILE) for df in frames]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("year", "month").agg(F.count(F.lit(1)).alias(name))
+    return union.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _yellow_periods(per_file: DataFrame) -> DataFrame:
+    """Classify per-file rows: keep yellow files and add their ``year``/``month``.
+
+    File names are matched once per file here, not once per trip row.
+    """
+    return per_file.where(P.yellow_file_filter(SOURCE_FILE)).withColumns(
+        {"year": P.yellow_year(SOURCE_FILE), "month": P.yellow_month(SOURCE_FILE)}
+    )
+
+
+def period_counts(frames: Sequence[DataFrame], name: str = "rows") -> DataFrame:
+    """Yellow rows per file period (``year``, ``month`` as int) over several landing tables."""
+    return (
+        _yellow_periods(rows_per_file(frames))
+        .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(F.sum("rows").alias(name))
+    )
 
 
 def scan_summary(frames: Sequence[DataFrame]) -> DataFrame:
     """Per file period: distinct yellow files and rows (repeats counted) a load would take."""
-    parts = [
-        yellow_rows(df).select(
-            P.file_year(SOURCE_FILE).alias("year"),
-            P.file_month(SOURCE_FILE).alias("month"),
-            SOURCE_FILE,
-        )
-        for df in frames
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    # Rows per file first: the shuffle then carries one record per file and task.
-    per_file = union.groupBy("year", "month", SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
     return (
-        per_file.groupBy("year", "month")
+        _yellow_periods(rows_per_file(frames))
+        .groupBy("year", "month")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
         .orderBy("year", "month")
     )
