@@ -64,6 +64,8 @@ def new_lake(spark: SparkSession, tag: str) -> Lakehouse:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One landing table of the folder; the session is set to UTC first."""
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -164,3 +164,33 @@ def test_unknown_mode_is_rejected():
     assert loads.normalise_mode(None) == "full"
     with pytest.raises(ValueError):
         loads.normalise_mode("incremntal")
+
+
+def _files_per_partition(spark, table):
+    return {
+        (r["year"], r["month"]): r["files"]
+        for r in spark.table(table)
+        .select("year", "month", F.input_file_name().alias("f"))
+        .groupBy("year", "month")
+        .agg(F.countDistinct("f").alias("files"))
+        .collect()
+    }
+
+
+def test_rebalance_layout_writes_one_file_per_period(spark, lake, first):
+    interleaved = first.repartition(4)
+    loads.full_load(spark, lake, [interleaved], stamp=T0, layout="rebalance")
+    assert set(_files_per_partition(spark, lake.bronze).values()) == {1}
+    with pytest.raises(ValueError):
+        loads.full_load(spark, lake, [first], stamp=T0, layout="round_robin")
+
+
+def test_default_layout_adds_no_shuffle(spark, first):
+    from medallion.operators.conform import conform_all
+
+    plain = loads.arrange(conform_all([first], T0), "as_read")
+    text = spark._jvm.PythonSQLUtils.explainString(plain._jdf.queryExecution(), "simple")
+    assert "Exchange" not in text
+    balanced = loads.arrange(conform_all([first], T0), "rebalance")
+    text = spark._jvm.PythonSQLUtils.explainString(balanced._jdf.queryExecution(), "simple")
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
