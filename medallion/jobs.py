@@ -856,3 +856,121 @@ SELECT des_mes, payment_type,
        num_qtd_corridas, val_total, val_media_gorjeta,
        num_qtd_corridas / sum(num_qtd_corridas) OVER (PARTITION BY des_mes) AS share_trips
 FROM per_type ORDER BY des_mes, payment_type NULLS FIRST"""
+
+# Row-level landing SQL: every bronze column but the load stamp, per landing table.
+_BRONZE_COLUMNS_SQL = """
+    CAST(vendorid AS BIGINT) AS vendorid,
+    CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+    CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+    CAST(passenger_count AS DOUBLE) AS passenger_count,
+    CAST(trip_distance AS DOUBLE) AS trip_distance,
+    CAST(ratecodeid AS DOUBLE) AS ratecodeid,
+    CAST(store_and_fwd_flag AS VARCHAR) AS store_and_fwd_flag,
+    CAST(pulocationid AS BIGINT) AS pulocationid,
+    CAST(dolocationid AS BIGINT) AS dolocationid,
+    CAST(payment_type AS INTEGER) AS payment_type,
+    CAST(fare_amount AS DOUBLE) AS fare_amount,
+    CAST(extra AS DOUBLE) AS extra,
+    CAST(mta_tax AS DOUBLE) AS mta_tax,
+    CAST(tip_amount AS DOUBLE) AS tip_amount,
+    CAST(tolls_amount AS DOUBLE) AS tolls_amount,
+    CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
+    CAST(total_amount AS DOUBLE) AS total_amount,
+    CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
+    CAST(airport_fee AS DOUBLE) AS airport_fee"""
+
+_BRONZE_ROWS_CTES = f"""
+layout_1 AS (
+    SELECT {_BRONZE_COLUMNS_SQL}, CAST(NULL AS DOUBLE) AS cbd_congestion_fee,
+           {_PERIOD} AS period
+    FROM trip_records WHERE {_YELLOW}
+),
+layout_2 AS (
+    SELECT {_BRONZE_COLUMNS_SQL}, CAST(cbd_congestion_fee AS DOUBLE) AS cbd_congestion_fee,
+           {_PERIOD} AS period
+    FROM trip_records_v2 WHERE {_YELLOW}
+),
+redelivered AS (
+    SELECT {_BRONZE_COLUMNS_SQL}, CAST(NULL AS DOUBLE) AS cbd_congestion_fee,
+           {_PERIOD} AS period
+    FROM trip_redeliveries WHERE {_YELLOW}
+),
+first_bronze AS (
+    SELECT * EXCLUDE (period), left(period, 4) AS year, right(period, 2) AS month, period
+    FROM (SELECT * FROM layout_1 UNION ALL SELECT * FROM layout_2)
+),
+current_bronze AS (
+    SELECT * FROM first_bronze WHERE period NOT IN ('2023-01', '2023-05')
+    UNION ALL
+    SELECT * EXCLUDE (period), left(period, 4) AS year, right(period, 2) AS month, period
+    FROM redelivered WHERE period IN ('2023-01', '2023-05')
+),
+current_silver AS (
+    SELECT vendorid, CAST(trunc(passenger_count) AS INTEGER) AS passenger_count, total_amount,
+           tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+           CASE WHEN period IN ('2023-01', '2023-05') THEN 'reload' ELSE 'full' END AS load
+    FROM current_bronze
+    WHERE total_amount IS NOT NULL AND trunc(passenger_count) > 0
+      AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+)"""
+
+# The second layout conformed: no load stamp, so this is the whole result.
+BRONZE_CONFORM_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * EXCLUDE (period) FROM first_bronze
+WHERE period IN (SELECT period FROM layout_2)"""
+
+# First-delivery rows of the requested periods, conformed, without load stamp.
+PERIOD_SCAN_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * EXCLUDE (period) FROM first_bronze WHERE period IN ('2023-05', '2022-05')"""
+
+# Bronze after the full load, all columns but dat_import.
+FULL_LOAD_ROWS_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * EXCLUDE (period) FROM first_bronze"""
+
+# Bronze after the redelivery reload, all columns but dat_import.
+RELOADED_BRONZE_ROWS_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * EXCLUDE (period) FROM current_bronze"""
+
+# Silver over the reloaded bronze, with the load each row came from instead of its stamp.
+SILVER_ROWS_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * FROM current_silver"""
+
+# Quarantined bronze rows with their first failing rule, without load stamp.
+SILVER_REJECT_ROWS_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT vendorid, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+       year, month,
+       CASE WHEN total_amount IS NULL THEN 'null_total_amount'
+            WHEN passenger_count IS NULL OR trunc(passenger_count) <= 0
+                THEN 'passenger_count_not_positive'
+            WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup'
+            WHEN tpep_dropoff_datetime IS NULL THEN 'null_dropoff'
+            WHEN year IS NULL OR month IS NULL THEN 'null_period' END AS reason
+FROM current_bronze
+WHERE NOT coalesce(total_amount IS NOT NULL AND trunc(passenger_count) > 0
+                   AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL,
+                   false)"""
+
+# Gold view rows with the load (full or reload) in place of the stamp.
+MONTHLY_AVERAGE_BY_LOAD_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT month AS des_mes, avg(total_amount) AS val_media_total_mes, load
+FROM current_silver GROUP BY month, load"""
+
+HOURLY_PASSENGERS_BY_LOAD_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS num_horas,
+       CASE WHEN hour(tpep_pickup_datetime) < 12 THEN 'AM' ELSE 'PM' END AS des_am_pm,
+       avg(passenger_count) AS val_media_passageiros_hora, load
+FROM current_silver WHERE month = 5 GROUP BY 1, 2, load"""
+
+# Silver rows stored more than once, with the load in place of the stamp.
+DUPLICATE_GROUPS_BY_LOAD_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT *, count(*) AS copies FROM current_silver GROUP BY ALL HAVING count(*) > 1"""

@@ -33,6 +33,8 @@ CHECKED = [
     ("quality_report_by_period", jobs.QUALITY_REPORT_BY_PERIOD_SQL),
     ("out_of_period_trips", jobs.OUT_OF_PERIOD_TRIPS_SQL),
     ("amount_parts_check", jobs.AMOUNT_PARTS_CHECK_SQL),
+    ("period_scan", jobs.PERIOD_SCAN_SQL),
+    ("bronze_conform", jobs.BRONZE_CONFORM_SQL),
     ("payment_mix_by_month", jobs.PAYMENT_MIX_BY_MONTH_SQL),
 ]
 
