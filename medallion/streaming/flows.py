@@ -100,13 +100,15 @@ def start_bronze_stream(
     available_now: bool = True,
     unknown_extras: str = "fail",
     name: str | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Conform landing streams of every layout and append them to bronze.
 
-    ``dat_import`` is the micro-batch's time, truncated to seconds.
+    ``dat_import`` is the micro-batch's time, truncated to seconds. Without
+    ``available_now`` the stream keeps running, one micro-batch per ``interval``.
     """
     bronze = conform_all(landing, None, unknown_extras=unknown_extras)
-    return _start(bronze, bronze_path, checkpoint, available_now, name)
+    return _start(bronze, bronze_path, checkpoint, available_now, name, interval)
 
 
 def start_silver_stream(
@@ -118,12 +120,13 @@ def start_silver_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Apply the silver rules to bronze rows as they are committed; append to silver."""
     bronze = layer_stream(
         spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger
     )
-    return _start(silver_clean(bronze), silver_path, checkpoint, available_now, name)
+    return _start(silver_clean(bronze), silver_path, checkpoint, available_now, name, interval)
 
 
 def running_monthly_average(silver: DataFrame) -> DataFrame:
@@ -170,6 +173,7 @@ def start_aggregate_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     name: str | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep ``aggregate`` over silver up to date in ``result_path``.
 
@@ -191,4 +195,4 @@ def start_aggregate_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, "1 minute").start()
+    return _trigger(writer, available_now, interval).start()

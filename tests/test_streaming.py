@@ -67,3 +67,36 @@ def test_hourly_windows_follow_pickup_time(spark):
     out = flows.hourly_windows(silver_clean(conform(rows))).orderBy("window_start").collect()
     assert [(r["trips"], r["passengers"], r["revenue"]) for r in out] == [(1, 1, 1.0), (2, 5, 11.0)]
     assert out[1]["window_end"].hour == 13
+
+
+def test_stop_between_micro_batches_then_resume(spark):
+    import time
+
+    root = f"{work_root(spark)}/test-stream/{uuid.uuid4().hex}"
+    trips = [
+        (f"{period}", 1, f"{period}-02 10:{i:02d}:00", f"{period}-02 10:{i + 1:02d}:00", 1.0, float(i))
+        for period in ("2023-01", "2023-02", "2023-03", "2023-04")
+        for i in range(5)
+    ]
+    rows = landing_rows(spark, trips)
+    folder = f"{root}/landing"
+    rows.repartition(4, "source_file").write.parquet(folder)
+    bronze_path, ck = f"{root}/bronze", f"{root}/ck"
+
+    def stream():
+        return [flows.landing_stream(spark, folder, rows.schema, max_files_per_trigger=1)]
+
+    q = flows.start_bronze_stream(stream(), bronze_path, ck, available_now=False, interval="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+        time.sleep(0.2)
+    q.stop()
+    partial = flows.read_layer(spark, bronze_path, BRONZE_SCHEMA).count()
+    assert 0 < partial <= len(trips)
+    flows.start_bronze_stream(stream(), bronze_path, ck).awaitTermination()
+    bronze = flows.read_layer(spark, bronze_path, BRONZE_SCHEMA)
+    cols = [c for c in BRONZE_SCHEMA.fieldNames() if c != "dat_import"]
+    expected = conform(rows, with_stamp=False)
+    assert sorted(map(tuple, bronze.select(*cols).collect())) == sorted(
+        map(tuple, expected.select(*cols).collect())
+    )
