@@ -494,6 +494,16 @@ def amount_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.amount_parts_check(_passing_bronze(spark, data_dir))
 
 
+def trip_distance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero, negative and absurd distances and backward or over-long trips per period."""
+    return quality.trip_distance_anomalies(_passing_bronze(spark, data_dir))
+
+
+def flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw store-and-forward flag values in bronze and how they normalise."""
+    return quality.flag_values(_bronze(spark, data_dir))
+
+
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips by payment type within each month."""
     return metrics.payment_mix_by_month(_passing_bronze(spark, data_dir))
@@ -513,6 +523,8 @@ _TRIP_COLUMNS = """
     CAST(dolocationid AS BIGINT) AS dolocationid,
     CAST(total_amount AS DOUBLE) AS total_amount,
     CAST(payment_type AS INTEGER) AS payment_type,
+    CAST(trip_distance AS DOUBLE) AS trip_distance,
+    CAST(store_and_fwd_flag AS VARCHAR) AS store_and_fwd_flag,
     fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
     congestion_surcharge, CAST(airport_fee AS DOUBLE) AS airport_fee"""
 
@@ -974,3 +986,24 @@ FROM current_silver WHERE month = 5 GROUP BY 1, 2, load"""
 DUPLICATE_GROUPS_BY_LOAD_SQL = f"""
 WITH {_BRONZE_ROWS_CTES}
 SELECT *, count(*) AS copies FROM current_silver GROUP BY ALL HAVING count(*) > 1"""
+
+TRIP_DISTANCE_ANOMALIES_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+timed AS (
+    SELECT *, epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) AS seconds FROM passing
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       count(*) FILTER (WHERE trip_distance < 0) AS negative_distance,
+       count(*) FILTER (WHERE trip_distance > 500) AS absurd_distance,
+       count(*) FILTER (WHERE seconds < 0) AS backward,
+       count(*) FILTER (WHERE seconds > 86400) AS long_duration,
+       max(trip_distance) AS max_distance
+FROM timed GROUP BY 1, 2 ORDER BY year, month"""
+
+FLAG_VALUES_SQL = f"""
+WITH {CURRENT_BRONZE_SQL}
+SELECT store_and_fwd_flag, upper(trim(store_and_fwd_flag)) AS normalised,
+       coalesce(upper(trim(store_and_fwd_flag)) IN ('Y', 'N'), false) AS is_valid,
+       count(*) AS rows
+FROM bronze GROUP BY store_and_fwd_flag ORDER BY store_and_fwd_flag NULLS FIRST"""

@@ -212,3 +212,54 @@ def amount_parts_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+def trip_distance_anomalies(
+    trips: DataFrame, max_miles: float = 500.0, max_hours: float = 24.0
+) -> DataFrame:
+    """Per period, trips with zero or implausible distances and durations.
+
+    ``absurd_distance`` counts trips longer than ``max_miles``; ``long_duration``
+    trips whose drop-off is more than ``max_hours`` after pickup; ``backward``
+    drop-offs before pickups. One scan, one partial aggregate per period.
+    """
+    miles = F.col("trip_distance")
+    seconds = F.col("tpep_dropoff_datetime").cast("long") - F.col("tpep_pickup_datetime").cast("long")
+
+    def n(cond: Column) -> Column:
+        return F.count(F.when(cond, 1))
+
+    return (
+        trips.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            n(miles == 0).alias("zero_distance"),
+            n(miles < 0).alias("negative_distance"),
+            n(miles > F.lit(max_miles)).alias("absurd_distance"),
+            n(seconds < 0).alias("backward"),
+            n(seconds > F.lit(max_hours * 3600)).alias("long_duration"),
+            F.max(miles).alias("max_distance"),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def flag_values(bronze: DataFrame) -> DataFrame:
+    """Raw ``store_and_fwd_flag`` values, their normalised form and row counts.
+
+    The landing files carry the flag in mixed case and padded (``n``, `` N``,
+    ``Y ``); normalising trims and upper-cases it, and anything but ``Y``/``N``
+    stays as it is so it can be reviewed.
+    """
+    norm = F.upper(F.trim(F.col("store_and_fwd_flag")))
+    return (
+        bronze.groupBy("store_and_fwd_flag")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(
+            "store_and_fwd_flag",
+            norm.alias("normalised"),
+            F.coalesce(norm.isin("Y", "N"), F.lit(False)).alias("is_valid"),
+            "rows",
+        )
+        .orderBy(F.asc_nulls_first("store_and_fwd_flag"))
+    )
