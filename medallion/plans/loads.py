@@ -138,10 +138,10 @@ def period_reload(
     wanted = P.validate_periods(periods)
     _check_files(wanted, files, landing)
     selected = [rows_of_periods(df, wanted) for df in landing]
-    batch = arrange(conform_all(selected, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
+    rows = conform_all(selected, stamp or load_stamp(), unknown_extras=unknown_extras)
     specs = [{"year": p[:4], "month": p[5:7]} for p in wanted]
     lake.ensure_database(spark)
-    return replace_partitions(spark, batch, lake.bronze, specs)
+    return replace_partitions(spark, arrange(rows, layout), lake.bronze, specs, probe=rows)
 
 
 def run_bronze(
@@ -181,7 +181,8 @@ def silver_refresh_periods(
     wanted = P.validate_periods(periods)
     bronze = spark.table(lake.bronze).where(P.in_periods(wanted))
     specs = [{"year": int(p[:4]), "month": int(p[5:7])} for p in wanted]
-    return replace_partitions(spark, arrange(silver_clean(bronze), layout), lake.silver, specs)
+    rows = silver_clean(bronze)
+    return replace_partitions(spark, arrange(rows, layout), lake.silver, specs, probe=rows)
 
 
 def quarantine_rejects(spark: SparkSession, lake: Lakehouse) -> DataFrame:

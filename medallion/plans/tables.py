@@ -158,12 +158,17 @@ def replace_partitions(
     table: str,
     specs: Sequence[dict[str, object]],
     partition_by: Sequence[str] = PARTITION_COLUMNS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Replace exactly the partitions in ``specs`` with the rows of ``df``.
 
     Rows outside ``specs`` are not written. Partitions in ``specs`` that receive no
     rows are dropped. The table is created if absent. Other partitions keep their
     files untouched. Rerunning after a failure converges to the same content.
+
+    ``probe`` is the same rows before any write layout (a rebalance): the check of
+    which partitions have rows then reads only the partition columns, without
+    shuffling every row first.
     """
     keys = list(partition_by)
     wanted = F.lit(False)
@@ -178,8 +183,9 @@ def replace_partitions(
         return read_back(spark, table, df.columns)
     # Which requested partitions have rows: a distinct over the partition keys,
     # at most len(specs) small records reach the driver.
+    probed = rows if probe is None else probe.where(wanted)
     present = {
-        tuple(str(r[k]) for k in keys) for r in rows.select(*keys).distinct().collect()
+        tuple(str(r[k]) for k in keys) for r in probed.select(*keys).distinct().collect()
     }
     target_cols = spark.table(table).columns
     with _dynamic_overwrite(spark):
