@@ -19,7 +19,7 @@ from medallion.functions import periods as P
 from medallion.operators.conform import conform_all
 from medallion.operators.requests import last_request_per_period, validate_requests
 from medallion.plans.loads import arrange
-from medallion.plans.tables import Lakehouse, drop_table, overwrite
+from medallion.plans.tables import Lakehouse, broadcast_if_small, drop_table, overwrite
 from medallion.sources.landing import SOURCE_FILE, yellow_rows
 
 STAMP_SOURCE = "replay_stamp"
@@ -40,8 +40,9 @@ def replay_requests(
     Output: period, year, month, last_request_id, mode, delivery ('first' or
     'redelivery'), dat_import and rows in bronze (0 when the file held none).
 
-    The per-period plan has one row per period, so it is broadcast to the landing
-    scans; the landing rows themselves are only filtered and projected.
+    The per-period plan has one row per period; it is written once and, after a
+    check of its size, broadcast to the landing scans, whose rows are then only
+    filtered and projected.
     """
     plan = last_request_per_period(validate_requests(requests, listing), listing).select(
         "period",
@@ -70,7 +71,8 @@ def replay_requests(
     # One row per period: written once so the landing scans below and the report
     # read it instead of re-deriving it from the request log.
     plan = overwrite(spark, plan, lake.qualified("replay_plan"), partition_by=())
-    first_plan = F.broadcast(plan.where(F.col("chosen_at").isNull()).select("period", STAMP_SOURCE))
+    plan = broadcast_if_small(plan)
+    first_plan = plan.where(F.col("chosen_at").isNull()).select("period", STAMP_SOURCE)
     frames = [
         yellow_rows(df)
         .withColumn("period", P.file_period(SOURCE_FILE))
@@ -79,8 +81,8 @@ def replay_requests(
         for df in first_delivery
     ]
     if redeliveries is not None:
-        red_plan = F.broadcast(
-            plan.where(F.col("chosen_at").isNotNull()).select("period", STAMP_SOURCE, "chosen_at")
+        red_plan = plan.where(F.col("chosen_at").isNotNull()).select(
+            "period", STAMP_SOURCE, "chosen_at"
         )
         frames.append(
             yellow_rows(redeliveries)

@@ -196,6 +196,20 @@ def replace_partitions(
     return read_back(spark, table, df.columns)
 
 
+# Rows a per-period side may hold and still be broadcast: far above any real number
+# of monthly periods, far below what a broadcast should carry.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for small written tables (the count reads their metadata-sized data);
+    beyond the bound the join is left to the planner, which shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def publish_view(spark: SparkSession, view: str, query: str) -> None:
     """Drop and recreate a persistent view; it reads its source at query time."""
     spark.sql(f"DROP VIEW IF EXISTS {_quote(view)}")

@@ -194,3 +194,11 @@ def test_default_layout_adds_no_shuffle(spark, first):
     balanced = loads.arrange(conform_all([first], T0), "rebalance")
     text = spark._jvm.PythonSQLUtils.explainString(balanced._jdf.queryExecution(), "simple")
     assert "REBALANCE_PARTITIONS_BY_COL" in text
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from medallion.plans.tables import broadcast_if_small
+
+    small = spark.range(3)
+    assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in broadcast_if_small(small, 2)._jdf.queryExecution().logical().toString().lower()
