@@ -61,3 +61,27 @@ def test_landing_scan_reads_source_file_only(spark, sf):
 def test_no_python_in_plans(spark, sf, name):
     text = plan(getattr(jobs, name)(spark, sf))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_default_loads_shuffle_nothing(spark, sf):
+    from medallion.operators.conform import conform_all
+    from medallion.plans import loads
+    from medallion.sources.landing import rows_of_periods
+
+    batch = loads.arrange(conform_all(jobs.first_delivery(spark, sf)), "as_read")
+    assert "Exchange" not in plan(batch)
+    reload_rows = conform_all([rows_of_periods(jobs.table(spark, sf, "trip_redeliveries"), ["2023-05"])])
+    text = plan(reload_rows)
+    assert "StringEndsWith(source_file,/yellow_tripdata_2023-05.parquet)" in text
+
+
+def test_present_period_probe_skips_the_rebalance(spark, sf):
+    from medallion.operators.conform import conform_all
+    from medallion.plans import loads
+    from medallion.sources.landing import rows_of_periods
+
+    rows = conform_all([rows_of_periods(jobs.table(spark, sf, "trip_redeliveries"), ["2023-05"])])
+    probe = rows.select("year", "month").distinct()
+    arranged = loads.arrange(rows, "rebalance").select("year", "month").distinct()
+    assert "REBALANCE_PARTITIONS_BY_COL" not in plan(probe)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(arranged)
