@@ -19,7 +19,6 @@ from medallion.functions import periods as P
 from medallion.operators.conform import conform_all, load_stamp
 from medallion.operators.quality import silver_clean, silver_rejects
 from medallion.plans import gold
-from medallion.schema import PARTITION_COLUMNS
 from medallion.plans.tables import (
     Lakehouse,
     append,
@@ -28,7 +27,8 @@ from medallion.plans.tables import (
     publish_view,
     replace_partitions,
 )
-from medallion.sources.landing import inventory, rows_of_periods, with_source_file
+from medallion.schema import PARTITION_COLUMNS
+from medallion.sources.landing import SOURCE_FILE, rows_of_periods, with_source_file
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,11 @@ def arrange(df: DataFrame, layout: str) -> DataFrame:
     return df
 
 
+def _stamp(stamp: datetime | Column | None) -> datetime | Column:
+    """The given stamp, or a new load stamp for this run."""
+    return load_stamp() if stamp is None else stamp
+
+
 def normalise_mode(mode: str | None) -> str:
     """``full`` or ``incremental``; ``None`` means full. Anything else is an error."""
     if mode is None:
@@ -77,7 +82,7 @@ def full_load(
     the file), then bronze is dropped and written once, partitioned by period.
     Returns the written table.
     """
-    batch = arrange(conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
+    batch = arrange(conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras), layout)
     lake.ensure_database(spark)
     drop_table(spark, lake.bronze)
     return overwrite(spark, batch, lake.bronze)
@@ -93,25 +98,34 @@ def append_load(
     layout: str = "as_read",
 ) -> DataFrame:
     """Append the yellow rows of ``landing`` to bronze with their own stamp."""
-    batch = arrange(conform_all(landing, stamp or load_stamp(), unknown_extras=unknown_extras), layout)
+    batch = arrange(conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras), layout)
     lake.ensure_database(spark)
     return append(spark, batch, lake.bronze)
 
 
 def _check_files(periods: list[str], files: DataFrame | None, landing: Sequence[DataFrame]) -> None:
-    """Fail when a requested period has no yellow file to load from."""
+    """Fail when a requested period has no yellow file to load from.
+
+    With a listing the check reads the listing; without one it reads the distinct
+    ``source_file`` values of the requested files only (the file filter is pushed
+    to the scan). Either way at most one value per requested file reaches the driver.
+    """
     if files is not None:
-        have_df = inventory(files).where("is_yellow").select("period").distinct()
+        names = files.select(F.col("file_path").alias(SOURCE_FILE))
     else:
         parts = [
-            with_source_file(df).select(P.file_period("source_file").alias("period")) for df in landing
+            with_source_file(df).select(SOURCE_FILE).where(P.file_in_periods(SOURCE_FILE, periods))
+            for df in landing
         ]
-        have_df = parts[0]
+        names = parts[0]
         for p in parts[1:]:
-            have_df = have_df.unionByName(p)
-        have_df = have_df.where(F.col("period").isNotNull()).distinct()
-    wanted = have_df.where(F.col("period").isin(periods))
-    have = {r["period"] for r in wanted.collect()}
+            names = names.unionByName(p)
+    found = (
+        names.where(P.file_in_periods(SOURCE_FILE, periods))
+        .select(P.file_period(SOURCE_FILE).alias("period"))
+        .distinct()
+    )
+    have = {r["period"] for r in found.collect()}
     missing = [p for p in periods if p not in have]
     if missing:
         raise FileNotFoundError(f"no yellow landing file for period(s) {', '.join(missing)}")
@@ -138,7 +152,7 @@ def period_reload(
     wanted = P.validate_periods(periods)
     _check_files(wanted, files, landing)
     selected = [rows_of_periods(df, wanted) for df in landing]
-    rows = conform_all(selected, stamp or load_stamp(), unknown_extras=unknown_extras)
+    rows = conform_all(selected, _stamp(stamp), unknown_extras=unknown_extras)
     specs = [{"year": p[:4], "month": p[5:7]} for p in wanted]
     lake.ensure_database(spark)
     return replace_partitions(spark, arrange(rows, layout), lake.bronze, specs, probe=rows)
