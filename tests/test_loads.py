@@ -202,3 +202,10 @@ def test_broadcast_only_below_the_bound(spark):
     small = spark.range(3)
     assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(small, 2)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_stamp_may_be_a_column(spark, lake, first):
+    out = loads.full_load(spark, lake, [first], stamp=F.lit(T0))
+    assert {r[0] for r in out.select("dat_import").distinct().collect()} == {T0}
+    out = loads.period_reload(spark, lake, [first], ["2023-05"], stamp=F.lit(T1))
+    assert per_period(out)[("2023", "05")] == (4, T1)
