@@ -187,11 +187,13 @@ def top_pickup_zones(trips: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles(silver: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, p90 and p99 of the amount per month, NaN amounts left out.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the shuffle carries
-    one sketch per task and month; relative rank error is about ``1/accuracy``.
+    one sketch per task and month; the rank error is about ``1/accuracy`` (0.001 by
+    default, ten times inside a 0.01 tolerance). The sketch grows with accuracy, so a
+    tighter setting multiplies what every scan task ships.
     """
     amount = F.col("total_amount")
     q = F.percentile_approx(amount, [0.5, 0.9, 0.99], accuracy)
