@@ -1,7 +1,8 @@
 """Command line: run the refresh or one report as a Spark application.
 
-    spark-submit -m medallion refresh --landing /data/landing --database taxi \
-        --location hdfs:///warehouse/taxi --reload 2023-01 --reload 2023-05
+    spark-submit --py-files medallion.zip medallion/__main__.py refresh \
+        --landing /data/landing --database taxi --location hdfs:///warehouse/taxi \
+        --reload 2023-01 --reload 2023-05
     python -m medallion report monthly_average --landing /data/landing --output /out/monthly
 
 ``refresh`` reads the landing tables of the folder (``trip_records``, ``trip_records_v2``,
