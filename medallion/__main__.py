@@ -1,4 +1,4 @@
-"""Command line: run the refresh or one report as a Spark application.
+r"""Command line: run the refresh or one report as a Spark application.
 
     spark-submit --py-files medallion.zip medallion/__main__.py refresh \
         --landing /data/landing --database taxi --location hdfs:///warehouse/taxi \
