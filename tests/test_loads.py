@@ -209,3 +209,17 @@ def test_stamp_may_be_a_column(spark, lake, first):
     assert {r[0] for r in out.select("dat_import").distinct().collect()} == {T0}
     out = loads.period_reload(spark, lake, [first], ["2023-05"], stamp=F.lit(T1))
     assert per_period(out)[("2023", "05")] == (4, T1)
+
+
+def test_empty_landing_gives_empty_layers(spark, lake, first):
+    from medallion.operators import metrics
+
+    empty = first.where(F.lit(False))
+    bronze = loads.full_load(spark, lake, [empty], stamp=T0)
+    assert bronze.count() == 0
+    silver = loads.silver_rebuild(spark, lake)
+    assert silver.count() == 0
+    assert metrics.monthly_average(silver).count() == 0
+    assert metrics.daypart_demand(silver).count() == 0
+    loads.publish_gold_views(spark, lake)
+    assert spark.table(lake.hourly_view).count() == 0
