@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--database", required=True)
     refresh.add_argument("--location", help="shared folder for the database's tables")
     refresh.add_argument("--reload", action="append", default=[], help="period YYYY-MM to reload")
-    refresh.add_argument("--layout", default=jobs.LANDING_LAYOUT, choices=loads.LAYOUTS)
+    refresh.add_argument(
+        "--layout", default=jobs.LANDING_LAYOUT, help="as_read, rebalance or spread:N"
+    )
     report = sub.add_parser("report", help="run one report and write or show its rows")
     report.add_argument("name", choices=report_names())
     report.add_argument("--landing", required=True)

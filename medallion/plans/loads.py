@@ -33,7 +33,7 @@ from medallion.sources.landing import SOURCE_FILE, rows_of_periods, with_source_
 log = logging.getLogger(__name__)
 
 MODES = ("full", "incremental")
-LAYOUTS = ("as_read", "rebalance")
+LAYOUTS = ("as_read", "rebalance", "spread:N")
 
 
 def arrange(df: DataFrame, layout: str) -> DataFrame:
@@ -44,12 +44,16 @@ def arrange(df: DataFrame, layout: str) -> DataFrame:
     rebalance on the period columns, for inputs whose rows interleave periods:
     each output task then holds mostly one period and adaptive execution splits
     a large period into several tasks instead of sending it to one.
+    ``spread:N`` deals rows round-robin into exactly N write tasks (up to N files
+    per period); it caps write parallelism, so it suits small loads only.
     """
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}")
+    if layout == "as_read":
+        return df
     if layout == "rebalance":
         return df.hint("rebalance", *PARTITION_COLUMNS)
-    return df
+    if layout.startswith("spread:") and layout[7:].isdigit() and int(layout[7:]) > 0:
+        return df.repartition(int(layout[7:]))
+    raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
 
 
 def _stamp(stamp: datetime | Column | None) -> datetime | Column:

@@ -223,3 +223,13 @@ def test_empty_landing_gives_empty_layers(spark, lake, first):
     assert metrics.daypart_demand(silver).count() == 0
     loads.publish_gold_views(spark, lake)
     assert spark.table(lake.hourly_view).count() == 0
+
+
+def test_spread_layout_deals_rows_into_n_tasks(spark, lake, first):
+    arranged = loads.arrange(first, "spread:3")
+    assert arranged.rdd.getNumPartitions() == 3
+    loads.full_load(spark, lake, [first], stamp=T0, layout="spread:2")
+    assert max(_files_per_partition(spark, lake.bronze).values()) <= 2
+    for bad in ("spread:0", "spread:x", "spread"):
+        with pytest.raises(ValueError):
+            loads.arrange(first, bad)
