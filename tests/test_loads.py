@@ -233,3 +233,14 @@ def test_spread_layout_deals_rows_into_n_tasks(spark, lake, first):
     for bad in ("spread:0", "spread:x", "spread"):
         with pytest.raises(ValueError):
             loads.arrange(first, bad)
+
+
+def test_full_load_equals_month_by_month_loads(spark, first):
+    from medallion.jobs import new_lake
+
+    full_lake, monthly_lake = new_lake(spark, "full"), new_lake(spark, "monthly")
+    full = loads.full_load(spark, full_lake, [first], stamp=T0).drop("dat_import")
+    for period in ("2022-05", "2023-01", "2023-05"):
+        monthly = loads.period_reload(spark, monthly_lake, [first], [period], stamp=T1)
+    monthly = monthly.drop("dat_import")
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, monthly.collect()))
