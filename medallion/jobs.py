@@ -57,6 +57,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder; later plans read it back.
+
+    Used where a plan would otherwise compute the same input twice (a scalar
+    subquery and the main query). The folder is ``spark.checkpoint.dir``.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_root(spark)}/lineage")
+    return df.checkpoint(eager=True)
+
+
 def new_lake(spark: SparkSession, tag: str) -> Lakehouse:
     """A fresh database, located in its own folder under the shared work root."""
     key = f"{tag}_{uuid.uuid4().hex[:12]}"
@@ -378,9 +390,10 @@ def load_request_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_last_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.last_request_per_period(
-        load_request_validation(spark, data_dir), table(spark, data_dir, LISTING)
-    )
+    """Last valid request per period; the validated log is materialised once and read
+    by both the per-period aggregate and the last-full-load subquery."""
+    validated = cut_lineage(spark, load_request_validation(spark, data_dir))
+    return requests.last_request_per_period(validated, table(spark, data_dir, LISTING))
 
 
 def load_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,14 @@ def replay_requests(
     check of its size, broadcast to the landing scans, whose rows are then only
     filtered and projected.
     """
-    plan = last_request_per_period(validate_requests(requests, listing), listing).select(
+    lake.ensure_database(spark)
+    # Written once: the per-period aggregate and the last-full-load subquery below
+    # both read it, instead of validating the log twice.
+    validated = overwrite(
+        spark, validate_requests(requests, listing), lake.qualified("validated_requests"),
+        partition_by=(),
+    )
+    plan = last_request_per_period(validated, listing).select(
         "period",
         "last_request_id",
         "mode",
@@ -67,7 +74,6 @@ def replay_requests(
         )
     else:
         plan = plan.withColumn("chosen_at", F.lit(None).cast("timestamp"))
-    lake.ensure_database(spark)
     # One row per period: written once so the landing scans below and the report
     # read it instead of re-deriving it from the request log.
     plan = overwrite(spark, plan, lake.qualified("replay_plan"), partition_by=())
