@@ -59,23 +59,41 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*.parquet")
     )
 
 
-def read_landing_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+def read_landing_files(
+    spark: SparkSession, paths: Sequence[str], group_by: str = "file"
+) -> list[DataFrame]:
     """Read Parquet landing files, one scan per distinct file schema.
 
     A single scan cannot read files whose types differ (``double`` in one month,
     ``bigint`` in another), so files are grouped by footer schema and each group is
     scanned once with ``source_file`` attached. Conform each group, then union.
-    Only footers are read on the driver; rows are read by the executors.
+
+    ``group_by="file"`` reads every file's footer on the driver (exact for any
+    mix of layouts). ``group_by="folder"`` reads one footer per folder and assumes
+    the folder's other files share it, for landings that keep one export layout
+    per folder; a file that does not fails its scan. Rows are read by executors.
     """
+    if group_by not in ("file", "folder"):
+        raise ValueError("group_by must be 'file' or 'folder'")
     groups: dict[str, list[str]] = {}
+    folder_schema: dict[str, str] = {}
     for p in paths:
-        key = spark.read.parquet(p).schema.json()
+        if group_by == "folder":
+            folder = p.rsplit("/", 1)[0]
+            if folder not in folder_schema:
+                folder_schema[folder] = spark.read.parquet(p).schema.json()
+            key = folder_schema[folder]
+        else:
+            key = spark.read.parquet(p).schema.json()
         groups.setdefault(key, []).append(p)
     return [with_source_file(spark.read.parquet(*files)) for files in groups.values()]
 
 
 def scan_landing(
-    spark: SparkSession, directory: str, pattern: str = "yellow_tripdata_*.parquet"
+    spark: SparkSession,
+    directory: str,
+    pattern: str = "yellow_tripdata_*.parquet",
+    group_by: str = "file",
 ) -> list[DataFrame]:
     """Every landing file under ``directory`` whose name matches ``pattern``, as landing rows.
 
@@ -86,7 +104,7 @@ def scan_landing(
     paths = [r["file_path"] for r in list_files(spark, directory, pattern).select("file_path").collect()]
     if not paths:
         raise FileNotFoundError(f"no landing file matching {pattern!r} under {directory}")
-    return read_landing_files(spark, sorted(paths))
+    return read_landing_files(spark, sorted(paths), group_by)
 
 
 def scan_periods(

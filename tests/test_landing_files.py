@@ -65,3 +65,18 @@ def test_period_scan_from_folder(spark, lake, landing):
         scan_periods(spark, landing, ["2023-03", "2023-07"])
     with pytest.raises(ValueError):
         loads.run_bronze(spark, lake, frames, "delta", ["2023-03"])
+
+
+def test_one_footer_per_folder(spark, tmp_path, landing):
+    other = tmp_path / "other"
+    other.mkdir()
+    rows = landing_rows(spark, [("2023-06", 1, "2023-06-02 10:00:00", "2023-06-02 10:05:00", 1.0, 3.0)])
+    write_file(rows, other, "yellow_tripdata_2023-06.parquet")
+    paths = [str(other / "yellow_tripdata_2023-06.parquet"), f"{landing}/yellow_tripdata_2023-01.parquet"]
+    frames = scan_landing(spark, str(other), group_by="folder")
+    assert len(frames) == 1 and frames[0].count() == 1
+    from medallion.sources.landing import read_landing_files
+
+    assert len(read_landing_files(spark, paths, group_by="folder")) == 1
+    with pytest.raises(ValueError):
+        read_landing_files(spark, paths, group_by="schema")
