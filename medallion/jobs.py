@@ -24,8 +24,8 @@ from medallion.operators import conform as C
 from medallion.operators import drift, metrics, quality, requests
 from medallion.plans import loads
 from medallion.plans.replay import replay_requests
-from medallion.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from medallion.plans.tables import Lakehouse, list_objects, overwrite, partition_summary
+from medallion.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from medallion.sources import landing as L
 
 FIRST_DELIVERY = ("trip_records", "trip_records_v2")
@@ -126,6 +126,12 @@ def layers(spark: SparkSession, data_dir: str) -> Lakehouse:
         return lake
 
 
+def register_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> None:
+    """Use layers already built in ``lake`` for the reports over ``data_dir``."""
+    with _layers_lock:
+        _layers[(id(spark), data_dir.rstrip("/"))] = lake
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(layers(spark, data_dir).silver).select(*SILVER_COLUMNS)
 
