@@ -1,4 +1,4 @@
-"""Column contracts of the layers.
+"""Column definitions of the layers.
 
 Landing files drift in name case, column order and numeric width, so the raw
 layout is described by name and target type only; the conform step matches
