@@ -179,6 +179,12 @@ def bronze_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.conform(table(spark, data_dir, "trip_records_v2"), with_stamp=False)
 
 
+def drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both landing layouts conformed to the bronze columns and unioned, without stamp."""
+    use_utc(spark)
+    return C.conform_all(first_delivery(spark, data_dir), with_stamp=False)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.schema_drift_report(
         spark, {n: table(spark, data_dir, n) for n in FIRST_DELIVERY}
@@ -957,6 +963,11 @@ PERIOD_SCAN_SQL = f"""
 WITH {_BRONZE_ROWS_CTES}
 SELECT * EXCLUDE (period) FROM first_bronze WHERE period IN ('2023-05', '2022-05')"""
 
+# Both layouts' yellow rows conformed and unioned: the full load without its stamp.
+DRIFT_UNION_SQL = f"""
+WITH {_BRONZE_ROWS_CTES}
+SELECT * EXCLUDE (period) FROM first_bronze"""
+
 # Bronze after the full load, all columns but dat_import.
 FULL_LOAD_ROWS_SQL = f"""
 WITH {_BRONZE_ROWS_CTES}

@@ -35,6 +35,7 @@ CHECKED = [
     ("amount_parts_check", jobs.AMOUNT_PARTS_CHECK_SQL),
     ("period_scan", jobs.PERIOD_SCAN_SQL),
     ("bronze_conform", jobs.BRONZE_CONFORM_SQL),
+    ("drift_union", jobs.DRIFT_UNION_SQL),
     ("payment_mix_by_month", jobs.PAYMENT_MIX_BY_MONTH_SQL),
 ]
 
