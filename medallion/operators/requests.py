@@ -35,11 +35,12 @@ def normalised_mode(mode: Column) -> Column:
 def validate_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per distinct request: normalised mode, distinct periods, validity and reason.
 
-    Repeated log lines (same ``request_id``) are copies and count once. Each log
-    line is exploded to its distinct periods and matched against the yellow files
-    of the listing (one row per period, so the join broadcasts it); a single
-    aggregation by ``request_id`` then folds the copies and the per-period checks
-    back into one row, so the log is scanned and shuffled once.
+    Repeated log lines (same ``request_id``) are identical copies and count once.
+    Each log line is exploded to its distinct periods and matched against the
+    yellow files of the listing (one row per period, so the join broadcasts it); a
+    single hash aggregation keyed by the whole line then folds the copies and the
+    per-period checks back into one row, so the log is scanned and shuffled once
+    and nothing is sorted.
     """
     raw = F.col("periods")
     have = yellow_file_periods(listing).withColumn("has_file", F.lit(True))
@@ -50,12 +51,12 @@ def validate_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
         "periods",
         F.explode_outer(F.array_distinct(raw)).alias("period"),
     ).join(have, "period", "left")
-    folded = per_period.groupBy("request_id").agg(
-        F.first("requested_at").cast("timestamp").alias("requested_at"),
-        F.first("mode").alias("raw_mode"),
-        F.first("periods").alias("raw_periods"),
-        F.max(F.col("period").isNotNull() & F.col("has_file").isNull()).alias("missing_file"),
-    )
+    folded = per_period.groupBy(
+        "request_id",
+        F.col("requested_at").cast("timestamp").alias("requested_at"),
+        F.col("mode").alias("raw_mode"),
+        F.col("periods").alias("raw_periods"),
+    ).agg(F.max(F.col("period").isNotNull() & F.col("has_file").isNull()).alias("missing_file"))
     raw = F.col("raw_periods")
     incremental = F.col("mode") == F.lit("incremental")
     no_periods = raw.isNull() | (F.size(raw) == 0)
