@@ -102,22 +102,32 @@ def last_request_per_period(validated: DataFrame, listing: DataFrame) -> DataFra
     A full request covers every period with a yellow file; an incremental one its
     listed periods. The last full request is a single-row aggregate attached to
     every period as a scalar subquery, so full requests are never multiplied by
-    periods.
+    periods. Aggregates use ``max``/``max_by`` over fixed-width columns, which
+    Spark runs as hash aggregates; the result structs are built afterwards.
     """
-    entry = F.struct(
-        F.col("request_id").alias("request_id"),
-        F.col("requested_at").alias("requested_at"),
-        F.col("mode").alias("mode"),
-    )
+
+    last = [
+        F.max("request_id").alias("request_id"),
+        F.max_by("requested_at", "request_id").alias("requested_at"),
+    ]
+
+    def entry(mode: str) -> Column:
+        return F.struct(
+            F.col("request_id").alias("request_id"),
+            F.col("requested_at").alias("requested_at"),
+            F.lit(mode).alias("mode"),
+        )
+
     incremental = (
         request_periods(validated)
-        .withColumn("mode", F.lit("incremental"))
         .groupBy("period")
-        .agg(F.max(entry).alias("inc"))
+        .agg(*last)
+        .select("period", entry("incremental").alias("inc"))
     )
     last_full = (
         validated.where(F.col("is_valid") & (F.col("mode") == "full"))
-        .agg(F.max(entry).alias("full"))
+        .agg(*last)
+        .select(F.when(F.col("request_id").isNotNull(), entry("full")).alias("full"))
         .scalar()
     )
     return (
