@@ -61,6 +61,9 @@ def test_landing_scan_reads_source_file_only(spark, sf):
 def test_no_python_in_plans(spark, sf, name):
     text = plan(getattr(jobs, name)(spark, sf))
     assert not any(node in text for node in PYTHON_NODES)
+    # Hash aggregation everywhere (no sort-based fallback) and no nested-loop joins.
+    assert "SortAggregate" not in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
 def test_default_loads_shuffle_nothing(spark, sf):
