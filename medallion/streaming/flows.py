@@ -33,15 +33,18 @@ from medallion.sources.landing import with_source_file
 def landing_stream(
     spark: SparkSession,
     directory: str,
-    schema: StructType,
+    schema: StructType | None = None,
     *,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New Parquet files of one landing layout as a stream of landing rows.
 
-    ``schema`` is the layout's file schema; rows get ``source_file`` from the data
-    or from the file's path.
+    ``schema`` is the layout's file schema; without it, the schema of the files
+    already in the folder is used (a stream needs a fixed schema, so one folder
+    holds one layout). Rows get ``source_file`` from the data or the file's path.
     """
+    if schema is None:
+        schema = spark.read.parquet(directory).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -84,7 +84,7 @@ def test_stop_between_micro_batches_then_resume(spark):
     bronze_path, ck = f"{root}/bronze", f"{root}/ck"
 
     def stream():
-        return [flows.landing_stream(spark, folder, rows.schema, max_files_per_trigger=1)]
+        return [flows.landing_stream(spark, folder, max_files_per_trigger=1)]
 
     q = flows.start_bronze_stream(stream(), bronze_path, ck, available_now=False, interval="1 second")
     deadline = time.time() + 60
