@@ -111,6 +111,11 @@ def period_month(period: str | Column) -> Column:
     return F.substring(_col(period), 6, 2)
 
 
+def period_keys() -> list[Column]:
+    """``year`` and ``month`` as int, the keys of per-period reports."""
+    return [F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")]
+
+
 def in_periods(periods: Iterable[str], year: str = "year", month: str = "month") -> Column:
     """Predicate true for rows whose string ``year``/``month`` is one of ``periods``."""
     return F.concat(F.col(year), F.lit("-"), F.col(month)).isin(list(periods))

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medallion.functions import periods as P
 from medallion.functions.periods import in_periods
 from medallion.operators import conform as C
 from medallion.operators import drift, metrics, quality, requests
@@ -314,7 +315,7 @@ def bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     def counts(t: str, name: str) -> DataFrame:
         return (
             spark.table(t)
-            .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+            .groupBy(*P.period_keys())
             .agg(F.count(F.lit(1)).alias(name))
         )
 
@@ -379,7 +380,7 @@ def _period_summary(bronze: DataFrame, suffix: str) -> DataFrame:
     keep = quality.keep_condition()
     return (
         bronze.where(in_periods(REDELIVERED_PERIODS))
-        .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .groupBy(*P.period_keys())
         .agg(
             F.count(F.lit(1)).alias(f"bronze_rows_{suffix}"),
             F.count(F.when(keep, 1)).alias(f"silver_rows_{suffix}"),

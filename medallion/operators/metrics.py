@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medallion.functions import periods as P
 from medallion.functions.time_labels import am_pm, daypart, pickup_hour
 from medallion.schema import STAMP_COLUMN
 
@@ -102,7 +103,7 @@ def hourly_passengers_per_year(silver: DataFrame, month: int = MAY) -> DataFrame
 def monthly_totals_per_period(silver: DataFrame) -> DataFrame:
     """Trips, revenue and mean amount for each (year, month) separately."""
     return (
-        silver.groupBy(F.col("year").cast("int").alias("year"), _month().alias("month"))
+        silver.groupBy(*P.period_keys())
         .agg(
             F.count(F.lit(1)).alias("num_qtd_corridas"),
             F.sum("total_amount").alias("val_total_mes"),
@@ -174,8 +175,7 @@ def top_pickup_zones(trips: DataFrame, n: int = 10) -> DataFrame:
     over at most (periods x zones) rows.
     """
     counts = trips.groupBy(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
+        *P.period_keys(),
         F.col("pulocationid"),
     ).agg(F.count(F.lit(1)).alias("trips"))
     w = Window.partitionBy("year", "month").orderBy(F.desc("trips"), F.asc_nulls_last("pulocationid"))
@@ -221,8 +221,7 @@ def approx_zone_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     estimate as feeding it every trip.
     """
     pairs = trips.select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
+        *P.period_keys(),
         "pulocationid",
         "dolocationid",
     ).distinct()

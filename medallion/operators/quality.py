@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medallion.functions import periods as P
 from medallion.schema import SILVER_SCHEMA, MissingColumnError
 
 # Reasons of the quarantine, in the order the rules are checked.
@@ -203,7 +204,7 @@ def amount_parts_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
     valid = total.isNotNull() & ~F.isnan(total)
     mismatch = valid & (gap > F.lit(tolerance))
     return (
-        trips.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        trips.groupBy(*P.period_keys())
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count(F.when(mismatch, 1)).alias("parts_mismatch"),
@@ -230,7 +231,7 @@ def trip_distance_anomalies(
         return F.count(F.when(cond, 1))
 
     return (
-        trips.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        trips.groupBy(*P.period_keys())
         .agg(
             F.count(F.lit(1)).alias("trips"),
             n(miles == 0).alias("zero_distance"),

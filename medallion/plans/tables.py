@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medallion.functions import periods as P
 from medallion.schema import PARTITION_COLUMNS
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
@@ -237,8 +238,7 @@ def partition_summary(spark: SparkSession, table: str, layer: str) -> DataFrame:
     return (
         spark.table(table)
         .groupBy(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
+            *P.period_keys(),
             F.col("dat_import"),
         )
         .agg(F.count(F.lit(1)).alias("rows"))
