@@ -8,6 +8,8 @@ r"""Command line: run the refresh or one report as a Spark application.
 ``refresh`` reads the landing tables of the folder (``trip_records``, ``trip_records_v2``,
 ``trip_redeliveries``, ``landing_files``), fully loads bronze, reloads the given periods
 from the redeliveries, rebuilds silver and publishes the gold views in the database.
+``stream`` processes the files that have arrived in the landing folders (one folder per
+file layout) into bronze and silver folders, resuming from its checkpoints.
 ``report`` runs one job of :mod:`medallion.jobs` and writes its rows as Parquet (or
 shows them when no output is given).
 """
@@ -23,6 +25,7 @@ from pyspark.sql import SparkSession
 from medallion import jobs
 from medallion.plans import loads
 from medallion.plans.tables import Lakehouse
+from medallion.streaming import flows
 
 
 def report_names() -> list[str]:
@@ -41,6 +44,20 @@ def report_names() -> list[str]:
     )
 
 
+def run_streams(spark, folders: list[str], lake: str, max_files: int | None) -> None:
+    """Process the files that have arrived: landing to bronze, then bronze to silver."""
+    layouts = [
+        flows.landing_stream(spark, folder, max_files_per_trigger=max_files) for folder in folders
+    ]
+    flows.start_bronze_stream(
+        layouts, f"{lake}/bronze", f"{lake}/_checkpoints/bronze"
+    ).awaitTermination()
+    flows.start_silver_stream(
+        spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/_checkpoints/silver",
+        max_files_per_trigger=max_files,
+    ).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="medallion")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,6 +69,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument(
         "--layout", default=jobs.LANDING_LAYOUT, help="as_read, rebalance or spread:N"
     )
+    stream = sub.add_parser("stream", help="ingest newly arrived landing files into bronze and silver")
+    stream.add_argument(
+        "--landing", action="append", required=True, help="landing folder, one per file layout"
+    )
+    stream.add_argument("--lake", required=True, help="folder for bronze, silver and checkpoints")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch")
     report = sub.add_parser("report", help="run one report and write or show its rows")
     report.add_argument("name", choices=report_names())
     report.add_argument("--landing", required=True)
@@ -74,6 +97,9 @@ def main(argv: list[str] | None = None) -> None:
             layout=args.layout,
         )
         return
+    if args.command == "stream":
+        run_streams(spark, args.landing, args.lake.rstrip("/"), args.max_files)
+        return
     df = getattr(jobs, args.name)(spark, args.landing)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
