@@ -15,23 +15,28 @@ from medallion.functions.time_labels import AM, PM
 
 # Average amount per trip by month and load stamp.
 MONTHLY_VIEW_SQL = """
-SELECT month AS des_mes,
-       AVG(total_amount) AS val_media_total_mes,
-       dat_import
-FROM {source}
-GROUP BY month, dat_import
+WITH trips AS (
+    SELECT CAST(month AS INT) AS des_mes, total_amount, dat_import FROM {source}
+)
+SELECT des_mes, avg(total_amount) AS val_media_total_mes, dat_import
+FROM trips
+GROUP BY des_mes, dat_import
 ORDER BY des_mes, dat_import
 """
 
-# Average passengers per trip by pickup hour of May and load stamp.
+# Average passengers per trip by pickup hour of one month and load stamp.
 HOURLY_VIEW_SQL = """
-SELECT CAST(HOUR(tpep_pickup_datetime) AS INT) AS num_horas,
-       CASE WHEN HOUR(tpep_pickup_datetime) < 12 THEN '{am}' ELSE '{pm}' END AS des_am_pm,
-       AVG(passenger_count) AS val_media_passageiros_hora,
+WITH month_trips AS (
+    SELECT CAST(hour(tpep_pickup_datetime) AS INT) AS num_horas, passenger_count, dat_import
+    FROM {source}
+    WHERE month = {month}
+)
+SELECT num_horas,
+       IF(num_horas < 12, '{am}', '{pm}') AS des_am_pm,
+       avg(passenger_count) AS val_media_passageiros_hora,
        dat_import
-FROM {source}
-WHERE month = {month}
-GROUP BY HOUR(tpep_pickup_datetime), dat_import
+FROM month_trips
+GROUP BY num_horas, dat_import
 ORDER BY num_horas, dat_import
 """
 
