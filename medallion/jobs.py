@@ -4,9 +4,10 @@ Each job takes a ``SparkSession`` and the folder that holds the landing tables
 (``trip_records``, ``trip_records_v2``, ``trip_redeliveries``, ``landing_files``,
 ``load_requests``, one Parquet dataset each) and returns a DataFrame.
 
-Jobs that write do so in a database of their own under the session's shared
-checkpoint folder (``spark.checkpoint.dir``), so they never touch another run's
-tables. Read-only reports share one set of layers per landing folder and session:
+Jobs set the session time zone to UTC, so zone-less landing times keep their
+wall-clock hours. Jobs that write do so in a database of their own under the
+session's shared checkpoint folder (``spark.checkpoint.dir``), so they never
+touch another run's tables. Read-only reports share one set of layers per landing folder and session:
 bronze after the full load and the redelivery reload, silver rebuilt from it and
 the gold views over silver.
 """
