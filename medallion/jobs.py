@@ -436,6 +436,11 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.quarantine_rejects(spark, lake)
 
 
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined bronze rows per period and first failing rule."""
+    return quality.rejects_by_reason(_bronze(spark, data_dir))
+
+
 def quality_report_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_bronze(spark, data_dir)).orderBy("year", "month")
 
@@ -1039,3 +1044,18 @@ SELECT store_and_fwd_flag, upper(trim(store_and_fwd_flag)) AS normalised,
        coalesce(upper(trim(store_and_fwd_flag)) IN ('Y', 'N'), false) AS is_valid,
        count(*) AS rows
 FROM bronze GROUP BY store_and_fwd_flag ORDER BY store_and_fwd_flag NULLS FIRST"""
+
+REJECTS_BY_REASON_SQL = f"""
+WITH {_BRONZE_ROWS_CTES},
+reasons AS (
+    SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+           CASE WHEN total_amount IS NULL THEN 'null_total_amount'
+                WHEN passenger_count IS NULL OR trunc(passenger_count) <= 0
+                    THEN 'passenger_count_not_positive'
+                WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup'
+                WHEN tpep_dropoff_datetime IS NULL THEN 'null_dropoff'
+                WHEN year IS NULL OR month IS NULL THEN 'null_period' END AS reason
+    FROM current_bronze
+)
+SELECT year, month, reason, count(*) AS rows FROM reasons WHERE reason IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY year, month, reason"""

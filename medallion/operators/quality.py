@@ -264,3 +264,14 @@ def flag_values(bronze: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("store_and_fwd_flag"))
     )
+
+
+def rejects_by_reason(bronze: DataFrame) -> DataFrame:
+    """Rows silver drops per period and first failing rule, to trend rule failures."""
+    return (
+        bronze.select(*P.period_keys(), reject_reason().alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("year", "month", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy("year", "month", "reason")
+    )
