@@ -37,6 +37,9 @@ CHECKED = [
     ("bronze_conform", jobs.BRONZE_CONFORM_SQL),
     ("drift_union", jobs.DRIFT_UNION_SQL),
     ("payment_mix_by_month", jobs.PAYMENT_MIX_BY_MONTH_SQL),
+    ("trip_distance_anomalies", jobs.TRIP_DISTANCE_ANOMALIES_SQL),
+    ("flag_values", jobs.FLAG_VALUES_SQL),
+    ("rejects_by_reason", jobs.REJECTS_BY_REASON_SQL),
 ]
 
 
