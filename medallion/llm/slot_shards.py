@@ -20,6 +20,22 @@ def virtual_slot(*keys: str, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
 
+def group_slots(
+    records: DataFrame, group_col: str, key_col: str, size_col: str = "size", slots: int = SLOTS
+) -> DataFrame:
+    """Append virtual_slot so that records of one group share a slot.
+
+    Groups of more than four slots' mean bytes would unbalance the shards; their records
+    are dealt by `key_col` instead. There can be at most a quarter as many as slots.
+    """
+    groups = records.groupBy(group_col).agg(F.sum(size_col).alias("bytes"))
+    most = records.agg(4 * F.sum(size_col) / slots)
+    large = groups.where(F.col("bytes") > most.scalar()).select(F.col(group_col).alias("_group"), F.lit(True).alias("_large"))
+    split = records.join(F.broadcast(large), records[group_col].eqNullSafe(F.col("_group")), "left")
+    slot = F.when(F.col("_large"), virtual_slot(key_col, slots=slots)).otherwise(virtual_slot(group_col, slots=slots))
+    return split.withColumn("virtual_slot", slot).drop("_group", "_large")
+
+
 def slot_sizes(records: DataFrame, slot_col: str = "virtual_slot", size_col: str = "size") -> DataFrame:
     """Rows and bytes of each slot that has records: at most one row per slot."""
     return records.groupBy(F.col(slot_col).alias("virtual_slot")).agg(
@@ -38,10 +54,10 @@ def edit_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
     if current is not None:
         old = current.where(F.col("shard") < shards).select("virtual_slot", F.col("shard").alias("held"))
         known = sizes.join(F.broadcast(old), "virtual_slot", "left")
-    share = sizes.agg((F.sum("bytes") / shards).alias("share"))
+    share = sizes.agg(F.sum("bytes") / shards).scalar()
     largest_first = Window.partitionBy("held").orderBy(F.desc("bytes"), "virtual_slot")
-    placed = known.crossJoin(F.broadcast(share)).withColumn(
-        "stays", F.col("held").isNotNull() & (F.sum("bytes").over(largest_first) <= F.col("share"))
+    placed = known.withColumn(
+        "stays", F.col("held").isNotNull() & (F.sum("bytes").over(largest_first) <= share)
     )
     # one row of at most `slots` small structs: the order in which slots are given out
     entry = F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "bytes", "rows", F.when(F.col("stays"), F.col("held")).alias("held"))
