@@ -116,7 +116,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
             F.xxhash64(text).alias("text_hash"),
         )
     )
-    slotted = saved(slot_shards.group_slots(records, "text_hash", "doc_id"))
+    slotted = saved(slot_shards.group_slots(records, "text_hash", "doc_id", SHARDS))
     slot_map = saved(slot_shards.edit_map(saved(slot_shards.slot_sizes(slotted)), SHARDS))
     placed = slot_shards.place(slotted, slot_map, ("doc_id", "text_crc32"))
     return placed.select(

@@ -21,16 +21,16 @@ def virtual_slot(*keys: str, slots: int = SLOTS) -> Column:
 
 
 def group_slots(
-    records: DataFrame, group_col: str, key_col: str, size_col: str = "size", slots: int = SLOTS
+    records: DataFrame, group_col: str, key_col: str, shards: int, size_col: str = "size", slots: int = SLOTS
 ) -> DataFrame:
     """Append virtual_slot so that records of one group share a slot.
 
-    Groups of more than four slots' mean bytes would unbalance the shards; their records
-    are dealt by `key_col` instead. There can be at most a quarter as many as slots.
+    Groups of more than an eighth of a shard's equal share would unbalance the shards;
+    their records are dealt by `key_col` instead. There are at most eight a shard.
     """
     groups = records.groupBy(group_col).agg(F.sum(size_col).alias("bytes"))
-    most = records.agg(4 * F.sum(size_col) / slots)
-    large = groups.where(F.col("bytes") > most.scalar()).select(F.col(group_col).alias("_group"), F.lit(True).alias("_large"))
+    most = records.agg(F.sum(size_col) / (8 * shards)).scalar()
+    large = groups.where(F.col("bytes") > most).select(F.col(group_col).alias("_group"), F.lit(True).alias("_large"))
     split = records.join(F.broadcast(large), records[group_col].eqNullSafe(F.col("_group")), "left")
     slot = F.when(F.col("_large"), virtual_slot(key_col, slots=slots)).otherwise(virtual_slot(group_col, slots=slots))
     return split.withColumn("virtual_slot", slot).drop("_group", "_large")
