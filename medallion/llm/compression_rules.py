@@ -37,16 +37,20 @@ class Band:
 class CompressionRules:
     """The limits. `bands` are in rising order of max_bytes and the last one has no bound.
 
-    Prose lies well inside the default bands: about 1.7 at 1 KB, 2.1 at 4 KB and 2.5 at
-    100 KB. Base64 and random letters stay below 1.36; lists and boilerplate exceed 3.
+    Prose of any length lies inside the default bands, about 5 % below their upper ends:
+    it reaches 1.7 at 400 bytes, 2.2 at 2 KB, 2.3 at 4 KB and 2.5 at 30 KB. Lists, tables
+    and texts strewn with marks lie above. Base64 and random letters stay below 1.36.
     """
 
     bands: tuple[Band, ...] = (
-        Band(256, 0.6, 2.0),
-        Band(1024, 1.05, 2.3),
-        Band(4096, 1.36, 2.6),
-        Band(16384, 1.4, 2.9),
-        Band(float("inf"), 1.4, 3.2),
+        Band(256, 0.6, 1.85),
+        Band(512, 1.05, 1.9),
+        Band(1024, 1.3, 2.12),
+        Band(2048, 1.4, 2.28),
+        Band(4096, 1.45, 2.36),
+        Band(16384, 1.5, 2.55),
+        Band(65536, 1.5, 2.7),
+        Band(float("inf"), 1.5, 2.9),
     )
     chunk_bytes: int = 4096
     level: int = 3
@@ -120,11 +124,12 @@ def _scorer(rules: CompressionRules):
         if len(raw) < 2 * size:
             return whole, whole, whole, fine
         # the last chunk takes the remainder, so that none is short
-        cuts = [*range(0, len(raw) - 2 * size + 1, size)]
-        parts = [ratio(raw[a : a + size]) for a in cuts] + [ratio(raw[cuts[-1] + size :])]
-        band = np.searchsorted(tops, size)
-        low, high = min(parts), max(parts)
-        return whole, low, high, fine and lowest[band] <= low and high <= highest[band]
+        cuts = [*range(0, len(raw) - size + 1, size)]
+        chunks = [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
+        parts = np.array([ratio(x) for x in chunks])
+        band = np.searchsorted(tops, [len(x) for x in chunks])
+        fine = fine and bool(((lowest[band] <= parts) & (parts <= highest[band])).all())
+        return whole, float(parts.min()), float(parts.max()), fine
 
     def compute(column: pa.Array, _) -> list:
         texts = Texts.of(column)
