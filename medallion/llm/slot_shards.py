@@ -3,8 +3,8 @@
 Every record belongs to one of some thousand slots for good, by a hash of its key. A
 small table, the slot map, says which shard holds each slot. Slots are given out by
 their bytes, so that shards are nearly equal. When the data or the number of shards
-changes, a new version of the map moves as few slots as evenness needs, and only
-records of those slots move.
+changes, a new version of the map moves little more bytes than evenness needs, and only
+records of slots that move are rewritten.
 """
 
 from __future__ import annotations
