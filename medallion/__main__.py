@@ -32,7 +32,7 @@ def report_names() -> list[str]:
     """Names of the jobs that take (spark, folder) and return a DataFrame."""
     helpers = {
         "use_utc", "work_root", "new_lake", "table", "first_delivery", "redelivery_files",
-        "build_layers", "layers", "conform_periods", "cut_lineage", "register_layers",
+        "build_layers", "layers", "conform_periods", "cut_lineage", "register_layers", "landing_state",
     }
     return sorted(
         name

@@ -13,12 +13,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# File name of a yellow-taxi monthly export: exact case, two-digit month 01-12.
-YELLOW_FILE_REGEX = r"^yellow_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$"
+# File name of a yellow-taxi monthly export: exact case, two-digit month 01-12. The
+# patterns end in \z, as $ would also match before a final line break.
+YELLOW_FILE_REGEX = r"^yellow_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
 # Folder that holds corrected files for months already delivered.
 REDELIVERY_FOLDER = "redelivery"
-PERIOD_REGEX = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-_PERIOD_RE = re.compile(PERIOD_REGEX)
+_PERIOD = "[0-9]{4}-(0[1-9]|1[0-2])"
+PERIOD_REGEX = rf"^{_PERIOD}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -89,7 +90,7 @@ def file_period(path: str | Column) -> Column:
     name = file_name(path)
     return F.when(
         name.rlike(YELLOW_FILE_REGEX),
-        F.regexp_extract(name, r"^yellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet$", 1),
+        F.regexp_extract(name, r"^yellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet\z", 1),
     )
 
 
@@ -145,7 +146,7 @@ def validate_periods(periods: Iterable[str] | None) -> list[str]:
         raise ValueError("a list of periods 'YYYY-MM' is required for a period load")
     out: list[str] = []
     for p in periods:
-        if not isinstance(p, str) or not _PERIOD_RE.match(p):
+        if not isinstance(p, str) or not re.fullmatch(_PERIOD, p):
             raise ValueError(f"malformed period {p!r}; expected 'YYYY-MM' with month 01-12")
         if p not in out:
             out.append(p)

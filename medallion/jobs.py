@@ -52,10 +52,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and stream checkpoints: ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    """The shared folder for tables and stream checkpoints.
+
+    ``spark.checkpoint.dir``, or the warehouse folder in a session without that setting.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -94,7 +95,18 @@ def redelivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _layers_lock = threading.Lock()
-_layers: dict[tuple[int, str], Lakehouse] = {}
+_layers: dict[tuple[int, str], tuple[object, Lakehouse]] = {}
+
+
+def landing_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, bytes and a checksum of names and times of the landing tables' files.
+
+    It changes when files arrive, leave or are replaced; only their listing is read.
+    """
+    names = (*FIRST_DELIVERY, REDELIVERY, LISTING)
+    files = spark.read.format("binaryFile").load([f"{data_dir.rstrip('/')}/{n}.parquet" for n in names])
+    stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(stamp)).first())
 
 
 def build_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Lakehouse:
@@ -114,24 +126,25 @@ def build_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Lakehou
 
 
 def layers(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """The shared layers of a landing folder, built once per session."""
+    """The shared layers of a landing folder, built again whenever its files have changed."""
     use_utc(spark)
     key = (id(spark), data_dir.rstrip("/"))
     with _layers_lock:
-        lake = _layers.get(key)
-        if lake is not None and all(
+        state = landing_state(spark, data_dir)
+        built, lake = _layers.get(key, (None, None))
+        if built == state and all(
             spark.catalog.tableExists(t) for t in (lake.bronze, lake.silver, lake.hourly_view)
         ):
             return lake
         lake = build_layers(spark, data_dir, new_lake(spark, "layers"))
-        _layers[key] = lake
+        _layers[key] = (state, lake)
         return lake
 
 
 def register_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> None:
     """Use layers already built in ``lake`` for the reports over ``data_dir``."""
     with _layers_lock:
-        _layers[(id(spark), data_dir.rstrip("/"))] = lake
+        _layers[(id(spark), data_dir.rstrip("/"))] = (landing_state(spark, data_dir), lake)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +254,8 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _silver(spark, data_dir)
+    """Silver rebuilt from all of bronze, on every call."""
+    return loads.silver_rebuild(spark, layers(spark, data_dir))
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -881,9 +895,9 @@ gaps AS (
     FROM passing
 )
 SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS trips,
-       count(*) FILTER (WHERE NOT nan_total AND gap > 0.01) AS parts_mismatch,
+       count(*) FILTER (WHERE NOT nan_total AND round(gap, 2) > 0.01) AS parts_mismatch,
        count(*) FILTER (WHERE nan_total) AS nan_total,
-       max(gap) FILTER (WHERE NOT nan_total AND gap > 0.01) AS max_gap
+       max(gap) FILTER (WHERE NOT nan_total AND round(gap, 2) > 0.01) AS max_gap
 FROM gaps GROUP BY 1, 2 ORDER BY year, month"""
 
 PAYMENT_MIX_BY_MONTH_SQL = f"""

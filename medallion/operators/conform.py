@@ -70,7 +70,7 @@ def resolve_columns(columns: Sequence[str], label: str = "landing rows") -> dict
 
 
 def _describe_files(df: DataFrame) -> str:
-    if SOURCE_FILE not in df.columns:
+    if df.isStreaming or SOURCE_FILE not in df.columns:
         return ""
     row = df.agg(
         F.min(SOURCE_FILE).alias("first"), F.count_distinct(SOURCE_FILE).alias("n")

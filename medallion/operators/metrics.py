@@ -13,11 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.functions import periods as P
-from medallion.functions.time_labels import am_pm, daypart, pickup_hour
+from medallion.functions.time_labels import AM, PM, am_pm, daypart, pickup_hour
 from medallion.schema import STAMP_COLUMN
 
 MAY = 5
 
+# The two metrics split by load stamp. Views and DataFrames are made from the same text.
+MONTHLY_BY_IMPORT_SQL = """
+SELECT CAST(month AS INT) AS des_mes, avg(total_amount) AS val_media_total_mes, dat_import
+FROM {source}
+GROUP BY month, dat_import
+ORDER BY des_mes, dat_import
+"""
+HOURLY_BY_IMPORT_SQL = f"""
+SELECT hour(tpep_pickup_datetime) AS num_horas,
+       CASE WHEN hour(tpep_pickup_datetime) < 12 THEN '{AM}' ELSE '{PM}' END AS des_am_pm,
+       avg(passenger_count) AS val_media_passageiros_hora,
+       dat_import
+FROM {{source}}
+WHERE month = {{month}}
+GROUP BY hour(tpep_pickup_datetime), dat_import
+ORDER BY num_horas, dat_import
+"""
+
 
 def _month(col: str = "month") -> Column:
     return F.col(col).cast("int")
@@ -28,13 +46,13 @@ def monthly_average(silver: DataFrame, by_import: bool = False) -> DataFrame:
 
     With ``by_import`` the months are split by load stamp, as the gold view is.
     """
-    keys = [_month().alias("des_mes")] + ([F.col(STAMP_COLUMN)] if by_import else [])
-    out = silver.groupBy(*keys).agg(F.avg("total_amount").alias("val_media_total_mes"))
     if by_import:
-        return out.select("des_mes", "val_media_total_mes", STAMP_COLUMN).orderBy(
-            "des_mes", STAMP_COLUMN
-        )
-    return out.orderBy("des_mes")
+        return silver.sparkSession.sql(MONTHLY_BY_IMPORT_SQL, source=silver)
+    return (
+        silver.groupBy(_month().alias("des_mes"))
+        .agg(F.avg("total_amount").alias("val_media_total_mes"))
+        .orderBy("des_mes")
+    )
 
 
 def hourly_passengers(silver: DataFrame, month: int = MAY, by_import: bool = False) -> DataFrame:
@@ -44,20 +62,10 @@ def hourly_passengers(silver: DataFrame, month: int = MAY, by_import: bool = Fal
     read. Without ``by_import`` the label comes first, as in the ad hoc report;
     with it, the hour comes first and rows split by load stamp, as in the view.
     """
+    if by_import:
+        return silver.sparkSession.sql(HOURLY_BY_IMPORT_SQL, source=silver, month=month)
     rows = silver.where(F.col("month") == F.lit(month))
     hour = pickup_hour().alias("num_horas")
-    if by_import:
-        return (
-            rows.groupBy(hour, F.col(STAMP_COLUMN))
-            .agg(F.avg("passenger_count").alias("val_media_passageiros_hora"))
-            .select(
-                "num_horas",
-                am_pm(F.col("num_horas")).alias("des_am_pm"),
-                "val_media_passageiros_hora",
-                STAMP_COLUMN,
-            )
-            .orderBy("num_horas", STAMP_COLUMN)
-        )
     return (
         rows.groupBy(hour)
         .agg(F.avg("passenger_count").alias("val_media_passageiros_hora"))

@@ -202,7 +202,8 @@ def amount_parts_check(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
     total = F.col("total_amount")
     gap = F.abs(total - parts)
     valid = total.isNotNull() & ~F.isnan(total)
-    mismatch = valid & (gap > F.lit(tolerance))
+    # whole cents: a gap of one cent may lie just above 0.01 as a double
+    mismatch = valid & (F.round(gap, 2) > F.lit(tolerance))
     return (
         trips.groupBy(*P.period_keys())
         .agg(

@@ -1,4 +1,4 @@
-"""The two published gold views, defined once as SQL over the silver table.
+"""The two published gold views: the metrics by load stamp, over the silver table.
 
 The views are not materialised: each read aggregates silver as it is then. Both
 split their groups by load stamp, so a month loaded at two times shows twice.
@@ -11,42 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from medallion.functions.time_labels import AM, PM
-
-# Average amount per trip by month and load stamp.
-MONTHLY_VIEW_SQL = """
-WITH trips AS (
-    SELECT CAST(month AS INT) AS des_mes, total_amount, dat_import FROM {source}
-)
-SELECT des_mes, avg(total_amount) AS val_media_total_mes, dat_import
-FROM trips
-GROUP BY des_mes, dat_import
-ORDER BY des_mes, dat_import
-"""
-
-# Average passengers per trip by pickup hour of one month and load stamp.
-HOURLY_VIEW_SQL = """
-WITH month_trips AS (
-    SELECT CAST(hour(tpep_pickup_datetime) AS INT) AS num_horas, passenger_count, dat_import
-    FROM {source}
-    WHERE month = {month}
-)
-SELECT num_horas,
-       IF(num_horas < 12, '{am}', '{pm}') AS des_am_pm,
-       avg(passenger_count) AS val_media_passageiros_hora,
-       dat_import
-FROM month_trips
-GROUP BY num_horas, dat_import
-ORDER BY num_horas, dat_import
-"""
-
+from medallion.operators.metrics import HOURLY_BY_IMPORT_SQL, MAY, MONTHLY_BY_IMPORT_SQL
 
 def monthly_view_sql(source: str) -> str:
-    return MONTHLY_VIEW_SQL.format(source=source)
+    return MONTHLY_BY_IMPORT_SQL.format(source=source)
 
 
-def hourly_view_sql(source: str, month: int = 5) -> str:
-    return HOURLY_VIEW_SQL.format(source=source, month=int(month), am=AM, pm=PM)
+def hourly_view_sql(source: str, month: int = MAY) -> str:
+    return HOURLY_BY_IMPORT_SQL.format(source=source, month=int(month))
 
 
 def view_schemas(spark: SparkSession, views: Sequence[str]) -> DataFrame:

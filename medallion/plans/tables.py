@@ -87,10 +87,10 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 
 @contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Run a block with dynamic partition overwrite, restoring the caller's setting."""
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Run a block with static or dynamic partition overwrite, restoring the caller's setting."""
     before = spark.conf.get(OVERWRITE_MODE_KEY, None)
-    spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
+    spark.conf.set(OVERWRITE_MODE_KEY, mode)
     try:
         yield
     finally:
@@ -100,14 +100,27 @@ def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(OVERWRITE_MODE_KEY, before)
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str]):
-    # The table-level option makes later period replacements dynamic even in
-    # sessions that never set the mode.
-    return (
-        df.write.format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-    )
+def ensure_table(
+    spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str] = PARTITION_COLUMNS
+) -> None:
+    """Register ``table`` with the columns of ``df`` if the catalog doesn't know it.
+
+    Its folder may exist already: left by a first write that was stopped, or written by a
+    session whose catalog is gone. The partitions stored there then belong to the table.
+    """
+    if table_exists(spark, table):
+        return
+    database, name = table.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}".replace("'", "\\'")
+    columns = [c for c in df.columns if c not in partition_by] + list(partition_by)
+    fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {_quote(table)} ({fields}) USING parquet{parts} LOCATION '{folder}'")
+    if partition_by:
+        # an empty write makes the folder where there is none, and changes nothing elsewhere
+        none = spark.createDataFrame([], df.schema)
+        none.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
 
 
 def read_back(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -124,18 +137,19 @@ def append(
     spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str] = PARTITION_COLUMNS
 ) -> DataFrame:
     """Append rows under their partitions, creating the table on first use."""
-    if table_exists(spark, table):
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)
-    else:
-        _writer(df, partition_by).mode("append").saveAsTable(table)
+    ensure_table(spark, df, table, partition_by)
+    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)
     return read_back(spark, table, df.columns)
 
 
 def overwrite(
     spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str] = PARTITION_COLUMNS
 ) -> DataFrame:
-    """Replace the whole table with ``df``."""
-    _writer(df, partition_by).mode("overwrite").saveAsTable(table)
+    """Replace the whole table with ``df``, its columns included."""
+    drop_table(spark, table)
+    ensure_table(spark, df, table, partition_by)
+    with _overwrite_mode(spark, "static"):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     return read_back(spark, table, df.columns)
 
 
@@ -179,9 +193,7 @@ def replace_partitions(
             cond = cond & (F.col(k) == F.lit(spec[k]))
         wanted = wanted | cond
     rows = df.where(wanted)
-    if not table_exists(spark, table):
-        _writer(rows, partition_by).mode("append").saveAsTable(table)
-        return read_back(spark, table, df.columns)
+    ensure_table(spark, df, table, partition_by)
     # Which requested partitions have rows: a distinct over the partition keys,
     # at most len(specs) small records reach the driver.
     probed = rows if probe is None else probe.where(wanted)
@@ -189,7 +201,7 @@ def replace_partitions(
         tuple(str(r[k]) for k in keys) for r in probed.select(*keys).distinct().collect()
     }
     target_cols = spark.table(table).columns
-    with _dynamic_overwrite(spark):
+    with _overwrite_mode(spark, "dynamic"):
         if present:
             rows.select(*target_cols).write.insertInto(table, overwrite=True)
     empty = [s for s in specs if tuple(str(s[k]) for k in keys) not in present]

@@ -40,16 +40,20 @@ def rows_of_periods(df: DataFrame, periods: Iterable[str]) -> DataFrame:
     return with_source_file(df).where(P.file_in_periods(SOURCE_FILE, wanted))
 
 
-def list_files(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
+def list_files(
+    spark: SparkSession, directory: str, pattern: str = "*.parquet", recursive: bool = False
+) -> DataFrame:
     """List files under ``directory`` (any Hadoop file system) as a landing listing.
 
     Returns ``file_path, byte_size, modified_at``, the shape of a landing inventory,
-    without reading file contents. Only the folder itself is listed, not subfolders:
-    corrected files in a ``redelivery`` subfolder are listed by naming that folder.
+    without reading file contents. ``directory`` may be a pattern that names several
+    folders. Subfolders are listed only with ``recursive``: corrected files usually lie
+    in a ``redelivery`` subfolder, and they replace others rather than add to them.
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", recursive)
         .load(directory)
         .select(
             F.col("path").alias("file_path"),
@@ -94,6 +98,7 @@ def scan_landing(
     directory: str,
     pattern: str = "yellow_tripdata_*.parquet",
     group_by: str = "file",
+    recursive: bool = False,
 ) -> list[DataFrame]:
     """Every landing file under ``directory`` whose name matches ``pattern``, as landing rows.
 
@@ -101,32 +106,36 @@ def scan_landing(
     files of other fleets or with malformed names are dropped later by the exact
     yellow-file rule of the conform step.
     """
-    paths = [r["file_path"] for r in list_files(spark, directory, pattern).select("file_path").collect()]
+    paths = [r["file_path"] for r in list_files(spark, directory, pattern, recursive).select("file_path").collect()]
     if not paths:
         raise FileNotFoundError(f"no landing file matching {pattern!r} under {directory}")
     return read_landing_files(spark, sorted(paths), group_by)
 
 
 def scan_periods(
-    spark: SparkSession, directory: str, periods: Iterable[str]
+    spark: SparkSession,
+    directory: str,
+    periods: Iterable[str],
+    group_by: str = "file",
+    recursive: bool = False,
 ) -> list[DataFrame]:
     """The landing files of ``periods`` in ``directory``, checked before anything is read.
 
-    Periods are validated and de-duplicated; a period without its file raises
-    ``FileNotFoundError`` naming it, so a load fails before it writes.
+    Periods are validated and de-duplicated; a period without a file raises
+    ``FileNotFoundError`` naming it, so a load fails before it writes. Every folder's
+    file of a period is read, also where several have the same name.
     """
     wanted = P.validate_periods(periods)
-    listed = {
-        r["file_path"].rsplit("/", 1)[-1]: r["file_path"]
-        for r in list_files(spark, directory, "yellow_tripdata_*.parquet")
-        .select("file_path")
+    files = (
+        list_files(spark, directory, "yellow_tripdata_*.parquet", recursive)
+        .where(P.file_in_periods("file_path", wanted))
+        .select("file_path", P.file_period("file_path").alias("period"))
         .collect()
-    }
-    names = {p: f"yellow_tripdata_{p}.parquet" for p in wanted}
-    missing = [p for p, name in names.items() if name not in listed]
+    )
+    missing = [p for p in wanted if p not in {f["period"] for f in files}]
     if missing:
         raise FileNotFoundError(f"no landing file for period(s) {', '.join(missing)} in {directory}")
-    return read_landing_files(spark, [listed[names[p]] for p in wanted])
+    return read_landing_files(spark, sorted(f["file_path"] for f in files), group_by)
 
 
 def inventory(listing: DataFrame) -> DataFrame:
