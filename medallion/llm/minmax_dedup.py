@@ -145,8 +145,11 @@ def near_duplicates(
     classes = saved(nodes)
     rows = signed.select("id", F.explode("bands").alias("bucket")).where("id is not null")
     rows = rows.join(classes.select(F.col("node").alias("id")), "id", "left_semi").distinct()
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = saved(rows.join(shared, "bucket").select("bucket", F.col("id").alias("node")))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = rows.join(shared, "bucket").select("bucket", F.col("id").alias("node"), "n")
+    # a document in many large buckets lies in the middle of a group
+    middle = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    members = saved(members.drop("n").join(middle, "node"))
 
     links, groups = None, None
     tested = None
@@ -156,7 +159,9 @@ def near_duplicates(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = saved(pairs)
         if pairs.isEmpty():
-            break
+            if turn >= LEADER_TURNS:
+                break
+            continue
         tested = pairs if tested is None else saved(tested.union(pairs))
         found = _confirmed(docs, pairs, rules)
         links = saved(found if links is None else links.union(found))
@@ -175,27 +180,32 @@ def near_duplicates(
     )
 
 
+LEADER_TURNS = 3
+
+
 def _candidates(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a > b) to compare: at first each member of a bucket with one other, at last all not yet joined."""
-    if groups is None:
-        # another member leads in each bucket, so that a document meets many leaders
-        lead = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("lead"))
-        pairs = members.join(lead, "bucket").select("node", "lead")
-    else:
+    """Pairs (a > b) to compare: at first each member of a bucket with one leader, at last all not yet joined.
+
+    The first leader is the member nearest the middle. The next ones are chosen by a
+    hash that differs by bucket and turn, so that a document meets many leaders.
+    """
+    if groups is not None:
         placed = members.join(groups.toDF("node", "component"), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         )
         open_ = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        placed = placed.join(open_.where("x != y").select("bucket"), "bucket")
-        if turn < 4:
-            # one leader for every group in the bucket
-            lead = placed.groupBy("bucket", "component").agg(
-                F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("lead")
-            )
-        else:
-            lead = placed.select("bucket", "component", F.col("node").alias("lead"))
-        lead = lead.withColumnRenamed("component", "other")
-        pairs = placed.join(lead, "bucket").where("component != other").select("node", "lead")
+        members = placed.join(open_.where("x != y").select("bucket"), "bucket")
+    else:
+        members = members.withColumn("component", F.col("node"))
+    if turn < LEADER_TURNS:
+        rank = F.struct("weight", "node") if not turn else F.xxhash64("node", "bucket", F.lit(turn))
+        lead = members.groupBy("bucket").agg(
+            F.max_by("node", rank).alias("lead"), F.max_by("component", rank).alias("other")
+        )
+        pairs = members.join(lead, "bucket").where("component != other")
+    else:
+        lead = members.select("bucket", F.col("component").alias("other"), F.col("node").alias("lead"))
+        pairs = members.join(lead, "bucket").where("component != other and node > lead")
     return pairs.where("node != lead").select(
         F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")
     ).distinct()
