@@ -23,6 +23,7 @@ from medallion.llm.shared_storage import saved
 
 MAX_CELLS = 1024
 SLACK = 1e-6  # bounds are widened by this against rounding; vectors decide exactly
+COARSE = 1e-4  # the same for bounds in single precision
 
 
 @dataclass
@@ -39,6 +40,7 @@ class Level:
 
 def _net(points: np.ndarray, radius: float, group: np.ndarray) -> np.ndarray:
     """For each point the index of its centre: no two centres of a group are within the radius."""
+    points, least = points.astype(np.float32), 1 - radius**2 / 2
     owner = np.arange(len(points))
     edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     ends = np.append(edges[1:], len(group))
@@ -46,28 +48,38 @@ def _net(points: np.ndarray, radius: float, group: np.ndarray) -> np.ndarray:
         left = np.arange(start, end)
         while len(left):
             head, own = left[:256], points[left[:256]]
-            near = 2 - 2 * (own @ own.T) <= radius**2
-            chosen: list[int] = []
-            for i in range(len(head)):
-                if not near[i, chosen].any():
-                    chosen.append(i)
-            apart = 2 - 2 * (points[left] @ own[chosen].T)
-            best = apart.argmin(axis=1)
-            inside = apart[np.arange(len(left)), best] <= radius**2
+            near = own @ own.T >= least
+            free = ~np.tril(near, -1).any(axis=1)
+            for i in np.flatnonzero(~free):
+                free[i] = not near[i, :i][free[:i]].any()
+            chosen = np.flatnonzero(free)
+            alike = points[left] @ own[chosen].T
+            best = alike.argmax(axis=1)
+            inside = alike[np.arange(len(left)), best] >= least
             inside[: len(head)] = True
             best[chosen] = np.arange(len(chosen))
-            owner[left[inside]] = head[np.array(chosen)][best[inside]]
+            owner[left[inside]] = head[chosen][best[inside]]
             left = left[~inside]
     return owner
 
 
 class CoverTree:
-    """Nested levels over unit vectors; `order` gives each leaf's place in the input."""
+    """Nested levels over unit vectors; `order` gives each leaf's place in the input.
 
-    def __init__(self, points: np.ndarray, smallest: float):
+    A level wider than `widest` that doesn't at least halve a sample of the points repeats
+    the level above: its few wide nodes would have to be opened against nearly all others.
+    """
+
+    def __init__(self, points: np.ndarray, smallest: float, widest: float):
         order = np.arange(len(points))
         groups, centres, radius = [np.zeros(len(points), np.int64)], [order * 0], 1.0
         while radius >= smallest:
+            sample = points[:1024]
+            if radius > widest and 2 * len(np.unique(_net(sample, radius, np.zeros(len(sample))))) > len(sample):
+                groups.append(groups[-1])
+                centres.append(centres[-1])
+                radius /= 2
+                continue
             owner = order[_net(points[order], radius, groups[-1])]
             ranked = np.lexsort((owner, groups[-1]))
             order, owner = order[ranked], owner[ranked]
@@ -91,6 +103,19 @@ class CoverTree:
         self.levels[-1].radius[:] = 0
 
 
+def _bound_factors(one: Level, other: Level, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product is negative where two nodes are too far apart to hold a link.
+
+    With centres x, y and covering radii r, s, a link needs |x - y| <= reach + r + s. For
+    unit vectors that is x*y + (reach + r)s + (reach + r)^2/2 + s^2/2 - 1 >= 0, a sum of
+    products, so that one matrix product tests all pairs.
+    """
+    r, s = one.radius + reach + COARSE, other.radius
+    left = np.column_stack([one.centre, r, r**2 / 2 - 1, np.ones(len(r))])
+    right = np.column_stack([other.centre, s, np.ones(len(s)), s**2 / 2])
+    return left.astype(np.float32), right.astype(np.float32)
+
+
 def linked_nodes(
     a: CoverTree, b: CoverTree, cosine: float, width: int = 1 << 18
 ) -> Iterator[tuple[Level, np.ndarray, Level, np.ndarray]]:
@@ -120,16 +145,19 @@ def linked_nodes(
         below, beside = a.levels[depth + 1], b.levels[depth + 1]
         rows, columns = one.last[x] - one.first[x], other.last[y] - other.first[y]
         large = rows * columns > width
+        if large.any():
+            left, right = _bound_factors(below, beside, reach)
         for i in np.flatnonzero(large):
             low, high = other.first[y[i]], other.last[y[i]]
             for top in range(one.first[x[i]], one.last[x[i]], 512):
-                end = min(top + 512, one.last[x[i]])
+                rest = left[top : min(top + 512, one.last[x[i]])]
                 for side in range(low, high, 4096):
-                    apart = 2 - 2 * (below.centre[top:end] @ beside.centre[side : min(side + 4096, high)].T)
-                    limit = below.radius[top:end, None] + (beside.radius[side : min(side + 4096, high)] + reach + SLACK)
-                    p, q = np.nonzero(apart <= limit**2)
+                    across = right[side : min(side + 4096, high)]
+                    p, q = np.divmod(np.flatnonzero(rest @ across.T >= 0), len(across))
                     if len(p):
-                        yield from sift(depth + 1, p + top, q + side, apart[p, q])
+                        p, q = p + top, q + side
+                        apart = 2 - 2 * np.einsum("ij,ij->i", below.centre[p], beside.centre[q])
+                        yield from sift(depth + 1, p, q, apart)
         x, y, rows, columns = x[~large], y[~large], rows[~large], columns[~large]
         sizes = np.cumsum(rows * columns)
         start = 0
@@ -177,7 +205,8 @@ def links_within(points: list[np.ndarray], copies: list[np.ndarray], cosine: flo
     Returns, for the vectors of all blocks in turn, how many copies of others each is
     linked with, and the number of the first vector that its links lead to.
     """
-    trees = [CoverTree(p, np.sqrt(2 - 2 * cosine) / 4) for p in points]
+    reach = np.sqrt(2 - 2 * cosine)
+    trees = [CoverTree(p, reach / 4, 2 * reach) for p in points]
     weights = [np.concatenate([[0], np.cumsum(c[t.order])]) for c, t in zip(copies, trees)]
     change = [np.zeros(len(p) + 1, np.int64) for p in points]
     shift = len(points[0]) if len(points) == 2 else 0
