@@ -7,9 +7,10 @@ band of values are compared on their full sets. Links are transitive: a group is
 everything that can be reached by links.
 
 Large groups don't grow into pairs. Documents with equal sets are one node from the
-start. In each bucket all others are first compared with one member only; later
-passes compare just those members of a bucket that no chain of links joins yet, until
-no such pair is left.
+start. In each bucket all others are first compared with one member only, the leader.
+A last pass compares those members of a bucket that no chain of links joins by then.
+It decides nearly all of them inside the join, by a bound from 128 bytes a document
+that loses no link, so that only likely links come out as pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -27,6 +28,10 @@ from medallion.llm.shared_storage import rows_by_id, saved
 from medallion.llm.text_batches import Texts, mixed, with_text_columns
 
 
+LEADER_TURNS = 3
+MARK_WORDS = 16
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Shingle width, similarity in percent and signature size.
@@ -66,6 +71,17 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], np.searchsorted(who[new], np.arange(len(count) + 1))
 
 
+def parity_marks(found: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For sets of hashes that begin at `starts`, 1,024 bits each: bit i tells whether an odd number of hashes fall on i.
+
+    Every bit in which two sets differ needs a hash that only one of them has.
+    """
+    bit = np.uint64(1) << (found >> np.uint64(4) & np.uint64(63))
+    word = found >> np.uint64(60)
+    parts = [np.bitwise_xor.reduceat(bit * (word == i), starts) for i in range(MARK_WORDS)]
+    return np.stack(parts, axis=1)
+
+
 def _signer(rules: NearDuplicates):
     permutations = -(-rules.bands * rules.band_values // 2)
     factors = np.random.default_rng(5).integers(1, 2**63, permutations, dtype=np.uint64) | np.uint64(1)
@@ -78,28 +94,34 @@ def _signer(rules: NearDuplicates):
         starts = bounds[:-1][filled]
         signature = np.zeros((len(filled), 2 * permutations), np.uint64)
         digest = np.zeros((2, len(size)), np.uint64)
+        marks = np.zeros((len(filled), MARK_WORDS), np.uint64)
         if len(filled):
             for i, factor in enumerate(factors):
                 turned = found * factor
                 turned ^= turned >> np.uint64(32)
                 signature[:, 2 * i] = np.minimum.reduceat(turned, starts)
                 signature[:, 2 * i + 1] = np.maximum.reduceat(turned, starts)
+            marks = parity_marks(found, starts)
             digest[0, filled] = np.add.reduceat(found, starts)
             digest[1, filled] = np.add.reduceat(mixed(found), starts)
         used = signature[:, : rules.bands * rules.band_values] * salts
         bands = mixed(used.reshape(len(filled), rules.bands, rules.band_values).sum(axis=2, dtype=np.uint64) + salts[: rules.bands])
-        ends = np.concatenate([[0], np.cumsum((size > 0) * rules.bands)]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(size > 0)]).astype(np.int32)
         return [
             size.astype(np.int64),
             *digest.view(np.int64),
-            pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
+            *(
+                pa.ListArray.from_arrays(ends * np.int32(x.shape[1]), pa.array(x.ravel().view(np.int64)))
+                for x in (bands, marks)
+            ),
         ]
 
     return compute
 
 
 _SIGNED = StructType(
-    [StructField(c, LongType()) for c in ("n_shingles", "set_a", "set_b")] + [StructField("bands", ArrayType(LongType()))]
+    [StructField(c, LongType()) for c in ("n_shingles", "set_a", "set_b")]
+    + [StructField(c, ArrayType(LongType())) for c in ("bands", "marks")]
 )
 _SETS = StructType([StructField("shingles", ArrayType(LongType()))])
 
@@ -115,6 +137,17 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return with_text_columns(docs, "text", _SETS, make).select("id", "shingles")
 
 
+def _may_link(percent: int) -> Column:
+    """False only for pairs whose sets can't be similar enough.
+
+    Rows hold n_a, n_b (set sizes) and marks_a, marks_b. Sets of n_a + n_b elements, d of
+    them in one set only, are similar enough if (100 + percent) d <= (100 - percent)(n_a + n_b).
+    """
+    differ = sum(F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARK_WORDS))
+    least = F.greatest(differ, F.abs(F.col("n_a") - F.col("n_b")))
+    return (100 + percent) * least <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, rules: NearDuplicates) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -148,24 +181,24 @@ def near_duplicates(
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = rows.join(shared, "bucket").select("bucket", F.col("id").alias("node"), "n")
     # a document in many large buckets lies in the middle of a group
-    middle = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    middle = saved(members.groupBy("node").agg(F.sum("n").alias("weight")))
     members = saved(members.drop("n").join(middle, "node"))
+    sketches = saved(
+        signed.join(middle.select(F.col("node").alias("id")), "id").select("id", F.col("n_shingles").alias("n"), "marks")
+    )
 
     links, groups = None, None
-    tested = None
-    for turn in range(1_000_000):
-        pairs = _candidates(members, groups, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    for turn in range(LEADER_TURNS + 1):
+        placed = _open_members(members, groups)
+        if turn < LEADER_TURNS:
+            pairs = _with_leaders(placed, sketches, turn, rules.percent)
+        else:
+            pairs = _not_joined(placed, sketches, rules.percent)
         pairs = saved(pairs)
-        if pairs.isEmpty():
-            if turn >= LEADER_TURNS:
-                break
-            continue
-        tested = pairs if tested is None else saved(tested.union(pairs))
-        found = _confirmed(docs, pairs, rules)
-        links = saved(found if links is None else links.union(found))
-        groups = components(links)
+        if not pairs.isEmpty():
+            found = _confirmed(docs, pairs, rules)
+            links = saved(found if links is None else links.union(found))
+            groups = components(links)
     result = signed.join(classes, same, "left")
     if groups is not None:
         result = result.join(groups.toDF("node", "component"), "node", "left")
@@ -180,35 +213,41 @@ def near_duplicates(
     )
 
 
-LEADER_TURNS = 3
+def _open_members(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of those buckets that links don't join as a whole yet, with their component."""
+    if groups is None:
+        return members.withColumn("component", F.col("node"))
+    placed = members.join(groups.toDF("node", "component"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return placed.join(spread.where("x != y").select("bucket"), "bucket")
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a > b) to compare: at first each member of a bucket with one leader, at last all not yet joined.
+def _with_leaders(members: DataFrame, sketches: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a > b) of each member and its bucket's leader that may be links.
 
     The first leader is the member nearest the middle. The next ones are chosen by a
     hash that differs by bucket and turn, so that a document meets many leaders.
     """
-    if groups is not None:
-        placed = members.join(groups.toDF("node", "component"), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        open_ = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        members = placed.join(open_.where("x != y").select("bucket"), "bucket")
-    else:
-        members = members.withColumn("component", F.col("node"))
-    if turn < LEADER_TURNS:
-        rank = F.struct("weight", "node") if not turn else F.xxhash64("node", "bucket", F.lit(turn))
-        lead = members.groupBy("bucket").agg(
-            F.max_by("node", rank).alias("lead"), F.max_by("component", rank).alias("other")
-        )
-        pairs = members.join(lead, "bucket").where("component != other")
-    else:
-        lead = members.select("bucket", F.col("component").alias("other"), F.col("node").alias("lead"))
-        pairs = members.join(lead, "bucket").where("component != other and node > lead")
-    return pairs.where("node != lead").select(
-        F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")
-    ).distinct()
+    rank = F.struct("weight", "node") if not turn else F.xxhash64("node", "bucket", F.lit(turn))
+    lead = members.groupBy("bucket").agg(F.max_by("node", rank).alias("lead"), F.max_by("component", rank).alias("other"))
+    pairs = members.join(lead, "bucket").where("component != other")
+    pairs = pairs.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+    one, other = sketches.toDF("a", "n_a", "marks_a"), sketches.toDF("b", "n_b", "marks_b")
+    return pairs.join(one, "a").join(other, "b").where(_may_link(percent)).select("a", "b").distinct()
+
+
+def _not_joined(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a > b) within a bucket that no links join yet and that may be links."""
+    marked = members.join(sketches.withColumnRenamed("id", "node"), "node")
+    one, other = (
+        marked.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "marks")))
+        for side in "ab"
+    )
+    apart = (one["bucket"] == other["bucket"]) & (F.col("node_a") > F.col("node_b"))
+    pairs = one.join(other, apart & (F.col("component_a") != F.col("component_b")) & _may_link(percent))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def keep_first(
