@@ -8,6 +8,8 @@ r"""Command line: run the refresh or one report as a Spark application.
 ``refresh`` reads the landing tables of the folder (``trip_records``, ``trip_records_v2``,
 ``trip_redeliveries``, ``landing_files``), fully loads bronze, reloads the given periods
 from the redeliveries, rebuilds silver and publishes the gold views in the database.
+``refresh-files`` does the same from a folder tree of monthly files. With ``--period`` it
+reloads only those months and leaves all others as they are.
 ``stream`` processes the files that have arrived in the landing folders (one folder per
 file layout) into bronze and silver folders, resuming from its checkpoints.
 ``report`` runs one job of :mod:`medallion.jobs` and writes its rows as Parquet (or
@@ -69,6 +71,11 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument(
         "--layout", default=jobs.LANDING_LAYOUT, help="as_read, rebalance or spread:N"
     )
+    files = sub.add_parser("refresh-files", help="refresh from a folder of monthly files, all or chosen months")
+    files.add_argument("--folder", required=True, help="folder tree of yellow_tripdata_YYYY-MM.parquet files")
+    files.add_argument("--database", required=True)
+    files.add_argument("--location", help="shared folder for the database's tables")
+    files.add_argument("--period", action="append", default=[], help="month YYYY-MM to reload; all if absent")
     stream = sub.add_parser("stream", help="ingest newly arrived landing files into bronze and silver")
     stream.add_argument(
         "--landing", action="append", required=True, help="landing folder, one per file layout"
@@ -97,6 +104,13 @@ def main(argv: list[str] | None = None) -> None:
             layout=args.layout,
         )
         return
+    if args.command == "refresh-files":
+        lake = Lakehouse(database=args.database, location=args.location)
+        if args.period:
+            loads.refresh_periods(spark, lake, args.folder, args.period)
+        else:
+            loads.refresh_folder(spark, lake, args.folder)
+        return
     if args.command == "stream":
         run_streams(spark, args.landing, args.lake.rstrip("/"), args.max_files)
         return

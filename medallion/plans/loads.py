@@ -28,7 +28,15 @@ from medallion.plans.tables import (
     replace_partitions,
 )
 from medallion.schema import PARTITION_COLUMNS
-from medallion.sources.landing import SOURCE_FILE, rows_of_periods, with_source_file
+from medallion.sources.landing import (
+    SOURCE_FILE,
+    YELLOW_FILES,
+    list_files,
+    rows_of_periods,
+    scan_landing,
+    scan_periods,
+    with_source_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -254,6 +262,44 @@ def refresh_all(
             spark, lake, redelivered or landing, reload_periods, files=files, layout=layout
         )
     silver_rebuild(spark, lake)
+    return _published(spark, lake, preview_rows)
+
+
+def refresh_folder(
+    spark: SparkSession, lake: Lakehouse, folder: str, *, preview_rows: int = 20, layout: str = "as_read"
+) -> RefreshResult:
+    """Full refresh from monthly files at any depth of ``folder``: bronze, silver, gold views, previews.
+
+    File layouts may differ, and files in different subfolders may share a name.
+    """
+    full_load(spark, lake, scan_landing(spark, folder, recursive=True), layout=layout)
+    silver_rebuild(spark, lake)
+    return _published(spark, lake, preview_rows)
+
+
+def refresh_periods(
+    spark: SparkSession,
+    lake: Lakehouse,
+    folder: str,
+    periods: Sequence[str],
+    *,
+    preview_rows: int = 20,
+    layout: str = "as_read",
+) -> RefreshResult:
+    """Incremental refresh: reload ``periods`` from the monthly files in ``folder``, and only them.
+
+    A malformed period, or one without a file, fails before anything is written. Other
+    periods keep their rows, stamps and stored files in bronze and silver.
+    """
+    landing = scan_periods(spark, folder, periods, recursive=True)
+    files = list_files(spark, folder, YELLOW_FILES, recursive=True)
+    period_reload(spark, lake, landing, periods, files=files, layout=layout)
+    silver_refresh_periods(spark, lake, periods)
+    return _published(spark, lake, preview_rows)
+
+
+def _published(spark: SparkSession, lake: Lakehouse, preview_rows: int) -> RefreshResult:
+    """Publish the gold views over silver and log the first rows of each."""
     publish_gold_views(spark, lake)
     for view in (lake.monthly_view, lake.hourly_view):
         rows = preview(spark, view, preview_rows).collect()

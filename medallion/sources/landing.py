@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from medallion.functions import periods as P
 
 SOURCE_FILE = "source_file"
+YELLOW_FILES = "yellow_tripdata_*.parquet"
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def read_landing_files(
 def scan_landing(
     spark: SparkSession,
     directory: str,
-    pattern: str = "yellow_tripdata_*.parquet",
+    pattern: str = YELLOW_FILES,
     group_by: str = "file",
     recursive: bool = False,
 ) -> list[DataFrame]:
@@ -127,7 +128,7 @@ def scan_periods(
     """
     wanted = P.validate_periods(periods)
     files = (
-        list_files(spark, directory, "yellow_tripdata_*.parquet", recursive)
+        list_files(spark, directory, YELLOW_FILES, recursive)
         .where(P.file_in_periods("file_path", wanted))
         .select("file_path", P.file_period("file_path").alias("period"))
         .collect()

@@ -80,3 +80,28 @@ def test_one_footer_per_folder(spark, tmp_path, landing):
     assert len(read_landing_files(spark, paths, group_by="folder")) == 1
     with pytest.raises(ValueError):
         read_landing_files(spark, paths, group_by="schema")
+
+
+def test_refresh_from_a_folder_then_of_one_month(spark, lake, landing, tmp_path):
+    full = loads.refresh_folder(spark, lake, landing)
+    first = {(r["year"], r["month"]): r["dat_import"] for r in full.silver.collect()}
+    assert set(first) == {(2023, 3)}  # January's only trip has no whole passenger
+    kept = sorted(full.silver.where("month = 3").inputFiles())
+
+    corrected = tmp_path / "landing" / "later"
+    corrected.mkdir()
+    jan = landing_rows(spark, [("2023-01", 1, "2023-01-03 10:00:00", "2023-01-03 10:05:00", 1.0, 9.0)])
+    write_file(jan, corrected, "yellow_tripdata_2023-01.parquet")
+    with pytest.raises(FileNotFoundError, match="2023-02"):
+        loads.refresh_periods(spark, lake, landing, ["2023-01", "2023-02"])
+    after = loads.refresh_periods(spark, lake, landing, ["2023-01", "2023-01"])
+    assert after.bronze.where("month = '01'").count() == 2
+    stamps = {(r["year"], r["month"]): r["dat_import"] for r in after.silver.collect()}
+    assert stamps[2023, 3] == first[2023, 3] and stamps[2023, 1] > first[2023, 3]
+    assert sorted(after.silver.where("month = 3").inputFiles()) == kept
+    assert after.monthly_view.where("des_mes = 1").count() == 1
+
+
+def test_refresh_of_one_month_creates_the_tables(spark, lake, landing):
+    made = loads.refresh_periods(spark, lake, landing, ["2023-03"])
+    assert {r["month"] for r in made.bronze.collect()} == {"03"} and made.silver.count() == 2
