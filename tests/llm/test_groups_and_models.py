@@ -51,6 +51,24 @@ def test_near_duplicates_equal_brute_force(copies, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, lead) in want.items() if i == lead)
 
 
+def test_the_last_pass_alone_finds_every_link(copies, monkeypatch):
+    df, texts = copies
+    monkeypatch.setattr(minmax_dedup, "LEADER_TURNS", 0)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in minmax_dedup.near_duplicates(df).collect()}
+    assert found == reference.near_documents(texts, 85)
+
+
+def test_marks_never_differ_in_more_bits_than_the_sets_in_elements():
+    rng = np.random.default_rng(6)
+    for size in (1, 40, 3000):
+        one = rng.integers(0, 2**64, size, dtype=np.uint64)
+        other = np.concatenate([one[size // 4 :], rng.integers(0, 2**64, size // 5, dtype=np.uint64)])
+        marks = minmax_dedup.parity_marks(np.concatenate([one, other]), np.array([0, size]))
+        differ = int(np.bitwise_count(marks[0] ^ marks[1]).sum())
+        apart = len(np.setxor1d(one, other))
+        assert differ <= apart and (size == 3000 or differ > 0.8 * apart)
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f")], "doc_id long, text string")
     found = sorted(map(tuple, minmax_dedup.near_duplicates(df).collect()), key=str)
