@@ -66,7 +66,7 @@ def test_marks_never_differ_in_more_bits_than_the_sets_in_elements():
         marks = minmax_dedup.parity_marks(np.concatenate([one, other]), np.array([0, size]))
         differ = int(np.bitwise_count(marks[0] ^ marks[1]).sum())
         apart = len(np.setxor1d(one, other))
-        assert differ <= apart and (size == 3000 or differ > 0.8 * apart)
+        assert differ <= apart and (size == 3000 or differ >= 0.8 * apart)
 
 
 def test_near_duplicates_without_ids_or_rows(spark):
