@@ -5,6 +5,10 @@ characters compress far worse. Each text is compressed as a whole and in fixed
 chunks, and both ratios (plain bytes over compressed bytes) must lie in a band.
 Short texts compress less, so the bands depend on the length. A chunk finds a
 repetitive passage that an otherwise varied long text would hide.
+
+Before compression, the first bytes that UTF-8 repeats for every letter of an alphabet
+other than Latin are removed. They alone would make clean Greek, Hindi or Thai compress
+like a table.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ _IS_SYMBOL[list(SYMBOLS)] = True
 
 @dataclass(frozen=True)
 class Band:
-    """Ratios allowed for texts (or chunks) of up to `max_bytes`."""
+    """Ratios allowed for texts (or chunks) of up to `max_bytes`, without repeated first bytes."""
 
     max_bytes: float
     lowest: float
@@ -40,6 +44,8 @@ class CompressionRules:
     Prose of any length lies inside the default bands, about 5 % below their upper ends:
     it reaches 1.7 at 400 bytes, 2.2 at 2 KB, 2.3 at 4 KB and 2.5 at 30 KB. Lists, tables
     and texts strewn with marks lie above. Base64 and random letters stay below 1.36.
+    Scripts with many characters or without spaces compress less, so the lower limits
+    fall by up to `other_scripts`, in proportion to the bytes outside ASCII.
     """
 
     bands: tuple[Band, ...] = (
@@ -52,6 +58,7 @@ class CompressionRules:
         Band(65536, 1.5, 2.7),
         Band(float("inf"), 1.5, 2.9),
     )
+    other_scripts: float = 0.2
     chunk_bytes: int = 4096
     level: int = 3
     min_words: int = 10
@@ -108,6 +115,28 @@ def structure(texts: Texts, window: int = 5) -> dict[str, np.ndarray]:
     return found
 
 
+def without_first_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and bounds of all texts, with one byte for each letter of other alphabets than Latin.
+
+    Such a letter keeps the lower seven bits of its code point, which tell the letters of
+    one alphabet apart. Kana keep two bytes. Latin letters, most of them ASCII, ideographs
+    and Hangul syllables stay as they are.
+    """
+    data = texts.data
+    first = np.flatnonzero((data >= 0xCD) & (data <= 0xE3))
+    after = np.append(data, np.zeros(2, np.uint8))
+    lead, second, third = data[first], after[first + 1], after[first + 2]
+    two = (lead < 0xE0) & ((second & 0xC0) == 0x80)
+    whole = (lead >= 0xE0) & ((second & 0xC0) == 0x80) & ((third & 0xC0) == 0x80)
+    three, kana = whole & (lead < 0xE3), whole & (lead == 0xE3) & (second < 0x84)
+    last = np.concatenate([first[two] + 1, first[three] + 2])
+    out, kept = data.copy(), np.ones(len(data), bool)
+    out[last] = 0x80 | ((data[last - 1] & 1) << 6) | (data[last] & 0x3F)
+    kept[first[two | three | kana]] = False
+    kept[last - 1] = False
+    return out[kept], np.concatenate([[0], np.cumsum(kept)])[texts.bounds]
+
+
 def _scorer(rules: CompressionRules):
     packer = zstandard.ZstdCompressor(level=rules.level)
     tops = np.array([b.max_bytes for b in rules.bands])
@@ -116,10 +145,14 @@ def _scorer(rules: CompressionRules):
     def ratio(raw) -> float:
         return len(raw) / len(packer.compress(raw))
 
-    def ratios(raw) -> tuple[float, float, float, bool]:
+    def inside(raw, found: float) -> bool:
         band = np.searchsorted(tops, len(raw))
+        relief = rules.other_scripts * np.count_nonzero(raw & 0x80) / max(len(raw), 1)
+        return bool(lowest[band] * (1 - relief) <= found <= highest[band])
+
+    def ratios(raw) -> tuple[float, float, float, bool]:
         whole = ratio(raw) if len(raw) else 0.0
-        fine = lowest[band] <= whole <= highest[band]
+        fine = inside(raw, whole)
         size = rules.chunk_bytes
         if len(raw) < 2 * size:
             return whole, whole, whole, fine
@@ -127,15 +160,14 @@ def _scorer(rules: CompressionRules):
         cuts = [*range(0, len(raw) - size + 1, size)]
         chunks = [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
         parts = np.array([ratio(x) for x in chunks])
-        band = np.searchsorted(tops, [len(x) for x in chunks])
-        fine = fine and bool(((lowest[band] <= parts) & (parts <= highest[band])).all())
+        fine = fine and all(map(inside, chunks, parts))
         return whole, float(parts.min()), float(parts.max()), fine
 
     def compute(column: pa.Array, _) -> list:
         texts = Texts.of(column)
         found = structure(texts, rules.window)
-        view = memoryview(np.ascontiguousarray(texts.data))
-        whole, low, high, fine = zip(*(ratios(view[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])))
+        data, bounds = without_first_bytes(texts)
+        whole, low, high, fine = zip(*(ratios(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])))
         failed = (found["n_words"] < rules.min_words) | (
             100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
         )

@@ -166,6 +166,23 @@ def test_compression_rejects_lists_and_noise_but_not_prose(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def _prose(rng, letters, longest, n_words):
+    """Made-up prose of words up to `longest` letters; frequent words come more often."""
+    words = ["".join(rng.choices(letters, k=rng.randint(2, longest))) for _ in range(900)]
+    return " ".join(words[int(900 * rng.random() ** 2)] for _ in range(n_words))
+
+
+def test_compression_keeps_clean_prose_in_any_script(spark):
+    rng = random.Random(4)
+    scripts = {"az": 9, "ая": 9, "αω": 9, "את": 9, "कह": 9, "กฮ": 9, "აჰ": 9, "あん": 6, "一龥": 2}
+    rows = []
+    for ends, longest in scripts.items():
+        letters = [chr(c) for c in range(ord(ends[0]), ord(ends[1]) + 1)]
+        rows += [(f"{ends} {n}", _prose(rng, letters, longest, n)) for n in (120, 700, 1200)]
+    kept = compression_rules.keep_good(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert {r.doc_id for r in kept.collect()} == {name for name, _ in rows}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for df in (
