@@ -2,9 +2,10 @@
 
 Text that repeats itself compresses far better than prose, and encoded or random
 characters compress far worse. Each text is compressed as a whole and in fixed
-chunks, and both ratios (plain bytes over compressed bytes) must lie in a band.
-Short texts compress less, so the bands depend on the length. A chunk finds a
-repetitive passage that an otherwise varied long text would hide.
+chunks, and the ratios (plain bytes over compressed bytes) of the text and of most of
+its chunks must lie in a band. Short texts compress less, so the bands depend on the
+length. Chunks find repetitive passages that an otherwise varied long text would hide;
+a small share of them, such as a table or a list of sources, doesn't spoil a text.
 
 Before compression, the first bytes that UTF-8 repeats for every letter of an alphabet
 other than Latin are removed. They alone would make clean Greek, Hindi or Thai compress
@@ -60,6 +61,7 @@ class CompressionRules:
     )
     other_scripts: float = 0.2
     chunk_bytes: int = 4096
+    max_odd_chunk_percent: int = 20
     level: int = 3
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -160,7 +162,8 @@ def _scorer(rules: CompressionRules):
         cuts = [*range(0, len(raw) - size + 1, size)]
         chunks = [raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)])]
         parts = np.array([ratio(x) for x in chunks])
-        fine = fine and all(map(inside, chunks, parts))
+        odd = len(chunks) - sum(map(inside, chunks, parts))
+        fine = fine and 100 * odd <= rules.max_odd_chunk_percent * len(chunks)
         return whole, float(parts.min()), float(parts.max()), fine
 
     def compute(column: pa.Array, _) -> list:

@@ -183,6 +183,17 @@ def test_compression_keeps_clean_prose_in_any_script(spark):
     assert {r.doc_id for r in kept.collect()} == {name for name, _ in rows}
 
 
+def test_one_odd_chunk_does_not_spoil_a_long_text(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    parts = [_prose(rng, letters, 9, 700) for _ in range(40)]
+    # made-up codes, as in a list of keys
+    codes = [" ".join("".join(rng.choices(letters + letters.upper() + "0123456789", k=40)) for _ in range(110)) for _ in range(20)]
+    rows = [(1, " ".join(parts)), (2, " ".join([*parts[:20], codes[0], *parts[20:]])), (3, " ".join(parts + codes))]
+    kept = compression_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for df in (
