@@ -32,6 +32,7 @@ from medallion.llm.text_batches import slices, with_text_columns
 
 SPACE = 32
 UNKNOWN = "und"
+USUAL = 0.98  # share of held-back texts that sets the limit; at least one is left out
 _MIX = np.random.default_rng(3).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 _letters: list[np.ndarray] = []
 
@@ -89,7 +90,7 @@ class Model:
     floor: float
     centre: np.ndarray
     spread: np.ndarray
-    limit: float = np.inf
+    limit: np.ndarray
 
     @property
     def order(self) -> int:
@@ -179,7 +180,7 @@ def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discou
         log_p.append(np.log2(lower[ranked]).astype(np.float32))
         back_off.append(np.zeros((len(ranked), len(languages)), np.float32))
     none = np.zeros(len(languages))
-    return Model(languages, keys, log_p, back_off, float(-np.log2(letters_known + 1)), none, none + 1)
+    return Model(languages, keys, log_p, back_off, float(-np.log2(letters_known + 1)), none, none + 1, none + np.inf)
 
 
 def train(
@@ -195,7 +196,8 @@ def train(
 
     The texts are chosen by a hash of `key_col`, so the choice doesn't depend on how
     the rows are stored. Four fifths give the counts, the rest calibrates: a text is
-    rejected when its excess is over `tolerance` times the largest among those.
+    rejected when its excess is over `tolerance` times what nearly all of those of its
+    language reach, so a few wrong labels don't matter.
     Rows without language or text are ignored; without any other row there is no model.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -261,14 +263,24 @@ def _calibrate(model: Model, held_back: DataFrame, tolerance: float) -> Model:
 
     found = with_text_columns(held_back.select("text"), "text", entropies, make).drop("text").where("n > 0").toArrow()
     best, bits, n = (found[c].to_numpy() for c in ("best", "bits", "n"))
-    for i, name in enumerate(model.languages):
-        own = best == name
-        if own.sum() >= 2:
-            model.centre[i] = np.average(bits[own], weights=n[own])
-            model.spread[i] = max(1e-3, np.sqrt(np.mean((bits[own] - model.centre[i]) ** 2 * n[own])))
-    if len(bits) >= 20:
-        at = np.searchsorted(model.languages, best.astype(str))
-        model.limit = tolerance * max(3.0, float(((bits - model.centre[at]) * np.sqrt(n) / model.spread[at]).max()))
+    at = np.searchsorted(model.languages, best.astype(str))
+    own = [np.flatnonzero(at == i) for i in range(len(model.languages))]
+    for i, rows in enumerate(own):
+        if len(rows) >= 2:
+            model.centre[i] = np.median(bits[rows])
+    known = np.concatenate([rows for rows in own if len(rows) >= 2] or [np.zeros(0, int)])
+    if len(known) < 20:
+        return model
+    away = bits - model.centre[at]
+    for i, rows in enumerate(own):
+        if len(rows) < 2:  # too few to tell, so what is usual in the other languages counts
+            model.centre[i] = np.median(bits[known])
+        if len(rows) < 20:
+            rows = known
+        # half of all deviations are within 0.6745 standard deviations, whatever the outliers
+        model.spread[i] = max(1e-3, np.median(np.abs(away[rows]) * np.sqrt(n[rows])) / 0.6745)
+        excess = away[rows] * np.sqrt(n[rows]) / model.spread[i]
+        model.limit[i] = tolerance * max(3.0, float(np.quantile(excess, USUAL, method="lower")))
     return model
 
 
@@ -292,7 +304,7 @@ def _predictor(model: Model | None):
         least = bits.min(axis=1)
         odds = np.exp2(-(bits - least[:, None]) * np.sqrt(np.maximum(scored, 1))[:, None]).sum(axis=1)
         names = [model.languages[i] if known else UNKNOWN for i, known in zip(best, some)]
-        accepted = some & (model.excess(bits, scored) <= model.limit)
+        accepted = some & (model.excess(bits, scored) <= model.limit[best])
         return [pa.array(names, pa.string()), np.where(some, 1 / odds, 0.0), np.where(some, least, 0.0), accepted]
 
     return compute

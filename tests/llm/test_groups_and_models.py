@@ -129,6 +129,24 @@ def test_language_is_found_and_foreign_text_rejected(spark):
     assert language_id.keep_accepted(learn, None).count() == 0
 
 
+def _held_back(spark, first):
+    """An id from `first` on whose text calibrates the language model instead of teaching it."""
+    held = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
+    return spark.range(first, first + 200).where(held).orderBy("id").first().id
+
+
+def test_one_wrong_language_label_does_not_let_foreign_texts_pass(spark):
+    rng = random.Random(8)
+    rows = [(i, _in(k, rng, 60), k) for i, k in enumerate(list(LANGUAGES) * 100)]
+    # made-up foreign text with a wrong label
+    rows.append((_held_back(spark, 1000), "жщъ ыэю " * 20, "aa"))
+    learn = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(learn)
+    tests = [(i, _in(k, rng, 40), k) for i, k in enumerate(LANGUAGES)] + [(9, "жщъ ыэю " * 50, None)]
+    kept = language_id.keep_accepted(spark.createDataFrame(tests, learn.schema), model)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
