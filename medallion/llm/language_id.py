@@ -90,6 +90,7 @@ class Model:
     floor: float
     centre: np.ndarray
     spread: np.ndarray
+    between: np.ndarray
     limit: np.ndarray
 
     @property
@@ -132,11 +133,13 @@ class Model:
         seen = np.bincount(owner, weights=chars[at] != SPACE, minlength=len(texts))
         return entropy / np.maximum(scored, 1)[:, None], scored, seen
 
-    def excess(self, entropy: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """How far the best language's entropy lies above its usual value, in standard errors."""
-        best = entropy.argmin(axis=1)
-        error = self.spread[best] / np.sqrt(np.maximum(scored, 1))
-        return (entropy[np.arange(len(best)), best] - self.centre[best]) / error
+    def excess(self, bits: np.ndarray, best: np.ndarray | int, scored: np.ndarray) -> np.ndarray:
+        """How far the best language's entropy lies above its usual value, in usual deviations.
+
+        Chance evens out over a long text, but its topic and style don't: `between` stays.
+        """
+        usual = np.sqrt(self.between[best] ** 2 + self.spread[best] ** 2 / np.maximum(scored, 1))
+        return (bits - self.centre[best]) / usual
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,8 +182,8 @@ def estimate(languages: list[str], grams: np.ndarray, counts: np.ndarray, discou
         keys.append(hashed[ranked])
         log_p.append(np.log2(lower[ranked]).astype(np.float32))
         back_off.append(np.zeros((len(ranked), len(languages)), np.float32))
-    none = np.zeros(len(languages))
-    return Model(languages, keys, log_p, back_off, float(-np.log2(letters_known + 1)), none, none + 1, none + np.inf)
+    none, floor = np.zeros(len(languages)), float(-np.log2(letters_known + 1))
+    return Model(languages, keys, log_p, back_off, floor, none, none + 1, none.copy(), none + np.inf)
 
 
 def train(
@@ -279,7 +282,9 @@ def _calibrate(model: Model, held_back: DataFrame, tolerance: float) -> Model:
             rows = known
         # half of all deviations are within 0.6745 standard deviations, whatever the outliers
         model.spread[i] = max(1e-3, np.median(np.abs(away[rows]) * np.sqrt(n[rows])) / 0.6745)
-        excess = away[rows] * np.sqrt(n[rows]) / model.spread[i]
+        longest = rows[n[rows] >= np.median(n[rows])]
+        model.between[i] = np.median(np.abs(away[longest])) / 0.6745
+        excess = model.excess(model.centre[i] + away[rows], i, n[rows])
         model.limit[i] = tolerance * max(3.0, float(np.quantile(excess, USUAL, method="lower")))
     return model
 
@@ -304,7 +309,7 @@ def _predictor(model: Model | None):
         least = bits.min(axis=1)
         odds = np.exp2(-(bits - least[:, None]) * np.sqrt(np.maximum(scored, 1))[:, None]).sum(axis=1)
         names = [model.languages[i] if known else UNKNOWN for i, known in zip(best, some)]
-        accepted = some & (model.excess(bits, scored) <= model.limit[best])
+        accepted = some & (model.excess(least, best, scored) <= model.limit[best])
         return [pa.array(names, pa.string()), np.where(some, 1 / odds, 0.0), np.where(some, least, 0.0), accepted]
 
     return compute

@@ -147,6 +147,21 @@ def test_one_wrong_language_label_does_not_let_foreign_texts_pass(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+def test_very_long_text_of_another_style_is_accepted(spark):
+    rng = random.Random(9)
+
+    def styled(language, taste, n):
+        weights = [1 + taste, *[1] * 5]
+        return " ".join("".join(rng.choices(LANGUAGES[language], weights, k=rng.randint(1, 4))) for _ in range(n))
+
+    rows = [(i, styled(k, 3 * rng.random(), 200), k) for i, k in enumerate(list(LANGUAGES) * 100)]
+    learn = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(learn)
+    tests = [(i, styled(k, 0, 150_000), k) for i, k in enumerate(LANGUAGES)] + [(9, "жщъ ыэю " * 50_000, None)]
+    kept = language_id.keep_accepted(spark.createDataFrame(tests, learn.schema), model)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
