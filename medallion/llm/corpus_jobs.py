@@ -23,6 +23,7 @@ from medallion.llm import (
     slot_shards,
     token_counts,
 )
+from medallion.llm.sampling import hash_limit
 from medallion.llm.shared_storage import saved
 
 SHARDS = 16
@@ -45,9 +46,7 @@ def document_quality(spark: SparkSession, folder: str, max_labels: int = 12_000)
     """A quality score for every document, learned from at most about `max_labels` labelled ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
     labels = _table(spark, folder, "labels").where(~held_out() & F.col("quality").isNotNull())
-    share = min(1.0, max_labels / max(labels.count(), 1))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(10**6))
-    chosen = labels.where(place < int(share * 10**6)).select("doc_id", "quality").distinct()
+    chosen = labels.where(F.xxhash64("doc_id") <= hash_limit(max_labels, labels.count())).select("doc_id", "quality").distinct()
     model = quality_model.train(
         documents.join(F.broadcast(chosen), "doc_id"), "quality", metadata_cols=("n_chars",), max_rows=max_labels
     )

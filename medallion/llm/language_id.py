@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from medallion.llm.sampling import hash_limit
 from medallion.llm.text_batches import slices, with_text_columns
 
 SPACE = 32
@@ -207,9 +208,10 @@ def train(
     totals = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not totals:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, int(min(1, max_docs / n) * 10**6))])
-    place = F.pmod(F.xxhash64(F.col(key_col)), F.lit(10**6))
-    chosen = known.where(place < share[F.col(lang_col)]).select(
+    highest = F.create_map(
+        *[x for k, n in totals.items() for x in (F.lit(k), F.lit(hash_limit(max_docs, n)).cast("long"))]
+    )
+    chosen = known.where(F.xxhash64(F.col(key_col)) <= highest[F.col(lang_col)]).select(
         F.col(lang_col).alias("lang"),
         F.col(text_col).alias("text"),
         (F.pmod(F.xxhash64(F.col(key_col), F.lit(1)), F.lit(5)) == 0).alias("check"),

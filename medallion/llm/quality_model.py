@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
 from medallion.llm.compression_rules import structure
+from medallion.llm.sampling import hash_limit
 from medallion.llm.text_batches import Texts, mixed, with_text_columns
 
 BITS = 16
@@ -155,8 +156,7 @@ def train(
     """
     known = labelled.where(F.col(label_col).isNotNull())
     total = known.count()
-    place = F.pmod(F.xxhash64(F.col(key_col)), F.lit(10**6))
-    chosen = known.where(place < int(min(1, max_rows / max(total, 1)) * 10**6))
+    chosen = known.where(F.xxhash64(F.col(key_col)) <= hash_limit(max_rows, total))
     columns = StructType(
         [StructField("features", ArrayType(IntegerType())), StructField("amounts", ArrayType(FloatType()))]
     )

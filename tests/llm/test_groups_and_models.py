@@ -14,6 +14,7 @@ from medallion.llm import (
     minmax_dedup,
     preferences,
     quality_model,
+    sampling,
     slot_shards,
 )
 
@@ -162,6 +163,13 @@ def test_very_long_text_of_another_style_is_accepted(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+def test_samples_of_very_many_rows_are_not_empty():
+    for total in (2000, 10**6, 10**10, 10**14):
+        share = (sampling.hash_limit(1500, total) + 2**63) / 2**64
+        assert share * total == pytest.approx(1500, rel=0.01)
+    assert sampling.hash_limit(1500, 1500) == sampling.hash_limit(1500, 0) == 2**63 - 1
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
