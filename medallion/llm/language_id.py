@@ -201,7 +201,8 @@ def train(
     The texts are chosen by a hash of `key_col`, so the choice doesn't depend on how
     the rows are stored. Four fifths give the counts, the rest calibrates: a text is
     rejected when its excess is over `tolerance` times what nearly all of those of its
-    language reach, so a few wrong labels don't matter.
+    language reach, so a few wrong labels don't matter. A language of fewer than ten texts
+    is learned from all of them, and the same texts show its usual entropy.
     Rows without language or text are ignored; without any other row there is no model.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -211,10 +212,12 @@ def train(
     highest = F.create_map(
         *[x for k, n in totals.items() for x in (F.lit(k), F.lit(hash_limit(max_docs, n)).cast("long"))]
     )
+    enough = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(n, max_docs) >= 10)])
     chosen = known.where(F.xxhash64(F.col(key_col)) <= highest[F.col(lang_col)]).select(
         F.col(lang_col).alias("lang"),
         F.col(text_col).alias("text"),
-        (F.pmod(F.xxhash64(F.col(key_col), F.lit(1)), F.lit(5)) == 0).alias("check"),
+        (enough[F.col(lang_col)] & (F.pmod(F.xxhash64(F.col(key_col), F.lit(1)), F.lit(5)) == 0)).alias("check"),
+        enough[F.col(lang_col)].alias("enough"),
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +253,7 @@ def train(
     counts = np.zeros((len(grams), len(languages)))
     np.add.at(counts, (row.ravel(), column), counted["n"].to_numpy())
     model = estimate(languages, grams, counts)
-    return _calibrate(model, chosen.where("check"), tolerance)
+    return _calibrate(model, chosen.where("check or not enough"), tolerance)
 
 
 def _calibrate(model: Model, held_back: DataFrame, tolerance: float) -> Model:
@@ -278,8 +281,8 @@ def _calibrate(model: Model, held_back: DataFrame, tolerance: float) -> Model:
         return model
     away = bits - model.centre[at]
     for i, rows in enumerate(own):
-        if len(rows) < 2:  # too few to tell, so what is usual in the other languages counts
-            model.centre[i] = np.median(bits[known])
+        if len(rows) < 2:  # too few to show deviations, so those of the other languages count
+            model.centre[i] = np.median(bits[rows if len(rows) else known])
         if len(rows) < 20:
             rows = known
         # half of all deviations are within 0.6745 standard deviations, whatever the outliers

@@ -148,6 +148,18 @@ def test_one_wrong_language_label_does_not_let_foreign_texts_pass(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+def test_language_of_a_single_text_is_learned(spark):
+    rng = random.Random(10)
+    rows = [(i, _in(k, rng, 60), k) for i, k in enumerate(list(LANGUAGES) * 60)]
+    # made-up text, the only one of its language
+    only = (_held_back(spark, 1000), " ".join("".join(rng.choices("жщъыэю", k=5)) for _ in range(60)), "dd")
+    schema = "doc_id long, text string, lang string"
+    for learned in ([only], [*rows, only]):
+        model = language_id.train(spark.createDataFrame(learned, schema))
+        found = language_id.identify(spark.createDataFrame([only], schema), model).first()
+        assert found.lang_pred == "dd" and found.accepted
+
+
 def test_very_long_text_of_another_style_is_accepted(spark):
     rng = random.Random(9)
 
