@@ -14,6 +14,7 @@ the gold views over silver.
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 from medallion.functions import periods as P
 from medallion.functions.periods import in_periods
 from medallion.operators import conform as C
-from medallion.operators import drift, metrics, quality, requests
-from medallion.plans import loads
+from medallion.operators import drift, fares, fleet, metrics, quality, requests
+from medallion.plans import loads, totals
+from medallion.plans.compaction import file_layout
 from medallion.plans.replay import replay_requests
 from medallion.plans.tables import Lakehouse, list_objects, overwrite, partition_summary
-from medallion.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from medallion.schema import BRONZE_COLUMNS, OPTIONAL_COLUMNS, SILVER_COLUMNS
 from medallion.sources import landing as L
 
+log = logging.getLogger(__name__)
+
 FIRST_DELIVERY = ("trip_records", "trip_records_v2")
 REDELIVERY = "trip_redeliveries"
 LISTING = "landing_files"
@@ -40,6 +44,9 @@ REQUESTS = "load_requests"
 # scan task writing a small file into every period.
 LANDING_LAYOUT = "rebalance"
 
+# How many data files a period may be stored in for each landing file that it came in.
+FILES_PER_LANDING_FILE = 4
+
 # Periods whose corrected files the redelivery reload applies.
 REDELIVERED_PERIODS = ("2023-01", "2023-05")
 # Periods read by the period-scan job; the repeat is deliberate and loads once.
@@ -112,7 +119,15 @@ def landing_state(spark: SparkSession, data_dir: str) -> tuple:
 def build_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Lakehouse:
     """Full load, redelivery reload, silver rebuild and gold views into ``lake``."""
     loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
-    loads.period_reload(
+    reload_corrected(spark, data_dir, lake)
+    loads.silver_rebuild(spark, lake)
+    loads.publish_gold_views(spark, lake)
+    return lake
+
+
+def reload_corrected(spark: SparkSession, data_dir: str, lake: Lakehouse) -> DataFrame:
+    """Replace the redelivered periods of bronze with their corrected files."""
+    return loads.period_reload(
         spark,
         lake,
         [table(spark, data_dir, REDELIVERY)],
@@ -120,9 +135,6 @@ def build_layers(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Lakehou
         files=redelivery_files(spark, data_dir),
         layout=LANDING_LAYOUT,
     )
-    loads.silver_rebuild(spark, lake)
-    loads.publish_gold_views(spark, lake)
-    return lake
 
 
 def layers(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -223,14 +235,7 @@ def bronze_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lake = new_lake(spark, "reload")
     loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
-    return loads.period_reload(
-        spark,
-        lake,
-        [table(spark, data_dir, REDELIVERY)],
-        REDELIVERED_PERIODS,
-        files=redelivery_files(spark, data_dir),
-        layout=LANDING_LAYOUT,
-    )
+    return reload_corrected(spark, data_dir, lake)
 
 
 def conform_periods(spark: SparkSession, data_dir: str, name: str) -> list:
@@ -253,6 +258,40 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after a load without the congestion fee, then one that declares it as a new column."""
+    use_utc(spark)
+    lake = new_lake(spark, "evolved")
+    first, second = first_delivery(spark, data_dir)
+    loads.full_load(spark, lake, [first], layout=LANDING_LAYOUT, optional=())
+    loads.append_load(spark, lake, [second], layout=LANDING_LAYOUT, new_columns=OPTIONAL_COLUMNS)
+    return spark.table(lake.bronze).select(*BRONZE_COLUMNS)
+
+
+def bronze_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files, rows, data files and bytes per period after a full load.
+
+    Fails if a period is stored in more than FILES_PER_LANDING_FILE times as many files as it came in.
+    """
+    use_utc(spark)
+    lake = new_lake(spark, "layout")
+    landing = first_delivery(spark, data_dir)
+    loads.full_load(spark, lake, landing, layout=LANDING_LAYOUT)
+    came = L.scan_summary(landing).select("year", "month", F.col("files").alias("landing_files"))
+    most = FILES_PER_LANDING_FILE * F.col("landing_files")
+    too_many = F.raise_error(F.concat_ws(" ", F.lit("too many files in period"), "year", "month", "files"))
+    return (
+        file_layout(spark.table(lake.bronze))
+        .join(came, ["year", "month"])
+        .select(
+            "year", "month", "landing_files", "rows",
+            F.when(F.col("files") > most, too_many.cast("bigint")).otherwise(F.col("files")).alias("files"),
+            "bytes",
+        )
+        .orderBy("year", "month")
+    )
+
+
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rebuilt from all of bronze, on every call."""
     return loads.silver_rebuild(spark, layers(spark, data_dir))
@@ -263,17 +302,22 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark, "silver_refresh")
     loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
     loads.silver_rebuild(spark, lake)
-    loads.period_reload(
-        spark,
-        lake,
-        [table(spark, data_dir, REDELIVERY)],
-        REDELIVERED_PERIODS,
-        files=redelivery_files(spark, data_dir),
-        layout=LANDING_LAYOUT,
-    )
+    reload_corrected(spark, data_dir, lake)
     return loads.silver_refresh_periods(spark, lake, REDELIVERED_PERIODS)
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hourly totals after two months were reloaded and only their totals taken anew."""
+    use_utc(spark)
+    lake = new_lake(spark, "totals")
+    loads.full_load(spark, lake, first_delivery(spark, data_dir), layout=LANDING_LAYOUT)
+    loads.silver_rebuild(spark, lake)
+    totals.rebuild_totals(spark, lake)
+    reload_corrected(spark, data_dir, lake)
+    loads.silver_refresh_periods(spark, lake, REDELIVERED_PERIODS)
+    return totals.refresh_totals(spark, lake, REDELIVERED_PERIODS)
+
+
 def gold_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = layers(spark, data_dir)
     return loads.publish_gold_views(spark, lake)
@@ -366,14 +410,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.qualified("redelivery_before"),
         partition_by=(),
     )
-    loads.period_reload(
-        spark,
-        lake,
-        [table(spark, data_dir, REDELIVERY)],
-        REDELIVERED_PERIODS,
-        files=redelivery_files(spark, data_dir),
-        layout=LANDING_LAYOUT,
-    )
+    reload_corrected(spark, data_dir, lake)
     after = _period_summary(spark.table(lake.bronze), "after")
     return (
         before.join(after, ["year", "month"], "full")
@@ -555,6 +592,30 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.payment_mix_by_month(_passing_bronze(spark, data_dir))
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment of each day, and when."""
+    return fleet.trips_under_way(_silver(spark, data_dir)).orderBy("day")
+
+
+def fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of the latest month, estimated from those of all earlier months; logs the accuracy."""
+    rows = _passing_bronze(spark, data_dir).where(fares.finite("fare_amount") & fares.finite("trip_distance"))
+    period = F.concat("year", "month")
+    latest = rows.agg(F.max(period)).first()[0] or ""
+    past, held_out = rows.where(period < latest), rows.where(period == latest)
+    estimated = fares.estimate_fares(held_out, fares.learn_fares(past))
+    usual = past.agg(F.percentile_approx("fare_amount", 0.5, 1000)).first()[0]
+    log.info(
+        "median error of the fare estimates: %s; of always guessing the median fare: %s",
+        fares.median_error(estimated),
+        fares.median_error(held_out.withColumn("fare_estimate", F.lit(usual).cast("double"))),
+    )
+    return estimated.select(
+        *P.period_keys(), "vendorid", "tpep_pickup_datetime", "pulocationid", "dolocationid",
+        "trip_distance", "fare_amount", "fare_estimate",
+    )
+
+
 # DuckDB SQL over the landing tables that states the result of the jobs above
 # directly, without the library; tests compare the two.
 
@@ -1073,3 +1134,23 @@ reasons AS (
 )
 SELECT year, month, reason, count(*) AS rows FROM reasons WHERE reason IS NOT NULL
 GROUP BY 1, 2, 3 ORDER BY year, month, reason"""
+
+# Counts begun less ended trips at every moment, over all days at once.
+TRIPS_UNDER_WAY_SQL = f"""
+WITH {CURRENT_BRONZE_SQL},
+trips AS (
+    SELECT tpep_pickup_datetime AS b, tpep_dropoff_datetime AS e FROM silver
+    WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+),
+moments AS (
+    SELECT moment, sum(n) AS n FROM (
+        SELECT b AS moment, 1 AS n FROM trips UNION ALL SELECT e, -1 FROM trips
+        UNION ALL SELECT DISTINCT CAST(CAST(b AS DATE) AS TIMESTAMP), 0 FROM trips
+    ) GROUP BY moment
+),
+levels AS (SELECT moment, CAST(moment AS DATE) AS day, sum(n) OVER (ORDER BY moment) AS level FROM moments),
+peaks AS (SELECT day, max(level) AS peak FROM levels GROUP BY day)
+SELECT peaks.day, CAST(peak AS BIGINT) AS peak_trips, min(moment) AS peak_at
+FROM peaks JOIN levels ON levels.day = peaks.day AND level = peak
+WHERE peaks.day IN (SELECT CAST(b AS DATE) FROM trips)
+GROUP BY ALL ORDER BY peaks.day"""

@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from medallion.functions import periods as P
 from medallion.schema import (
@@ -89,13 +90,14 @@ def conform(
     unknown_extras: str = "fail",
     label: str = "landing rows",
     passthrough: Sequence[str] = (),
+    optional: Sequence[tuple[str, DataType]] = OPTIONAL_COLUMNS,
 ) -> DataFrame:
     """Conform one landing layout to bronze.
 
     - Only rows of files named ``yellow_tripdata_YYYY-MM.parquet`` are kept.
     - The 19 required columns are matched ignoring case and cast to their bronze
       type; a missing one raises ``MissingColumnError`` naming the file.
-    - Optional columns (``cbd_congestion_fee``) are carried or filled with NULL.
+    - ``optional`` columns are carried or filled with NULL.
     - Unknown extra columns raise ``ExtraColumnError`` (``unknown_extras="fail"``)
       or are dropped (``"drop"``), so one layout cannot break the union silently.
       Columns named in ``passthrough`` only feed the stamp expression.
@@ -110,7 +112,7 @@ def conform(
         raise MissingColumnError(
             f"{label}{_describe_files(rows)} lacks required column(s) {', '.join(missing)}"
         )
-    known = {n for n, _ in REQUIRED_COLUMNS + OPTIONAL_COLUMNS} | set(LINEAGE_COLUMNS)
+    known = {n for n, _ in (*REQUIRED_COLUMNS, *optional)} | set(LINEAGE_COLUMNS)
     known |= {c.lower() for c in passthrough}
     extras = [names[k] for k in names if k not in known]
     if extras and unknown_extras == "fail":
@@ -121,7 +123,7 @@ def conform(
     cols = [F.col(names[n]).cast(t).alias(n) for n, t in REQUIRED_COLUMNS]
     cols += [
         (F.col(names[n]) if n in names else F.lit(None)).cast(t).alias(n)
-        for n, t in OPTIONAL_COLUMNS
+        for n, t in optional
     ]
     # Rows are yellow by now, so the period is read at fixed offsets of the name.
     cols += [P.yellow_year(SOURCE_FILE).alias("year"), P.yellow_month(SOURCE_FILE).alias("month")]
@@ -137,6 +139,7 @@ def conform_all(
     with_stamp: bool = True,
     unknown_extras: str = "fail",
     passthrough: Sequence[str] = (),
+    optional: Sequence[tuple[str, DataType]] = OPTIONAL_COLUMNS,
 ) -> DataFrame:
     """Conform several landing layouts and union them by name, repeats kept."""
     if not frames:
@@ -149,6 +152,7 @@ def conform_all(
             unknown_extras=unknown_extras,
             label=f"landing layout {i + 1}",
             passthrough=passthrough,
+            optional=optional,
         )
         for i, f in enumerate(frames)
     ]

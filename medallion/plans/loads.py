@@ -11,23 +11,30 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from medallion.functions import periods as P
+from medallion.operators.changes import period_status
 from medallion.operators.conform import conform_all, load_stamp
 from medallion.operators.quality import silver_clean, silver_rejects
 from medallion.plans import gold
 from medallion.plans.tables import (
     Lakehouse,
+    add_columns,
     append,
-    drop_table,
+    current_version,
     overwrite,
     publish_view,
+    read_version,
     replace_partitions,
+    table_exists,
+    versions,
 )
-from medallion.schema import PARTITION_COLUMNS
+from medallion.schema import OPTIONAL_COLUMNS, PARTITION_COLUMNS, REQUIRED_NAMES, STAMP_COLUMN
 from medallion.sources.landing import (
     SOURCE_FILE,
     YELLOW_FILES,
@@ -87,17 +94,19 @@ def full_load(
     stamp: datetime | Column | None = None,
     unknown_extras: str = "fail",
     layout: str = "as_read",
+    optional: Sequence[tuple[str, DataType]] = OPTIONAL_COLUMNS,
 ) -> DataFrame:
     """Replace bronze with every yellow file of ``landing``, under one load stamp.
 
     All layouts are conformed first (a missing required column fails here, naming
-    the file), then bronze is dropped and written once, partitioned by period.
+    the file), then written once, partitioned by period. Until that is done, bronze stays
+    as it was.
     Returns the written table.
     """
-    batch = arrange(conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras), layout)
+    rows = conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras, optional=optional)
+    batch = arrange(rows, layout)
     lake.ensure_database(spark)
-    drop_table(spark, lake.bronze)
-    return overwrite(spark, batch, lake.bronze)
+    return overwrite(spark, batch, lake.bronze, by_partition=True)
 
 
 def append_load(
@@ -108,11 +117,35 @@ def append_load(
     stamp: datetime | Column | None = None,
     unknown_extras: str = "fail",
     layout: str = "as_read",
+    new_columns: Sequence[tuple[str, DataType]] = (),
 ) -> DataFrame:
-    """Append the yellow rows of ``landing`` to bronze with their own stamp."""
-    batch = arrange(conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras), layout)
+    """Append the yellow rows of ``landing`` to bronze with their own stamp.
+
+    Bronze keeps the optional columns that it has; ``new_columns`` declares more of them.
+    They are added to the table's definition, so that stored files stay as they are and
+    their rows read NULL there. An extra column that is neither in bronze nor declared
+    fails before anything changes, as does one declared with another type than it has.
+    Files that lack an optional column get NULL.
+    """
     lake.ensure_database(spark)
-    return append(spark, batch, lake.bronze)
+    held = _optional_columns(spark, lake)
+    known = dict(held)
+    for name, kind in new_columns:
+        if known.get(name, kind) != kind:
+            raise ValueError(f"{lake.bronze} holds {name} as {known[name].simpleString()}")
+    added = [c for c in new_columns if c[0] not in known]
+    rows = conform_all(landing, _stamp(stamp), unknown_extras=unknown_extras, optional=(*held, *added))
+    if added and table_exists(spark, lake.bronze):
+        add_columns(spark, lake.bronze, added)
+    return append(spark, arrange(rows, layout), lake.bronze, by_partition=True)
+
+
+def _optional_columns(spark: SparkSession, lake: Lakehouse) -> tuple[tuple[str, DataType], ...]:
+    """Names and types of the columns that bronze holds beside the required ones."""
+    if not table_exists(spark, lake.bronze):
+        return OPTIONAL_COLUMNS
+    other = {*REQUIRED_NAMES, *PARTITION_COLUMNS, STAMP_COLUMN}
+    return tuple((f.name, f.dataType) for f in spark.table(lake.bronze).schema if f.name not in other)
 
 
 def _check_files(periods: list[str], files: DataFrame | None, landing: Sequence[DataFrame]) -> None:
@@ -167,7 +200,7 @@ def period_reload(
     rows = conform_all(selected, _stamp(stamp), unknown_extras=unknown_extras)
     specs = [{"year": p[:4], "month": p[5:7]} for p in wanted]
     lake.ensure_database(spark)
-    return replace_partitions(spark, arrange(rows, layout), lake.bronze, specs, probe=rows)
+    return replace_partitions(spark, arrange(rows, layout), lake.bronze, specs, probe=rows, by_partition=True)
 
 
 def run_bronze(
@@ -197,6 +230,26 @@ def silver_rebuild(spark: SparkSession, lake: Lakehouse, layout: str = "as_read"
     return overwrite(spark, df, lake.silver)
 
 
+def silver_figures_by_version(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Trips and average amount per month in every version of silver that was completed.
+
+    Repeats a past report and sets it beside today's: ``is_current`` marks the version that
+    silver's name reads.
+    """
+    current = current_version(spark, lake.silver)
+    parts = [
+        read_version(spark, lake.silver, number)
+        .groupBy(F.col("month").alias("des_mes"))
+        .agg(F.count(F.lit(1)).alias("num_qtd_corridas"), F.avg("total_amount").alias("val_media_total_mes"))
+        .select(
+            F.lit(number).alias("version"), "des_mes", "num_qtd_corridas", "val_media_total_mes",
+            F.lit(number == current).alias("is_current"),
+        )
+        for number in versions(spark, lake.silver)
+    ]
+    return reduce(DataFrame.unionByName, parts).orderBy("version", "des_mes")
+
+
 def silver_refresh_periods(
     spark: SparkSession, lake: Lakehouse, periods: Sequence[str], layout: str = "as_read"
 ) -> DataFrame:
@@ -262,7 +315,7 @@ def refresh_all(
             spark, lake, redelivered or landing, reload_periods, files=files, layout=layout
         )
     silver_rebuild(spark, lake)
-    return _published(spark, lake, preview_rows)
+    return publish_with_preview(spark, lake, preview_rows)
 
 
 def refresh_folder(
@@ -274,7 +327,7 @@ def refresh_folder(
     """
     full_load(spark, lake, scan_landing(spark, folder, recursive=True), layout=layout)
     silver_rebuild(spark, lake)
-    return _published(spark, lake, preview_rows)
+    return publish_with_preview(spark, lake, preview_rows)
 
 
 def refresh_periods(
@@ -295,10 +348,60 @@ def refresh_periods(
     files = list_files(spark, folder, YELLOW_FILES, recursive=True)
     period_reload(spark, lake, landing, periods, files=files, layout=layout)
     silver_refresh_periods(spark, lake, periods)
-    return _published(spark, lake, preview_rows)
+    return publish_with_preview(spark, lake, preview_rows)
+
+
+def refresh_changed(
+    spark: SparkSession, lake: Lakehouse, landing: Sequence[DataFrame], *, preview_rows: int = 20, layout: str = "as_read"
+) -> DataFrame:
+    """Catch-up refresh: take only months whose landing rows are new or differ from bronze.
+
+    ``landing`` holds each month's current content. Changed months share one load stamp;
+    all others keep their rows, stamps and stored files. Silver is renewed for every month
+    in which it lags behind bronze, so a run after a stopped one completes it. Returns one
+    row per month of bronze: its ``status`` ('new', 'changed' or 'unchanged'), the rows of
+    both layers and the stamp.
+    """
+    content = conform_all(landing, with_stamp=False)
+    lake.ensure_database(spark)
+    loaded = spark.table(lake.bronze).select(*content.columns) if table_exists(spark, lake.bronze) else None
+    # one row per month
+    found = period_status(content, loaded).collect()
+    differ = sorted(f"{r['year']}-{r['month']}" for r in found if r["status"] != "unchanged")
+    if differ:
+        period_reload(spark, lake, landing, differ, layout=layout)
+    if not table_exists(spark, lake.silver):
+        silver_rebuild(spark, lake)
+    elif behind := _silver_behind(spark, lake):
+        silver_refresh_periods(spark, lake, behind)
+    publish_with_preview(spark, lake, preview_rows)
+    status = spark.createDataFrame(
+        [(int(r["year"]), int(r["month"]), r["status"]) for r in found], "year int, month int, status string"
+    )
+    bronze, silver = (_stored(spark.table(t)) for t in (lake.bronze, lake.silver))
+    return (
+        status.join(bronze.withColumnRenamed("rows", "bronze_rows"), ["year", "month"], "left")
+        .join(silver.select("year", "month", F.col("rows").alias("silver_rows")), ["year", "month"], "left")
+        .na.fill(0, ["bronze_rows", "silver_rows"])
+        .select("year", "month", "status", "bronze_rows", "silver_rows", "dat_import")
+        .orderBy("year", "month")
+    )
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows and latest load stamp per month of a layer."""
+    return rows.groupBy(*P.period_keys()).agg(F.count(F.lit(1)).alias("rows"), F.max(STAMP_COLUMN).alias(STAMP_COLUMN))
+
+
+def _silver_behind(spark: SparkSession, lake: Lakehouse) -> list[str]:
+    """Months whose rows or stamp in silver aren't those that bronze gives."""
+    due, held = _stored(silver_clean(spark.table(lake.bronze))), _stored(spark.table(lake.silver))
+    same = due["rows"].eqNullSafe(held["rows"]) & due[STAMP_COLUMN].eqNullSafe(held[STAMP_COLUMN])
+    behind = due.join(held, ["year", "month"], "full").where(~same).select("year", "month").collect()
+    return sorted(f"{r['year']}-{r['month']:02d}" for r in behind)
 
 
-def _published(spark: SparkSession, lake: Lakehouse, preview_rows: int) -> RefreshResult:
+def publish_with_preview(spark: SparkSession, lake: Lakehouse, preview_rows: int = 20) -> RefreshResult:
     """Publish the gold views over silver and log the first rows of each."""
     publish_gold_views(spark, lake)
     for view in (lake.monthly_view, lake.hourly_view):

@@ -99,7 +99,7 @@ def replay_requests(
         )
     batch = arrange(conform_all(frames, F.col(STAMP_SOURCE), passthrough=(STAMP_SOURCE,)), layout)
     drop_table(spark, lake.bronze)
-    bronze = overwrite(spark, batch, lake.bronze)
+    bronze = overwrite(spark, batch, lake.bronze, by_partition=True)
     counts = bronze.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     return (
         plan.select(

@@ -8,8 +8,10 @@ landing data arrives as files or as an already-collected table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from medallion.functions import periods as P
 
 SOURCE_FILE = "source_file"
 YELLOW_FILES = "yellow_tripdata_*.parquet"
+# Tasks that read file footers at once, at most.
+FOOTER_TASKS = 500
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
@@ -64,6 +68,38 @@ def list_files(
     )
 
 
+def file_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Group Parquet files by the columns and types in their footers, which tasks read side by side.
+
+    A footer in a store that only Spark can open is read through Spark instead.
+    """
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_footer(p) for p in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["path", "layout"])
+
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    seen = files.repartition(min(len(paths), FOOTER_TASKS)).mapInArrow(footers, "path string, layout string")
+    groups: dict[str, list[str]] = {}
+    for row in seen.orderBy("path").collect():
+        layout = row["layout"] or spark.read.parquet(row["path"]).schema.json()
+        groups.setdefault(layout, []).append(row["path"])
+    return groups
+
+
+def _footer(path: str) -> str | None:
+    """Names and types of a Parquet file's columns, or None where its store can't be opened here."""
+    try:
+        if path.startswith("/") or path.startswith("file:"):
+            store, place = fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+        else:
+            store, place = fs.FileSystem.from_uri(path)
+    except (pa.ArrowException, OSError):
+        return None
+    return str(parquet.read_schema(place, filesystem=store).remove_metadata())
+
+
 def read_landing_files(
     spark: SparkSession, paths: Sequence[str], group_by: str = "file"
 ) -> list[DataFrame]:
@@ -73,24 +109,21 @@ def read_landing_files(
     ``bigint`` in another), so files are grouped by footer schema and each group is
     scanned once with ``source_file`` attached. Conform each group, then union.
 
-    ``group_by="file"`` reads every file's footer on the driver (exact for any
-    mix of layouts). ``group_by="folder"`` reads one footer per folder and assumes
-    the folder's other files share it, for landings that keep one export layout
-    per folder; a file that does not fails its scan. Rows are read by executors.
+    ``group_by="file"`` looks at every file's footer (exact for any mix of layouts).
+    ``group_by="folder"`` looks at one footer per folder and assumes the folder's other
+    files share it, for landings that keep one export layout per folder; a file that
+    does not fails its scan.
     """
     if group_by not in ("file", "folder"):
         raise ValueError("group_by must be 'file' or 'folder'")
-    groups: dict[str, list[str]] = {}
-    folder_schema: dict[str, str] = {}
-    for p in paths:
-        if group_by == "folder":
-            folder = p.rsplit("/", 1)[0]
-            if folder not in folder_schema:
-                folder_schema[folder] = spark.read.parquet(p).schema.json()
-            key = folder_schema[folder]
-        else:
-            key = spark.read.parquet(p).schema.json()
-        groups.setdefault(key, []).append(p)
+    if group_by == "file":
+        groups = file_layouts(spark, paths)
+    else:
+        folders: dict[str, list[str]] = {}
+        for p in paths:
+            folders.setdefault(p.rsplit("/", 1)[0], []).append(p)
+        alike = file_layouts(spark, [own[0] for own in folders.values()])
+        groups = {k: [p for one in own for p in folders[one.rsplit("/", 1)[0]]] for k, own in alike.items()}
     return [with_source_file(spark.read.parquet(*files)) for files in groups.values()]
 
 

@@ -86,7 +86,10 @@ def test_refresh_from_a_folder_then_of_one_month(spark, lake, landing, tmp_path)
     full = loads.refresh_folder(spark, lake, landing)
     first = {(r["year"], r["month"]): r["dat_import"] for r in full.silver.collect()}
     assert set(first) == {(2023, 3)}  # January's only trip has no whole passenger
-    kept = sorted(full.silver.where("month = 3").inputFiles())
+    def march_files(silver):
+        return {r[0] for r in silver.where("month = 3").select("_metadata.file_path").collect()}
+
+    kept = march_files(full.silver)
 
     corrected = tmp_path / "landing" / "later"
     corrected.mkdir()
@@ -98,7 +101,7 @@ def test_refresh_from_a_folder_then_of_one_month(spark, lake, landing, tmp_path)
     assert after.bronze.where("month = '01'").count() == 2
     stamps = {(r["year"], r["month"]): r["dat_import"] for r in after.silver.collect()}
     assert stamps[2023, 3] == first[2023, 3] and stamps[2023, 1] > first[2023, 3]
-    assert sorted(after.silver.where("month = 3").inputFiles()) == kept
+    assert march_files(after.silver) == kept
     assert after.monthly_view.where("des_mes = 1").count() == 1
 
 
