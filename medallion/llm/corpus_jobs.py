@@ -8,17 +8,21 @@ in the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.llm import (
+    alignment,
     byte_bpe,
     compression_rules,
     cover_tree,
     language_id,
+    merkle,
     minmax_dedup,
     packing,
+    personal_data,
     quality_model,
     slot_shards,
     token_counts,
@@ -122,3 +126,38 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof of every document, tried on documents of which a third had their capitals changed."""
+    documents = _table(spark, folder, "documents")
+    other = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.col("text")
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = documents.select(
+        "doc_id",
+        "lang",
+        merkle.leaf_hash(*other, text).alias("leaf"),
+        F.when(tampered, merkle.leaf_hash(*other, lowered)).alias("changed_leaf"),
+    )
+    found = merkle.build(leaves, "lang", "doc_id", "leaf")
+    folded = found.withColumn("folded_root", merkle.fold(F.coalesce("changed_leaf", "leaf"), F.col("steps")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.drop("text")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of fixed forms and other identifiers in every document."""
+    return personal_data.find(_table(spark, folder, "documents").select("doc_id", "text"))
