@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -106,16 +106,17 @@ def _tokenizers(definition: str, model: bytes) -> tuple[Tokens, Tokens]:
     return _byte_level(definition), _pieces(model)
 
 
-def group_labels(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def group_labels(over_a: np.ndarray, over_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token of both sides, the last token of its group, as an index of `ends_b`.
 
-    `ends_a` and `ends_b` are the rising ends of the tokens of the same bytes.
+    `ends_a` and `ends_b` are the rising ends of the tokens of the same bytes, `over_a` and
+    `over_b` the token over each byte.
     """
     n = len(ends_b)
     # tokens of b come first, then those of a; each points to the other side's token over its last byte
-    ahead = np.searchsorted(ends_a, ends_b)
-    last = ends_a[ahead] == ends_b if n else np.zeros(0, bool)
-    follow = np.concatenate([np.where(last, np.arange(n), n + ahead), np.searchsorted(ends_b, ends_a)])
+    ahead = over_a[ends_b - 1]
+    last = ends_a[ahead] == ends_b
+    follow = np.concatenate([np.where(last, np.arange(n), n + ahead), over_b[ends_a - 1]])
     while True:
         farther = follow[follow]
         if np.array_equal(farther, follow):
@@ -159,33 +160,42 @@ class Aligned:
             kept += [ids[np.repeat(same, count)], np.concatenate([[0], np.cumsum(count * same)])]
         ids_a, bounds_a, ids_b, bounds_b = kept
         ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
-        group_a, group_b = group_labels(ends_a, ends_b)
+        over_a, over_b = (np.repeat(np.arange(len(i), dtype=np.int32), t.sizes[i]) for t, i in ((a, ids_a), (b, ids_b)))
+        group_a, group_b = group_labels(over_a, over_b, ends_a, ends_b)
         # a token is linked with all of the other side from the one over its first byte to the one over its last
-        first = np.searchsorted(ends_b, ends_a - a.sizes[ids_a], side="right")
-        count = np.searchsorted(ends_b, ends_a) - first + 1
+        first = over_b[ends_a - a.sizes[ids_a]].astype(np.int64)
+        count = over_b[ends_a - 1] - first + 1
         return cls(
             ids_a, ids_b, bounds_a, bounds_b, group_a, group_b, np.repeat(np.arange(len(ids_a)), count), spread(first, count)
         )
 
+    @cached_property
     def pairs(self) -> np.ndarray:
         """The two ids of each link as one number."""
         return self.ids_a[self.link_a].astype(np.int64) << 32 | self.ids_b[self.link_b]
 
+    @cached_property
     def link_text(self) -> np.ndarray:
         """The text of each link."""
-        return np.searchsorted(self.bounds_a[1:], self.link_a, side="right")
+        count = np.diff(self.bounds_a)
+        return np.repeat(np.arange(len(count)), count)[self.link_a]
 
     def digests(self) -> list[str]:
         """SHA-256 of each text's groups, written as `a1,a2|b1;a3|b2,b3`; empty for texts without tokens."""
         n = len(self.ids_b)
-        group = np.concatenate([self.group_a, self.group_b])
-        side = np.arange(len(group)) >= len(self.ids_a)
-        order = np.lexsort((side, group))
-        group, side = group[order], side[order]
-        ids = np.concatenate([self.ids_a, self.ids_b])[order]
+        last = self.group_b == np.arange(n)
+        number_b = np.cumsum(last) - last
+        number_a = number_b[self.group_a]
+        # a group's tokens of a stand after all tokens of earlier groups, its tokens of b after those
+        ends_a = np.cumsum(np.bincount(number_a, minlength=1))
+        first_b = np.concatenate([[0], np.flatnonzero(last) + 1])
+        at_a = np.arange(len(self.ids_a)) + first_b[number_a]
+        at_b = np.arange(n) + ends_a[number_b]
+        ids = np.zeros(len(at_a) + n, np.int64)
+        ids[at_a], ids[at_b] = self.ids_a, self.ids_b
         after = np.full(len(ids), ord(","), np.uint8)
-        after[:-1][side[1:] != side[:-1]] = ord("|")
-        after[:-1][group[1:] != group[:-1]] = ord(";")
+        after[at_b[last]] = ord(";")
+        after[at_a[np.append(number_a[1:] != number_a[:-1], True)[: len(at_a)]]] = ord("|")
         digits, first, size = _decimals(int(ids.max()) + 1 if n else 1)
         length = size[ids] + 1
         data = np.zeros(length.sum(), np.uint8)
@@ -213,6 +223,17 @@ def _per_text(texts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys // max(len(distinct), 1), distinct[keys % max(len(distinct), 1)], often
 
 
+def _text_counts(texts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs and how many texts have each. `texts` are in rising order."""
+    order = np.argsort(pairs, kind="stable")
+    pairs, texts = pairs[order], texts[order]
+    new = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+    again = ~new
+    again[1:] &= texts[1:] == texts[:-1]
+    starts = np.flatnonzero(new)
+    return pairs[starts], np.add.reduceat(~again, starts, dtype=np.int64) if len(starts) else starts
+
+
 PAIR_COUNTS = StructType([StructField("pair", LongType()), StructField("documents", LongType())])
 
 
@@ -233,8 +254,7 @@ def pair_counts(df: DataFrame, tokenizers: Callable[[], tuple[Tokens, Tokens]],
         for batch in batches:
             for part in slices(batch, 0):
                 found = Aligned.of(pc.fill_null(part.column(0), ""), a, b)
-                pairs = np.unique(_per_text(found.link_text(), found.pairs())[1], return_counts=True)
-                held.append(pairs)
+                held.append(_text_counts(found.link_text, found.pairs))
                 if sum(len(x[0]) for x in held) > HELD_PAIRS:
                     held = [summed()]
                     if len(held[0][0]) > HELD_PAIRS // 2:
@@ -286,8 +306,8 @@ def align(
 
         def compute(texts: pa.Array, _) -> list:
             found = Aligned.of(texts, a, b)
-            figure = figures[np.searchsorted(pairs, found.pairs())]
-            owner = found.link_text()
+            figure = figures[np.searchsorted(pairs, found.pairs)]
+            owner = found.link_text
             n_best, count_sum = (
                 np.bincount(owner, weights=x, minlength=len(texts)).astype(np.int64) for x in (figure & 1, figure >> 1)
             )
@@ -302,7 +322,7 @@ def _figures(found: Aligned, n: int) -> list[np.ndarray]:
     """n_a, n_b, n_groups and n_links of each text."""
     ends = np.flatnonzero(found.group_b == np.arange(len(found.group_b)))
     groups = np.diff(np.searchsorted(ends, found.bounds_b))
-    return [np.diff(found.bounds_a), np.diff(found.bounds_b), groups, np.bincount(found.link_text(), minlength=n)]
+    return [np.diff(found.bounds_a), np.diff(found.bounds_b), groups, np.bincount(found.link_text, minlength=n)]
 
 
 def _joined(df: DataFrame, tokenizers, text_col: str, counts: DataFrame) -> DataFrame:
@@ -316,7 +336,7 @@ def _joined(df: DataFrame, tokenizers, text_col: str, counts: DataFrame) -> Data
 
         def compute(texts: pa.Array, _) -> list:
             found = Aligned.of(texts, a, b)
-            owner, pairs, often = _per_text(found.link_text(), found.pairs())
+            owner, pairs, often = _per_text(found.link_text, found.pairs)
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in (pairs, often)]
             return [*_figures(found, len(texts)), found.digests(), *lists]

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from medallion.llm.text_batches import Texts, slices
+from medallion.llm.text_batches import Texts, free_memory, slices
 from medallion.llm.word_tokens import Words, WordTokens
 
 
@@ -233,5 +233,6 @@ def pack(
                 yield pieces()
         packer.finish()
         yield pieces()
+        free_memory()
 
     return texts.mapInArrow(run, schema)

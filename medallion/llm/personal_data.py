@@ -204,9 +204,10 @@ def _marked(df: DataFrame, text_col: str, rules: Discovery) -> DataFrame:
 
 
 def _other_fillers(df: DataFrame, text_col: str, patterns: DataFrame, rules: Discovery) -> DataFrame:
-    """How many different words, other than identifiers, follow each of `patterns` in the corpus.
+    """About how many different words, other than identifiers, follow each of `patterns` in the corpus.
 
-    A filter of fixed size spares most words the shuffle; the join then is exact.
+    A filter of fixed size passes few other patterns on. Each task shuffles one sketch of
+    fixed size per pattern, however many words follow it.
     """
     at = patterns.select(F.shiftrightunsigned("pattern", 64 - FILTER_BITS).alias("at"))
     bits = at.groupBy(F.shiftright("at", 5).alias("word")).agg(
@@ -228,8 +229,8 @@ def _other_fillers(df: DataFrame, text_col: str, patterns: DataFrame, rules: Dis
                     pairs = np.unique(np.stack([pattern[hit], found.other_words[hit]], axis=1), axis=0).view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T], names=names)
 
-    seen = df.select(text_col).mapInArrow(run, "pattern long, word long").distinct()
-    return seen.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("others"))
+    seen = df.select(text_col).mapInArrow(run, "pattern long, word long")
+    return seen.groupBy("pattern").agg(F.approx_count_distinct("word").alias("others"))
 
 
 def _likely(df: DataFrame, text_col: str, marked: DataFrame, rules: Discovery) -> DataFrame | None:

@@ -7,7 +7,9 @@ however many rows Spark puts into one Arrow batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+
+def free_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Python processes serve one task after another, of all steps of a job. Without this,
+    each would hold on to the most that any of them has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # other C libraries than glibc do so by themselves
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -69,6 +82,7 @@ def with_text_columns(
                         [*columns, *(x if isinstance(x, pa.Array) else pa.array(x) for x in made)],
                         names=[*base, *names],
                     )
+        free_memory()
 
     return source.select(*picked).mapInArrow(run, schema)
 
