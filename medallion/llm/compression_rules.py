@@ -43,10 +43,16 @@ class CompressionRules:
     """The limits. `bands` are in rising order of max_bytes and the last one has no bound.
 
     Prose of any length lies inside the default bands, about 5 % below their upper ends:
-    it reaches 1.7 at 400 bytes, 2.2 at 2 KB, 2.3 at 4 KB and 2.5 at 30 KB. Lists, tables
-    and texts strewn with marks lie above. Base64 and random letters stay below 1.36.
+    it reaches 1.7 at 400 bytes, 2.2 at 2 KB, 2.3 at 4 KB and 2.5 at 30 KB. Tables and texts
+    strewn with marks can't be told from prose by this measure while they are short: with
+    the same words, tables of up to 2 KB reach 1.6 to 2.4 and prose 1.5 to 2.2, at 2 to 8 KB
+    2.1 to 2.6 and 1.9 to 2.3. From 8 KB on, tables lie above 2.5 and prose below. Base64
+    and random letters stay below 1.36.
     Scripts with many characters or without spaces compress less, so the lower limits
     fall by up to `other_scripts`, in proportion to the bytes outside ASCII.
+
+    Chinese, Japanese, Thai and other texts without spaces have few words between spaces.
+    With `unspaced_letters`, so many letters of such scripts count as a word for `min_words`.
     """
 
     bands: tuple[Band, ...] = (
@@ -66,6 +72,7 @@ class CompressionRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     window: int = 5
+    unspaced_letters: int | None = None
 
 
 COLUMNS = StructType(
@@ -139,6 +146,19 @@ def without_first_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out[kept], np.concatenate([[0], np.cumsum(kept)])[texts.bounds]
 
 
+def unspaced(texts: Texts) -> np.ndarray:
+    """How many letters of scripts without spaces each text has.
+
+    These are the blocks of Thai, Lao, Burmese and Khmer, kana and ideographs, by their first bytes in UTF-8.
+    """
+    data, second = texts.data, np.append(texts.data[1:], 0)[: len(texts.data)]
+    southeast = ((data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)) | (
+        (data == 0xE1) & ((second == 0x80) | (second == 0x81) | (second == 0x82) | (second == 0x9E) | (second == 0x9F))
+    )
+    east = ((data == 0xE3) & (second >= 0x81)) | ((data >= 0xE4) & (data <= 0xE9))
+    return texts.per_text(southeast | east)
+
+
 def _scorer(rules: CompressionRules):
     packer = zstandard.ZstdCompressor(level=rules.level)
     tops = np.array([b.max_bytes for b in rules.bands])
@@ -171,7 +191,8 @@ def _scorer(rules: CompressionRules):
         found = structure(texts, rules.window)
         data, bounds = without_first_bytes(texts)
         whole, low, high, fine = zip(*(ratios(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])))
-        failed = (found["n_words"] < rules.min_words) | (
+        words = found["n_words"] + (unspaced(texts) // rules.unspaced_letters if rules.unspaced_letters else 0)
+        failed = (words < rules.min_words) | (
             100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
         )
         return [*found.values(), np.array(whole), np.array(low), np.array(high), failed, ~failed & np.array(fine)]

@@ -28,7 +28,7 @@ from medallion.llm.shared_storage import rows_by_id, saved
 from medallion.llm.text_batches import Texts, mixed, with_text_columns
 
 
-LEADER_TURNS = 3
+LEADER_TURNS = 1
 MARK_WORDS = 16
 
 
@@ -253,7 +253,19 @@ def _not_joined(members: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 def keep_first(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: NearDuplicates = NearDuplicates()
 ) -> DataFrame:
-    """The rows of df that lead their group, with df's own columns."""
-    found = near_duplicates(df, id_col, text_col, rules)
-    gone = saved(found.where("not kept").select(id_col))
-    return rows_by_id(df, gone, id_col, "left_anti")
+    """The rows of df that lead their group, with df's own columns.
+
+    The leader has the smallest id. Where ids are missing or repeat, they don't tell rows
+    apart; leaders are then chosen by a hash of id and text, and of equal rows one stays.
+    """
+    ids = df.groupBy(id_col).agg(F.count("*").alias("n"))
+    if ids.where((F.col("n") > 1) | F.col(id_col).isNull()).isEmpty():
+        gone = saved(near_duplicates(df, id_col, text_col, rules).where("not kept").select(id_col))
+        return rows_by_id(df, gone, id_col, "left_anti")
+    keyed = df.withColumn("_key", F.xxhash64(id_col, text_col))
+    found = near_duplicates(keyed, "_key", text_col, rules)
+    gone = saved(found.where("not kept").select("_key").distinct())
+    again = saved(found.where("kept").groupBy("_key").count().where("count > 1").select("_key"))
+    kept = rows_by_id(keyed, gone, "_key", "left_anti")
+    one_each = rows_by_id(kept, again, "_key", "left_semi").dropDuplicates(["_key"])
+    return rows_by_id(kept, again, "_key", "left_anti").unionByName(one_each).select(*df.columns)

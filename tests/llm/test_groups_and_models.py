@@ -52,6 +52,14 @@ def test_near_duplicates_equal_brute_force(copies, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, lead) in want.items() if i == lead)
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    one, two, three = ("made up text number %s with quite a few more words" % x for x in ("one", "two", "three"))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, None), (7, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = [r.text for r in minmax_dedup.keep_first(df).collect()]
+    assert sorted(map(str, texts)) == sorted(map(str, [one, two, three, None, ""]))
+
+
 def test_the_last_pass_alone_finds_every_link(copies, monkeypatch):
     df, texts = copies
     monkeypatch.setattr(minmax_dedup, "LEADER_TURNS", 0)

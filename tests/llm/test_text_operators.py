@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import reference
+from pyspark.sql import functions as F
 
 from medallion.llm import byte_bpe, compression_rules, packing, token_counts
 
@@ -99,17 +100,15 @@ def test_packing_places_every_token_once_and_pads_nothing(docs):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(WORDS)
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())  # pieces of rows that share an id can't be told apart
     pieces = packing.pack(docs, WORDS).collect()
     for own in _sequences(pieces).values():
         length = sum(p.length for p in own)
         assert length <= 4096 and length & (length - 1) == 0
     want = sorted(library.encode(d.text or "", add_special_tokens=False).ids + [2] for d in docs.collect())
-    parts = sorted((str(p.doc_id), p.doc_tokens, p.start, p.sequence_id, p.offset, bytes(p.ids)) for p in pieces)
+    parts = sorted((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces)
     whole, ids = [], b""
-    for name, size, start, _, _, raw in parts:
-        if name == "4":  # this id has two rows, each in one piece
-            whole.append(np.frombuffer(raw, "<u4").tolist())
-            continue
+    for _, start, size, raw in parts:
         assert start == len(ids) // 4
         ids += raw
         if len(ids) == 4 * size:
@@ -118,6 +117,12 @@ def test_packing_places_every_token_once_and_pads_nothing(docs):
     assert sorted(whole) == want
 
 
+def test_rows_that_share_an_id_are_all_packed(docs):
+    pieces = packing.pack(docs.where("doc_id = 4 OR doc_id IS NULL"), WORDS).collect()
+    assert sum(p.length for p in pieces if p.doc_id == 4) == 4
+    assert [p.doc_tokens for p in pieces if p.doc_id is None] == [3]
+
+
 def test_packing_keeps_all_limits():
     rng = np.random.default_rng(0)
     tokens = np.concatenate([rng.integers(1, 3000, 400), np.ones(700, int), [50_000]])
@@ -159,7 +164,8 @@ def test_compression_rejects_lists_and_noise_but_not_prose(spark):
     words = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(900)]
     prose = " ".join(words[int(900 * rng.random() ** 2)] for _ in range(1200))
     noise = " ".join("".join(rng.choices(letters + letters.upper() + "0123456789", k=60)) for _ in range(80))
-    table = " ".join(f"{w} | |" for w in words[:500])
+    # short tables compress like prose; this one has 16 KB
+    table = " | ".join(words[int(900 * rng.random() ** 2)] for _ in range(1900))
     rows = [(1, prose), (2, noise), (3, table), (4, prose + " " + noise)]
     kept = compression_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
     assert kept.columns == ["doc_id", "text"]
@@ -183,6 +189,16 @@ def test_compression_keeps_clean_prose_in_any_script(spark):
     assert {r.doc_id for r in kept.collect()} == {name for name, _ in rows}
 
 
+def test_texts_without_spaces_have_words_too(spark):
+    rng = random.Random(6)
+    rows = [(name, "".join(chr(rng.randint(*map(ord, ends))) for _ in range(300))) for name, ends in
+            {"thai": "กฮ", "kana": "あん", "han": "一龥", "latin": "az"}.items()]
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    rules = compression_rules.CompressionRules(unspaced_letters=2)
+    assert {r.doc_id for r in compression_rules.keep_good(df, rules=rules).collect()} == {"thai", "kana", "han"}
+    assert {r.base_failed for r in compression_rules.judge(df).collect()} == {True}
+
+
 def test_one_odd_chunk_does_not_spoil_a_long_text(spark):
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz"
