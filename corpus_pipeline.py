@@ -16,7 +16,7 @@ from medallion.llm.shared_storage import new_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that repeat themselves or don't compress like prose."""
-    return compression_rules.keep_good(docs)
+    return compression_rules.keep_good(docs, rules=compression_rules.CompressionRules(unspaced_letters=2))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
