@@ -28,7 +28,7 @@ from medallion.llm import (
     token_counts,
 )
 from medallion.llm.sampling import hash_limit
-from medallion.llm.shared_storage import saved
+from medallion.llm.shared_storage import new_path, saved
 
 SHARDS = 16
 
@@ -109,7 +109,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 16 shards of nearly equal bytes; copies of a text stay together unless they are very many."""
+    """All documents in 16 shards of nearly equal bytes; copies of a text stay together while a shard can hold them."""
     text = F.coalesce("text", F.lit(""))
     records = saved(
         _table(spark, folder, "documents").select(
@@ -119,9 +119,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
             F.xxhash64(text).alias("text_hash"),
         )
     )
-    slotted = saved(slot_shards.group_slots(records, "text_hash", "doc_id", SHARDS))
-    slot_map = saved(slot_shards.edit_map(saved(slot_shards.slot_sizes(slotted)), SHARDS))
-    placed = slot_shards.place(slotted, slot_map, ("doc_id", "text_crc32"))
+    slotted = saved(slot_shards.with_slots(records, "text_hash", "doc_id"))
+    slot_map = slot_shards.edit_map(saved(slot_shards.slot_sizes(slotted, SHARDS)), SHARDS)
+    stored = slot_shards.store_map(slot_map, new_path(spark, "slot-map"), version=1)
+    placed = slot_shards.place(slotted, stored, ("doc_id", "text_crc32"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

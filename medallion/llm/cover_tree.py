@@ -253,6 +253,11 @@ def _block_pair(cosine: float):
     return run
 
 
+LINKS = "node long, lead long, links long"
+# Pairs of blocks that are sent to every executor, 12 bytes each; more of them are joined by a shuffle.
+SENT_PAIRS = 1_000_000
+
+
 def _dealt(vectors: DataFrame, count: int, block_rows: int, reach: float) -> tuple[DataFrame, DataFrame]:
     """Deal vectors into blocks around some of them; returns them and the pairs (x, y) of blocks that may hold links.
 
@@ -305,8 +310,9 @@ def near_vectors(
     n_links counts the other rows whose vectors have at least this cosine, in double
     precision; component_id is the smallest id that links lead to, the row's own
     included; kept says whether that is the row's own. Vectors that are null, empty or
-    zero, or that hold a null, an infinite or a NaN component, link with nothing, and so
-    do vectors of another length than most. Equal vectors are compared once.
+    zero, or that hold a null, an infinite or a NaN component, link with nothing. Only
+    vectors of the same length are compared, one length after another. Equal vectors are
+    compared once.
 
     A task holds two blocks of `block_rows` vectors. In scattered data of many dimensions
     no bound can tell blocks apart, and an exact search then compares all blocks.
@@ -318,28 +324,25 @@ def near_vectors(
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.when(usable, F.transform(vector, lambda x: x + 0.0)).alias("embedding"))
     same = rows.where("embedding is not null").groupBy("embedding").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     classes = saved(same.select("node", "copies", "embedding"))
-    lengths = classes.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        groups = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    else:
-        reach = float(np.sqrt(2 - 2 * cosine))
-        alike = classes.where(F.size("embedding") == lengths[0])
-        dealt, pairs = _dealt(alike, lengths[1], block_rows, reach)
-        sides = [pairs.withColumn("block", F.col(c)) for c in ("x", "y")]
-        sent = dealt.join(F.broadcast(sides[0].union(sides[1].where("x != y"))), "block")
-        found = saved(
-            sent.groupBy("x", "y").applyInPandas(_block_pair(cosine), "node long, lead long, links long")
-        )
-        joined = components(found.select("node", "lead")).toDF("node", "component")
-        linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(joined, "node", "left")
-        groups = (
-            rows.join(classes, "embedding", "left").join(linked, "node", "left")
-            .select(
-                "id",
-                (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-                F.coalesce("component", "node", "id").alias("component"),
-            )
+    lengths = classes.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    found = df.sparkSession.createDataFrame([], LINKS)
+    for length, count in lengths:
+        alike = classes.where(F.size("embedding") == length)
+        dealt, pairs = _dealt(alike, count, block_rows, float(np.sqrt(2 - 2 * cosine)))
+        sides = pairs.withColumn("block", F.col("x")).union(pairs.where("x != y").withColumn("block", F.col("y")))
+        few = sides.limit(SENT_PAIRS + 1).count() <= SENT_PAIRS
+        sent = dealt.join(F.broadcast(sides) if few else sides.hint("merge"), "block")
+        found = found.union(saved(sent.groupBy("x", "y").applyInPandas(_block_pair(cosine), LINKS)))
+    joined = components(found.select("node", "lead")).toDF("node", "component")
+    linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(joined, "node", "left")
+    groups = (
+        rows.join(classes, "embedding", "left").join(linked, "node", "left")
+        .select(
+            "id",
+            (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+            F.coalesce("component", "node", "id").alias("component"),
         )
+    )
     return groups.select(
         F.col("id").alias(id_col),
         "n_links",

@@ -5,6 +5,10 @@ small table, the slot map, says which shard holds each slot. Slots are given out
 their bytes, so that shards are nearly equal. When the data or the number of shards
 changes, a new version of the map moves little more bytes than evenness needs, and only
 records of slots that move are rewritten.
+
+Records of one group, such as copies of a text, share a slot and thus a shard. A group that
+is larger than a shard's equal share is divided in the map: its parts, which are also
+fixed, by a hash of the records' own ids, have shards of their own.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
+PARTS = 256
+# A group stays whole up to this share of a shard.
+LARGEST = 1.01
 
 
 def virtual_slot(*keys: str, slots: int = SLOTS) -> Column:
@@ -20,47 +27,55 @@ def virtual_slot(*keys: str, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
 
-def group_slots(
-    records: DataFrame, group_col: str, key_col: str, shards: int, size_col: str = "size", slots: int = SLOTS
-) -> DataFrame:
-    """Append virtual_slot so that records of one group share a slot.
+def with_slots(records: DataFrame, group_col: str, key_col: str, slots: int = SLOTS) -> DataFrame:
+    """Append group_hash and virtual_slot, by the group, and part, by the record's own key; none ever changes."""
+    part = F.pmod(F.xxhash64(key_col, F.lit(1)), F.lit(PARTS)).cast("int")
+    added = {"group_hash": F.xxhash64(group_col), "virtual_slot": virtual_slot(group_col, slots=slots), "part": part}
+    return records.withColumns(added)
 
-    Groups of more than an eighth of a shard's equal share would unbalance the shards;
-    their records are dealt by `key_col` instead. There are at most eight a shard.
-    """
-    groups = records.groupBy(group_col).agg(F.sum(size_col).alias("bytes"))
-    most = records.agg(F.sum(size_col) / (8 * shards)).scalar()
-    large = groups.where(F.col("bytes") > most).select(F.col(group_col).alias("_group"), F.lit(True).alias("_large"))
-    split = records.join(F.broadcast(large), records[group_col].eqNullSafe(F.col("_group")), "left")
-    slot = F.when(F.col("_large"), virtual_slot(key_col, slots=slots)).otherwise(virtual_slot(group_col, slots=slots))
-    return split.withColumn("virtual_slot", slot).drop("_group", "_large")
+
+def _units(records: DataFrame, divided: DataFrame) -> DataFrame:
+    """Append `divided`, the hash of a group that has parts of its own, and remove the part of all other records."""
+    marked = records.join(
+        F.broadcast(divided.select(F.col("divided").alias("group_hash"), "divided")), "group_hash", "left"
+    )
+    return marked.withColumn("part", F.when(F.col("divided").isNotNull(), F.col("part")))
 
 
-def slot_sizes(records: DataFrame, slot_col: str = "virtual_slot", size_col: str = "size") -> DataFrame:
-    """Rows and bytes of each slot that has records: at most one row per slot."""
-    return records.groupBy(F.col(slot_col).alias("virtual_slot")).agg(
+def slot_sizes(records: DataFrame, shards: int, size_col: str = "size") -> DataFrame:
+    """Rows and bytes of each slot that has records, and of each part of groups larger than a shard's share."""
+    groups = records.groupBy(F.col("group_hash").alias("divided")).agg(F.sum(size_col).alias("bytes"))
+    most = records.agg(F.sum(size_col) * LARGEST / shards).scalar()
+    large = groups.where(F.col("bytes") > most).select("divided")  # fewer than there are shards
+    return _units(records, large).groupBy("virtual_slot", "divided", "part").agg(
         F.count("*").alias("rows"), F.sum(size_col).alias("bytes")
     )
 
 
 def edit_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
-    """The slot map (virtual_slot, shard, rows, bytes) for the sizes of slots and the number of shards.
+    """The slot map (virtual_slot, divided, part, shard, rows, bytes) for the sizes of slots and the number of shards.
 
-    A slot stays where `current` has it while its shard's slots, largest first, fit into
-    an equal share of all bytes. The others, and slots that the map doesn't know, go in
+    `divided` and `part` are null but for parts of a group that no shard can hold. A slot or
+    part stays where `current` has it while its shard's slots, largest first, fit into an
+    equal share of all bytes. The others, and slots that the map doesn't know, go in
     falling order of bytes to the shard that holds least at that moment.
     """
     known = sizes.withColumn("held", F.lit(None).cast("int"))
     if current is not None:
-        old = current.where(F.col("shard") < shards).select("virtual_slot", F.col("shard").alias("held"))
-        known = sizes.join(F.broadcast(old), "virtual_slot", "left")
+        old = current.where(F.col("shard") < shards).select(
+            F.col("virtual_slot").alias("_slot"), F.col("part").alias("_part"), F.col("divided").alias("_divided"),
+            F.col("shard").alias("held"),
+        )
+        alike = (F.col("virtual_slot") == F.col("_slot")) & F.col("part").eqNullSafe(F.col("_part"))
+        alike &= F.col("divided").eqNullSafe(F.col("_divided"))
+        known = sizes.join(F.broadcast(old), alike, "left").drop("_slot", "_part", "_divided")
     share = sizes.agg(F.sum("bytes") / shards).scalar()
-    largest_first = Window.partitionBy("held").orderBy(F.desc("bytes"), "virtual_slot")
+    largest_first = Window.partitionBy("held").orderBy(F.desc("bytes"), "virtual_slot", "divided", "part")
     placed = known.withColumn(
         "stays", F.col("held").isNotNull() & (F.sum("bytes").over(largest_first) <= share)
     )
-    # one row of at most `slots` small structs: the order in which slots are given out
-    entry = F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "bytes", "rows", F.when(F.col("stays"), F.col("held")).alias("held"))
+    # one row of a small struct for each slot, and for each part of the few groups larger than a shard: the order in which slots are given out
+    entry = F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "divided", "part", "bytes", "rows", F.when(F.col("stays"), F.col("held")).alias("held"))
     queue = placed.agg(F.array_sort(F.collect_list(entry)).alias("queue"))
     start = F.transform(
         F.sequence(F.lit(0), F.lit(shards - 1)),
@@ -79,7 +94,7 @@ def edit_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
 
     given = F.aggregate("queue", state, give, lambda state: state["given"])
     pairs = queue.select(F.explode(F.arrays_zip("queue", given.alias("shard"))).alias("p"))
-    return pairs.select("p.queue.virtual_slot", "p.shard", "p.queue.rows", "p.queue.bytes")
+    return pairs.select("p.queue.virtual_slot", "p.queue.divided", "p.queue.part", "p.shard", "p.queue.rows", "p.queue.bytes")
 
 
 def store_map(slot_map: DataFrame, path: str, version: int) -> DataFrame:
@@ -98,17 +113,16 @@ def read_map(spark: SparkSession, path: str, version: int | None = None) -> Data
 def place(records: DataFrame, slot_map: DataFrame, order_cols: tuple[str, ...]) -> DataFrame:
     """Append each record's shard and its `slot`, the place within the shard from 0 without gaps.
 
-    `records` must be the records that the map was made from, with their virtual_slot.
+    `records` must be the records that the map was made from, as `with_slots` returns them.
     A shard's slots lie one after another and are counted separately, so no task has
     to order a whole shard.
     """
-    before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slot_map.select(
-        "virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first")
-    )
-    within = Window.partitionBy("virtual_slot").orderBy(*order_cols)
-    return (
-        records.join(F.broadcast(starts), "virtual_slot")
-        .withColumn("slot", F.col("first") + F.row_number().over(within) - 1)
-        .drop("first")
-    )
+    unit = ["virtual_slot", "divided", "part"]
+    before = Window.partitionBy("shard").orderBy(*unit).rowsBetween(Window.unboundedPreceding, -1)
+    starts = slot_map.withColumn("first", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    starts = starts.select(F.struct(*unit).alias("unit"), "shard", "first")
+    divided = slot_map.select("divided").where("divided IS NOT NULL").distinct()
+    within = Window.partitionBy("unit").orderBy(*order_cols)
+    marked = _units(records, divided).withColumn("unit", F.struct(*unit))
+    placed = marked.join(F.broadcast(starts.withColumnRenamed("unit", "_unit")), F.col("unit").eqNullSafe(F.col("_unit")))
+    return placed.withColumn("slot", F.col("first") + F.row_number().over(within) - 1).drop("first", "unit", "_unit", "divided")

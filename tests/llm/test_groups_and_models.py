@@ -91,6 +91,8 @@ def test_vector_links_equal_brute_force(spark, block_rows):
     centres = rng.normal(size=(25, 12))
     rows = [(i, (centres[i % 25] + rng.normal(size=12) * rng.choice([0, 0.15, 0.4])).tolist()) for i in range(300)]
     odd = [None, [], [0.0] * 12, [float("nan")] * 12, [None, *[1.0] * 11], [float("inf"), *[1.0] * 11], [1e-300, *[0.0] * 11]]
+    # vectors of other lengths are compared among themselves
+    rows += [(500 + i, [1.0, 0.5 + i / 9]) for i in range(9)] + [(600, [3.0]), (601, [0.5]), (602, [-1.0]), (603, [1.0] * 5)]
     rows += [(1000 + i, v) for i, v in enumerate(odd)] + [(2000, rows[0][1]), (2001, (np.array(rows[0][1]) * 5).tolist())]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("cell", F.lit(1))
     found = cover_tree.near_vectors(df, block_rows=block_rows)
@@ -225,8 +227,8 @@ def _placed(records, slot_map):
 
 def test_shards_are_even_and_few_slots_move(spark):
     rows = [(i, 1 + i * i % 500, f"t{i % 900}" if i % 3 else "hot") for i in range(3000)] + [(None, 1, None)]
-    records = slot_shards.group_slots(spark.createDataFrame(rows, "doc_id long, size long, text string"), "text", "doc_id", 8)
-    sizes = slot_shards.slot_sizes(records)
+    records = slot_shards.with_slots(spark.createDataFrame(rows, "doc_id long, size long, text string"), "text", "doc_id")
+    sizes = slot_shards.slot_sizes(records, 8)
     first = slot_shards.edit_map(sizes, 8)
     placed = _placed(records, first)
     assert len(placed) == 3001
@@ -242,14 +244,27 @@ def test_shards_are_even_and_few_slots_move(spark):
     assert len(shards.pop("hot")) == 8 and all(len(s) == 1 for s in shards.values())
 
     grown = slot_shards.edit_map(sizes, 9, first)
-    old, new = ({r.virtual_slot: r for r in m.collect()} for m in (first, grown))
+    old, new = ({(r.virtual_slot, r.part): r for r in m.collect()} for m in (first, grown))
     moved = sum(new[k].bytes for k in old if old[k].shard != new[k].shard)
     assert {r.shard for r in new.values()} == set(range(9)) and moved < 0.15 * sum(loads)
+    # only records of slots that moved change their shard
+    before = {r.doc_id: r.shard for r in placed}
+    for r in _placed(records, grown):
+        key = (r.virtual_slot, r.part)
+        assert (before[r.doc_id], r.shard) == (old[key].shard, new[key].shard)
     assert _placed(records.limit(0), slot_shards.edit_map(sizes.limit(0), 8)) == []
 
 
+def test_copies_stay_together_while_a_shard_can_hold_them(spark):
+    rows = [(i, 10, "much copied" if i < 110 else f"t{i}") for i in range(1000)]
+    records = slot_shards.with_slots(spark.createDataFrame(rows, "doc_id long, size long, text string"), "text", "doc_id")
+    for shards, together in ((8, True), (16, False)):
+        placed = _placed(records, slot_shards.edit_map(slot_shards.slot_sizes(records, shards), shards))
+        assert (len({r.shard for r in placed if r.text == "much copied"}) == 1) == together
+
+
 def test_slot_map_versions(spark, tmp_path):
-    sizes = spark.createDataFrame([(i, 1, 10 + i) for i in range(40)], "virtual_slot int, rows long, bytes long")
+    sizes = spark.createDataFrame([(i, None, None, 1, 10 + i) for i in range(40)], "virtual_slot int, divided long, part int, rows long, bytes long")
     path = str(tmp_path / "map")
     slot_shards.store_map(slot_shards.edit_map(sizes, 4), path, 1)
     second = slot_shards.store_map(slot_shards.edit_map(sizes, 5, slot_shards.read_map(spark, path)), path, 2)
