@@ -234,28 +234,40 @@ def _other_fillers(df: DataFrame, text_col: str, patterns: DataFrame, rules: Dis
 
 
 def _likely(df: DataFrame, text_col: str, marked: DataFrame, rules: Discovery) -> DataFrame | None:
-    """The identifiers (thing) that good patterns lead to, or None where no pattern has enough support."""
+    """The identifiers (thing) that good patterns lead to, or None where no pattern has enough support.
+
+    Only patterns of enough seeds or likely identifiers are weighed against the corpus,
+    each of them once.
+    """
     each = marked.select(F.explode("_things").alias("t")).select("t.*")
     pairs = each.select("thing", "known", F.explode(F.array("near", "far")).alias("pattern")).where("pattern != 0")
-    edges = pairs.groupBy("pattern", "thing").agg(F.max("known").alias("known"))
-    wide = edges.groupBy("pattern").agg(F.count("*").alias("things"), F.max("known").alias("seeded"))
-    wide = saved(wide.where(F.col("things") >= rules.support))
-    if wide.where("seeded").isEmpty():
-        return None
-    others = _other_fillers(df, text_col, wide.select("pattern"), rules)
-    fillers = wide.join(others, "pattern", "left").select(
-        "pattern", (F.col("things") + F.coalesce("others", F.lit(0))).alias("fillers")
-    )
-    graph = saved(edges.join(fillers, "pattern").withColumn("worth", F.col("known").cast("double")))
-    good = F.col("worth") >= rules.share
+    edges = saved(pairs.groupBy("pattern", "thing").agg(F.max("known").alias("known")))
+    worth = edges.where("known").select("thing", F.lit(1.0).alias("worth")).distinct()
+    judged = None
     for _ in range(rules.rounds):
-        patterns = graph.groupBy("pattern").agg(
-            F.when(F.count(F.when(good, 1)) >= rules.support, F.sum("worth") / F.max("fillers")).otherwise(0.0).alias("share")
+        weighed = edges.join(worth, "thing", "left").groupBy("pattern").agg(
+            F.count(F.when(F.col("worth") >= rules.share, 1)).alias("likely"),
+            F.sum(F.coalesce("worth", F.lit(0.0))).alias("total"),
+            F.count("*").alias("things"),
+        )
+        weighed = saved(weighed.where(F.col("likely") >= rules.support))
+        new = weighed.select("pattern")
+        if judged is not None:
+            new = new.join(judged, "pattern", "left_anti")
+        if new.isEmpty():
+            break
+        others = new.join(_other_fillers(df, text_col, new, rules), "pattern", "left").na.fill(0, ["others"])
+        judged = saved(others if judged is None else judged.union(others))
+        shares = weighed.join(judged, "pattern").select("pattern", (F.col("total") / (F.col("things") + F.col("others"))).alias("share"))
+        best = edges.join(shares, "pattern").groupBy("thing").agg(
+            F.when(F.max("known"), 1.0).otherwise(F.max("share")).alias("worth")
         )
-        things = graph.join(patterns, "pattern").groupBy("thing").agg(F.max("share").alias("best"))
-        worth = F.when(F.col("known"), 1.0).otherwise(F.col("best"))
-        graph = saved(graph.drop("worth").join(things, "thing").withColumn("worth", worth).drop("best"))
-    return graph.where(good & ~F.col("known")).select("thing").distinct()
+        seeds_left = edges.where("known").select("thing", F.lit(1.0).alias("worth"))
+        worth = saved(best.union(seeds_left).groupBy("thing").agg(F.max("worth").alias("worth")))
+    if judged is None:
+        return None
+    found = worth.where(F.col("worth") >= rules.share).select("thing")
+    return found.join(edges.where("known").select("thing").distinct(), "thing", "left_anti")
 
 
 def find(df: DataFrame, text_col: str = "text", rules: Discovery = Discovery()) -> DataFrame:
