@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by the
 They are the seeds of a graph: the words before a seed are a pattern, and whatever else
 stands after the same words may be personal data too. A pattern is worth as much as the
 share of its fillers that are known or likely data, and an identifier as much as its best
-pattern. After a few rounds, the identifiers of good patterns are reported wherever they
+good pattern. After a few rounds, the identifiers of good patterns are reported wherever they
 occur, such as a customer number after "my account number is".
 
 Patterns are weighed against everything that follows them in the whole corpus, so common
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from medallion.llm.shared_storage import saved
-from medallion.llm.text_batches import Texts, mixed, slices, with_text_columns
+from medallion.llm.text_batches import Texts, free_memory, mixed, slices, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
@@ -41,6 +41,8 @@ _NO_DIGITS = re.compile(r"[^0-9]+")
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 FILTER_BITS = 24
+# Pairs of a pattern and a word that a task holds before it passes them on; some 16 MB.
+HELD_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -203,34 +205,58 @@ def _marked(df: DataFrame, text_col: str, rules: Discovery) -> DataFrame:
     return with_text_columns(df, text_col, StructType([*BASE, StructField("_things", _THINGS)]), lambda: compute)
 
 
+def _merged(pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Distinct (pattern, word) pairs, with a single pair (pattern, 0) for a pattern of too many words."""
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    pairs = pairs[:, np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[: pairs.shape[1]]]
+    pattern, first, count = np.unique(pairs[0], return_index=True, return_counts=True)
+    full = (count >> limits[pattern >> np.uint64(64 - FILTER_BITS)] > 0) | (pairs[1, first] == 0)
+    closed = np.stack([pattern[full], np.zeros(full.sum(), np.uint64)])
+    return np.concatenate([pairs[:, ~np.repeat(full, count)], closed], axis=1)
+
+
 def _other_fillers(df: DataFrame, text_col: str, patterns: DataFrame, rules: Discovery) -> DataFrame:
-    """About how many different words, other than identifiers, follow each of `patterns` in the corpus.
+    """How many different words, other than identifiers, follow each of `patterns` in the corpus.
 
-    A filter of fixed size passes few other patterns on. Each task shuffles one sketch of
-    fixed size per pattern, however many words follow it.
+    `patterns` has the number of identifiers (things) that follow each. Others that outnumber
+    them so far that the pattern can never be good are infinitely many: a task that has seen
+    enough of them says so in one row, so common words before a seed cost little.
     """
-    at = patterns.select(F.shiftrightunsigned("pattern", 64 - FILTER_BITS).alias("at"))
-    bits = at.groupBy(F.shiftright("at", 5).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(at & 31 AS int)))").alias("bits")
-    )
-    held = bits.toArrow()  # at most 2 ** (FILTER_BITS - 5) rows
-    filled = np.zeros(2 ** (FILTER_BITS - 5), np.uint32)
-    filled[held["word"].to_numpy()] = held["bits"].to_numpy().astype(np.uint32)
-    shared = df.sparkSession.sparkContext.broadcast(filled)
+    # eight bits for each pattern, by the start of its hash: too many is two to the power of these, or more
+    most = F.ceil(F.col("things") * (1 - rules.share) / rules.share)
+    slot = F.shiftrightunsigned("pattern", 64 - FILTER_BITS)
+    sized = patterns.select(slot.alias("at"), F.length(F.bin(most)).cast("long").alias("size"))
+    held = sized.groupBy(F.shiftright("at", 3).alias("word")).agg(
+        F.expr("bit_or(shiftleft(size, cast(8 * (at & 7) AS int)))").alias("sizes")
+    ).toArrow()  # at most 2 ** (FILTER_BITS - 3) rows
+    limits = np.zeros(2 ** (FILTER_BITS - 3), "<i8")
+    limits[held["word"].to_numpy()] = held["sizes"].to_numpy()
+    shared = df.sparkSession.sparkContext.broadcast(limits.view(np.uint8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled, names = shared.value, ["pattern", "word"]
+        limits, seen = shared.value, [np.zeros((2, 0), np.uint64)]
+
+        def written() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in seen[0]], names=["pattern", "word"])
+
         for batch in batches:
             for part in slices(batch, 0):
                 found = Marked.of(pc.fill_null(part.column(0), ""), rules)
                 for pattern in found.other_patterns:
-                    place = pattern >> np.uint64(64 - FILTER_BITS)
-                    hit = (filled[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
-                    pairs = np.unique(np.stack([pattern[hit], found.other_words[hit]], axis=1), axis=0).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T], names=names)
-
-    seen = df.select(text_col).mapInArrow(run, "pattern long, word long")
-    return seen.groupBy("pattern").agg(F.approx_count_distinct("word").alias("others"))
+                    hit = limits[pattern >> np.uint64(64 - FILTER_BITS)] > 0
+                    seen.append(np.stack([pattern[hit], found.other_words[hit]]))
+                if sum(x.shape[1] for x in seen[1:]) > max(HELD_PAIRS, seen[0].shape[1]):
+                    seen = [_merged(np.concatenate(seen, axis=1), limits)]
+                    if seen[0].shape[1] > HELD_PAIRS:
+                        yield written()
+                        seen = [np.zeros((2, 0), np.uint64)]
+        seen = [_merged(np.concatenate(seen, axis=1), limits)]
+        yield written()
+        free_memory()
+
+    pairs = df.select(text_col).mapInArrow(run, "pattern long, word long").distinct()
+    others = F.when(F.max(F.col("word") == 0), float("inf")).otherwise(F.count("*"))
+    return pairs.groupBy("pattern").agg(others.alias("others"))
 
 
 def _likely(df: DataFrame, text_col: str, marked: DataFrame, rules: Discovery) -> DataFrame | None:
@@ -242,32 +268,30 @@ def _likely(df: DataFrame, text_col: str, marked: DataFrame, rules: Discovery) -
     each = marked.select(F.explode("_things").alias("t")).select("t.*")
     pairs = each.select("thing", "known", F.explode(F.array("near", "far")).alias("pattern")).where("pattern != 0")
     edges = saved(pairs.groupBy("pattern", "thing").agg(F.max("known").alias("known")))
-    worth = edges.where("known").select("thing", F.lit(1.0).alias("worth")).distinct()
-    judged = None
+    seeds_worth = edges.where("known").select("thing", F.lit(1.0).alias("worth")).distinct()
+    worth, judged = seeds_worth, None
     for _ in range(rules.rounds):
         weighed = edges.join(worth, "thing", "left").groupBy("pattern").agg(
-            F.count(F.when(F.col("worth") >= rules.share, 1)).alias("likely"),
+            F.count("worth").alias("likely"),
             F.sum(F.coalesce("worth", F.lit(0.0))).alias("total"),
             F.count("*").alias("things"),
         )
         weighed = saved(weighed.where(F.col("likely") >= rules.support))
-        new = weighed.select("pattern")
+        new = weighed.select("pattern", "things")
         if judged is not None:
             new = new.join(judged, "pattern", "left_anti")
-        if new.isEmpty():
-            break
-        others = new.join(_other_fillers(df, text_col, new, rules), "pattern", "left").na.fill(0, ["others"])
-        judged = saved(others if judged is None else judged.union(others))
-        shares = weighed.join(judged, "pattern").select("pattern", (F.col("total") / (F.col("things") + F.col("others"))).alias("share"))
-        best = edges.join(shares, "pattern").groupBy("thing").agg(
-            F.when(F.max("known"), 1.0).otherwise(F.max("share")).alias("worth")
-        )
-        seeds_left = edges.where("known").select("thing", F.lit(1.0).alias("worth"))
-        worth = saved(best.union(seeds_left).groupBy("thing").agg(F.max("worth").alias("worth")))
-    if judged is None:
-        return None
-    found = worth.where(F.col("worth") >= rules.share).select("thing")
-    return found.join(edges.where("known").select("thing").distinct(), "thing", "left_anti")
+        if not new.isEmpty():
+            others = new.select("pattern").join(_other_fillers(df, text_col, new, rules), "pattern", "left").na.fill(0, ["others"])
+            judged = saved(others if judged is None else judged.union(others))
+        elif judged is None:
+            return None
+        share = F.col("total") / (F.col("things") + F.col("others"))
+        good = weighed.join(judged, "pattern").select("pattern", share.alias("worth")).where(F.col("worth") >= rules.share)
+        led_to = saved(edges.where("not known").join(good, "pattern").select("thing", "worth"))
+        if led_to.isEmpty():
+            return None
+        worth = saved(led_to.union(seeds_worth).groupBy("thing").agg(F.max("worth").alias("worth")))
+    return worth.select("thing").join(seeds_worth, "thing", "left_anti")
 
 
 def find(df: DataFrame, text_col: str = "text", rules: Discovery = Discovery()) -> DataFrame:

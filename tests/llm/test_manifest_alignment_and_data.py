@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import reference
 from pyspark.sql import functions as F
@@ -120,6 +122,35 @@ def test_long_texts_take_no_longer_per_character(part):
     assert len(personal_data.seeds(part * 300_000)) <= 300_000
 
 
+@pytest.mark.parametrize("held_pairs", [1_000_000, 5])
+def test_fillers_are_counted_exactly_unless_a_pattern_is_hopeless(spark, monkeypatch, held_pairs):
+    monkeypatch.setattr(personal_data, "HELD_PAIRS", held_pairs)
+    monkeypatch.setattr(personal_data, "slices", lambda batch, at: (batch.slice(i, 1) for i in range(batch.num_rows)))
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=40)) for _ in range(60)] + [None, "", "a b"]
+    follow = {}
+    for text in texts:
+        words = (text or "").split()
+        for a, b, c in zip(words, words[1:], words[2:]):
+            follow.setdefault((a, b), set()).add(c)
+    things = {pair: rng.choice([1, 3, 8, 40]) for pair in follow}
+    hashes = {}
+    for a, b in follow:
+        marked = personal_data.Marked.of(pa.array([f"{a} {b} x"]), personal_data.Discovery())
+        hashes[int(marked.other_patterns[0].view(np.int64)[-1])] = (a, b)
+    patterns = spark.createDataFrame([(h, things[p]) for h, p in hashes.items()], "pattern long, things long")
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = personal_data._other_fillers(df, "text", patterns, personal_data.Discovery()).collect()
+    counted = {hashes[r.pattern]: r.others for r in found if r.pattern in hashes}
+    assert counted.keys() == follow.keys()
+    for pair, others in counted.items():
+        if others == float("inf"):
+            assert len(follow[pair]) > things[pair]
+        else:
+            assert others == len(follow[pair])
+    assert {n == float("inf") for n in counted.values()} == {True, False}
+
+
 def test_identifiers_are_found_by_their_context(spark):
     """Made-up phone numbers after the same words teach where other identifiers stand."""
     rng = random.Random(3)
