@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from medallion import jobs
 from medallion.operators import metrics
 from medallion.operators.quality import silver_clean
+from medallion.plans import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -88,3 +90,43 @@ def test_present_period_probe_skips_the_rebalance(spark, sf):
     arranged = loads.arrange(rows, "rebalance").select("year", "month").distinct()
     assert "REBALANCE_PARTITIONS_BY_COL" not in plan(probe)
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(arranged)
+
+
+@pytest.fixture
+def sorted_writes(spark, lake, monkeypatch):
+    """Whether a partitioned write would have sorted its rows, for each write made in a test."""
+    lake.ensure_database(spark)
+    probe = lake.qualified("probe")
+    spark.sql(f"CREATE TABLE {probe} (n int, year string, month string) USING parquet PARTITIONED BY (year, month)")
+    found = []
+
+    def watch(owner, name):
+        real = getattr(owner, name)
+
+        def wrapped(self, *args, **options):
+            found.append("Sort" in spark.sql(f"EXPLAIN INSERT INTO {probe} TABLE {probe}").first()[0])
+            return real(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, wrapped)
+
+    watch(DataFrameWriter, "parquet")
+    watch(DataFrameWriter, "insertInto")
+    return found
+
+
+def test_tables_are_written_without_sorting_rows(spark, lake, sorted_writes):
+    rows = spark.createDataFrame([(n, "2023", f"{1 + n % 3:02d}") for n in range(9)], "n int, year string, month string")
+    table = lake.qualified("written")
+    tables.overwrite(spark, rows, table)
+    tables.append(spark, rows, table)
+    tables.replace_partitions(spark, rows, table, [{"year": "2023", "month": "01"}])
+    assert sorted_writes == [False] * 3
+    assert spark.table(table).groupBy("month").count().orderBy("month").collect() == [("01", 3), ("02", 6), ("03", 6)]
+
+
+def test_more_periods_than_open_files_keep_every_row(spark, lake):
+    lake.ensure_database(spark)
+    months = 3 * tables.OPEN_FILES
+    rows = spark.range(4 * months, numPartitions=1).selectExpr("id", f"int(id % {months}) AS year", "1 AS month")
+    written = tables.overwrite(spark, rows, lake.qualified("many"))
+    assert sorted(written.collect()) == sorted(rows.collect())
