@@ -4,7 +4,9 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from medallion import jobs
 from medallion.operators import fares, fleet
 
 START = datetime(2023, 5, 1)
@@ -62,3 +64,20 @@ def test_nothing_learned_still_gives_a_number(spark):
     none = spark.createDataFrame([], "ratecodeid double, trip_distance double, fare_amount double")
     asked = spark.createDataFrame([(1.0, 2.0)], "ratecodeid double, trip_distance double")
     assert fares.estimate_fares(asked, fares.learn_fares(none)).first().fare_estimate == 0.0
+
+
+def test_trips_get_their_fares_without_a_shuffle(spark, monkeypatch):
+    rows = [(1.0, float(i % 9), 3.0 + i % 9, "2023", f"{1 + i // 300:02d}") for i in range(600)]
+    trips = spark.createDataFrame(rows, "ratecodeid double, trip_distance double, fare_amount double, year string, month string")
+    for name in ("vendorid", "pulocationid", "dolocationid"):
+        trips = trips.withColumn(name, F.lit(1))
+    trips = trips.withColumn("tpep_pickup_datetime", F.lit(datetime(2023, 1, 1)))
+    monkeypatch.setattr(jobs, "_passing_bronze", lambda *_: trips)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        estimated = jobs.fare_estimate(spark, "")
+        text = spark._jvm.PythonSQLUtils.explainString(estimated._jdf.queryExecution(), "simple")
+        assert "hashpartitioning" not in text and text.count("BroadcastHashJoin") == 2
+        assert estimated.where("fare_estimate = fare_amount").count() == 300
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
