@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from medallion.functions.time_labels import daypart, pickup_hour
 from medallion.operators.conform import conform_all
 from medallion.operators.quality import silver_clean
+from medallion.plans.tables import OPEN_FILES, OPEN_FILES_KEY
 from medallion.schema import BRONZE_SCHEMA, PARTITION_COLUMNS, SILVER_SCHEMA
 from medallion.sources.landing import with_source_file
 
@@ -92,6 +93,8 @@ def _start(
     )
     if name:
         writer = writer.queryName(name)
+    # the file sink looks this up in the session with every micro-batch, so it stays set
+    df.sparkSession.conf.set(OPEN_FILES_KEY, OPEN_FILES)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -9,6 +9,8 @@ from medallion import jobs
 from medallion.operators import metrics
 from medallion.operators.quality import silver_clean
 from medallion.plans import tables
+from medallion.streaming import flows
+from tests.conftest import landing_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -95,6 +97,7 @@ def test_present_period_probe_skips_the_rebalance(spark, sf):
 @pytest.fixture
 def sorted_writes(spark, lake, monkeypatch):
     """Whether a partitioned write would have sorted its rows, for each write made in a test."""
+    spark.conf.unset(tables.OPEN_FILES_KEY)
     lake.ensure_database(spark)
     probe = lake.qualified("probe")
     spark.sql(f"CREATE TABLE {probe} (n int, year string, month string) USING parquet PARTITIONED BY (year, month)")
@@ -130,3 +133,13 @@ def test_more_periods_than_open_files_keep_every_row(spark, lake):
     rows = spark.range(4 * months, numPartitions=1).selectExpr("id", f"int(id % {months}) AS year", "1 AS month")
     written = tables.overwrite(spark, rows, lake.qualified("many"))
     assert sorted(written.collect()) == sorted(rows.collect())
+
+
+def test_streams_write_without_sorting_rows(spark, tmp_path, sorted_writes):
+    landing, bronze = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    trip = ("2023-01", 1, "2023-01-02 10:00:00", "2023-01-02 10:05:00", 1.0, 5.0)
+    landing_rows(spark, [trip]).write.parquet(landing)
+    flows.start_bronze_stream([flows.landing_stream(spark, landing)], bronze, str(tmp_path / "checkpoint")).awaitTermination()
+    # the session is as the stream's last micro-batch found it
+    landing_rows(spark, [trip]).write.parquet(str(tmp_path / "later"))
+    assert sorted_writes == [True, False]
