@@ -6,6 +6,10 @@ same byte. To label them, every token points to the overlapping token of the oth
 that reaches farthest right. Following pointers of pointers doubles the distance at each
 step, so that after a few steps every token knows the last token of its group.
 
+Both tokenizers also cut before a space that follows another character, so no group goes
+beyond one. Texts therefore fall apart into words, of which each distinct one is aligned
+once; a text's figures are put together from those of its words.
+
 How often two ids are linked is counted in documents over the whole corpus, in a first
 pass. A second pass looks up the counts of each document's links.
 """
@@ -14,8 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,14 +32,16 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from medallion.llm.byte_bpe import SPACES, WIDE_SPACES
 from medallion.llm.shared_storage import saved
-from medallion.llm.text_batches import slices, with_text_columns
+from medallion.llm.text_batches import Texts, slices, with_text_columns
 from medallion.llm.token_counts import MARK
-from medallion.llm.word_tokens import WordTokens, cut_before, spread
+from medallion.llm.word_tokens import Words, WordTokens, cut_before, spread
 
 # Id pairs whose counts are sent to every task, 16 bytes each. Beyond them, links are joined to the counts.
 SHARED_PAIRS = 4_000_000
 # Id pairs that a task counts before it passes them on.
 HELD_PAIRS = 2_000_000
+# Distinct words and their links that a process remembers.
+HELD_LINKS = 4_000_000
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -49,23 +56,29 @@ def _byte_of_character() -> dict[str, int]:
 
 @dataclass
 class Tokens:
-    """A tokenizer that encodes word by word, with the length in bytes of each of its ids."""
+    """A tokenizer of words, with the length in bytes of each of its ids, and those bytes."""
 
-    words: WordTokens
+    ids: Callable[[list[str]], list]
     sizes: np.ndarray
     data: np.ndarray
 
     @classmethod
-    def of(cls, words: WordTokens, pieces: list[bytes]) -> Tokens:
-        return cls(words, np.array([len(p) for p in pieces], np.int64), np.frombuffer(b"".join(pieces), np.uint8))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, where each text's begin, and the bytes that they stand for."""
-        ids, bounds = self.words.tokens(texts)
+    def of(cls, ids: Callable[[list[str]], list], pieces: list[bytes]) -> Tokens:
+        return cls(ids, _lengths(pieces), np.frombuffer(b"".join(pieces), np.uint8))
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, where each word's begin, and the bytes that they stand for."""
+        found = self.ids(words)
+        bounds = np.concatenate([[0], np.cumsum(_lengths(found))])
+        ids = np.fromiter(chain.from_iterable(found), np.int32, bounds[-1])
         first = np.cumsum(self.sizes) - self.sizes
         return ids, bounds, self.data[spread(first[ids], self.sizes[ids])]
 
 
+def _lengths(values: list) -> np.ndarray:
+    return np.fromiter(map(len, values), np.int64, len(values))
+
+
 def _byte_level(definition: str) -> Tokens:
     from tokenizers import Tokenizer
 
@@ -78,9 +91,10 @@ def _byte_level(definition: str) -> Tokens:
         pieces.append(bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode())
 
     def encode(words: list[str]) -> list:
-        return [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+        # one by one: the library would spread a batch over threads, which takes more time of the cores in all
+        return [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
-    return Tokens.of(WordTokens(lambda texts: cut_before(texts, SPACES, WIDE_SPACES), encode), pieces)
+    return Tokens.of(encode, pieces)
 
 
 def _pieces(model: bytes) -> Tokens:
@@ -98,12 +112,7 @@ def _pieces(model: bytes) -> Tokens:
         found = library.encode([w[1:] for w in words], num_threads=1)
         return [x if w != " " else space for w, x in zip(words, found)]
 
-    return Tokens.of(WordTokens(lambda texts: cut_before(texts, b" ", (MARK,)), encode), pieces)
-
-
-@lru_cache(1)
-def _tokenizers(definition: str, model: bytes) -> tuple[Tokens, Tokens]:
-    return _byte_level(definition), _pieces(model)
+    return Tokens.of(encode, pieces)
 
 
 def group_labels(over_a: np.ndarray, over_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +135,9 @@ def group_labels(over_a: np.ndarray, over_b: np.ndarray, ends_a: np.ndarray, end
 
 @dataclass
 class Aligned:
-    """The tokens of some texts side by side. `bounds_*` say where each text's tokens begin."""
+    """The tokens of some words side by side. `bounds_*` say where each word's tokens begin."""
 
+    whole: np.ndarray
     ids_a: np.ndarray
     ids_b: np.ndarray
     bounds_a: np.ndarray
@@ -138,26 +148,22 @@ class Aligned:
     link_b: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, a: Tokens, b: Tokens) -> Aligned:
-        """Texts that are empty, or that either tokenizer doesn't keep byte by byte, have no tokens."""
-        filled = pc.greater(pc.binary_length(texts), 0)
-        texts = pc.if_else(filled, pc.binary_join_element_wise(" ", texts, ""), texts)
-        made = [t.encode(texts) for t in (a, b)]
+    def of(cls, words: list[str], a: Tokens, b: Tokens) -> Aligned:
+        """Words that either tokenizer doesn't keep byte by byte aren't `whole` and have no tokens."""
+        made = [t.encode(words) for t in (a, b)]
         sizes = [np.add.reduceat(np.append(t.sizes[i], 0), bounds[:-1]) * (np.diff(bounds) > 0) for t, (i, bounds, _) in zip((a, b), made)]
-        want = texts.cast(pa.large_string())
-        offsets = np.frombuffer(want.buffers()[1], np.int64)[want.offset : want.offset + len(want) + 1]
-        raw = np.frombuffer(want.buffers()[2], np.uint8) if want.buffers()[2] else np.zeros(0, np.uint8)
-        same = np.ones(len(texts), bool)
+        want = Texts.of(pa.array(words, pa.large_string()))
+        whole = np.ones(len(words), bool)
         for (_, _, data), size in zip(made, sizes):
-            same &= size == np.diff(offsets)
-            if not np.array_equal(size, np.diff(offsets)) or not np.array_equal(data, raw[offsets[0] : offsets[-1]]):
+            whole &= size == np.diff(want.bounds)
+            if not np.array_equal(size, np.diff(want.bounds)) or not np.array_equal(data, want.data):
                 ends = np.cumsum(size)
-                for i in np.flatnonzero(same):
-                    same[i] = np.array_equal(data[ends[i] - size[i] : ends[i]], raw[offsets[i] : offsets[i + 1]])
+                for i in np.flatnonzero(whole):
+                    whole[i] = np.array_equal(data[ends[i] - size[i] : ends[i]], want.data[want.bounds[i] : want.bounds[i + 1]])
         kept = []
         for ids, bounds, _ in made:
             count = np.diff(bounds)
-            kept += [ids[np.repeat(same, count)], np.concatenate([[0], np.cumsum(count * same)])]
+            kept += [ids[np.repeat(whole, count)], np.concatenate([[0], np.cumsum(count * whole)])]
         ids_a, bounds_a, ids_b, bounds_b = kept
         ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
         over_a, over_b = (np.repeat(np.arange(len(i), dtype=np.int32), t.sizes[i]) for t, i in ((a, ids_a), (b, ids_b)))
@@ -165,23 +171,21 @@ class Aligned:
         # a token is linked with all of the other side from the one over its first byte to the one over its last
         first = over_b[ends_a - a.sizes[ids_a]].astype(np.int64)
         count = over_b[ends_a - 1] - first + 1
-        return cls(
-            ids_a, ids_b, bounds_a, bounds_b, group_a, group_b, np.repeat(np.arange(len(ids_a)), count), spread(first, count)
-        )
+        links = np.repeat(np.arange(len(ids_a)), count), spread(first, count)
+        return cls(whole, ids_a, ids_b, bounds_a, bounds_b, group_a, group_b, *links)
 
-    @cached_property
-    def pairs(self) -> np.ndarray:
-        """The two ids of each link as one number."""
-        return self.ids_a[self.link_a].astype(np.int64) << 32 | self.ids_b[self.link_b]
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two ids of each link as one number, and where each word's links begin."""
+        pairs = self.ids_a[self.link_a].astype(np.int64) << 32 | self.ids_b[self.link_b]
+        return pairs, np.searchsorted(self.link_a, self.bounds_a)
 
-    @cached_property
-    def link_text(self) -> np.ndarray:
-        """The text of each link."""
-        count = np.diff(self.bounds_a)
-        return np.repeat(np.arange(len(count)), count)[self.link_a]
+    def figures(self) -> np.ndarray:
+        """Tokens of both sides and groups of each word."""
+        ends = np.flatnonzero(self.group_b == np.arange(len(self.group_b)))
+        return np.stack([np.diff(x) for x in (self.bounds_a, self.bounds_b, np.searchsorted(ends, self.bounds_b))], 1)
 
-    def digests(self) -> list[str]:
-        """SHA-256 of each text's groups, written as `a1,a2|b1;a3|b2,b3`; empty for texts without tokens."""
+    def written(self) -> list[bytes]:
+        """Each word's groups as `a1,a2|b1;a3|b2,b3`."""
         n = len(self.ids_b)
         last = self.group_b == np.arange(n)
         number_b = np.cumsum(last) - last
@@ -204,8 +208,9 @@ class Aligned:
         inside[ends - 1] = False
         data[inside] = digits[spread(first[ids], size[ids])]
         data[ends - 1] = after
-        bounds = np.concatenate([[0], ends])[self.bounds_a + self.bounds_b]
-        return [sha256(data[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(bounds[:-1], bounds[1:])]
+        bounds = np.concatenate([[0], ends])[self.bounds_a + self.bounds_b].tolist()
+        text = data.tobytes()
+        return [text[x : y - 1] if y > x else b"" for x, y in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(4)
@@ -216,6 +221,99 @@ def _decimals(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(written), np.uint8), np.cumsum(size) - size, size
 
 
+def _cut(texts: Texts) -> Words:
+    """Words that each begin with a space, where both tokenizers cut."""
+    starts, _ = cut_before(texts, SPACES, (*WIDE_SPACES, MARK))
+    starts = starts[texts.data[starts] == ord(" ")]
+    return starts, np.append(starts[1:], len(texts.data))
+
+
+@dataclass
+class AlignedTexts:
+    """The words of some texts by number, and their links by the number of the pair. `*bounds` say where each text's begin."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+    links: np.ndarray
+    link_bounds: np.ndarray
+
+
+class AlignedWords:
+    """Aligns texts by their distinct words, which it remembers until `forget`.
+
+    Words are numbered as they come, and so are the distinct pairs of linked ids, `pairs`.
+    """
+
+    def __init__(self, a: Tokens, b: Tokens):
+        self.sides = a, b
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = WordTokens(_cut, self._learn, limit=2**31)
+        self.whole = np.zeros(0, bool)
+        self.figures = np.zeros((0, 3), np.int64)
+        self.written: list[bytes] = []
+        self.links = np.zeros(0, np.int32)
+        self.bounds = np.zeros(1, np.int64)
+        self.pairs, self._sorted = np.zeros((2, 0), np.int64)
+        self._number = np.zeros(0, np.int32)
+
+    def full(self) -> bool:
+        return len(self.links) + len(self.written) > HELD_LINKS
+
+    def _learn(self, words: list[str]) -> list[tuple[int]]:
+        found = Aligned.of(words, *self.sides)
+        pairs, bounds = found.pairs()
+        self.whole = np.append(self.whole, found.whole)
+        self.figures = np.concatenate([self.figures, found.figures()])
+        self.bounds = np.append(self.bounds, self.bounds[-1] + bounds[1:])
+        self.links = np.append(self.links, self._numbered(pairs))
+        first = len(self.written)
+        self.written += found.written()
+        return [(i,) for i in range(first, len(self.written))]
+
+    def _numbered(self, pairs: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(pairs, return_inverse=True)
+        at = np.searchsorted(self._sorted, distinct)
+        new = np.append(self._sorted, -1)[at] != distinct
+        self._number = np.insert(self._number, at[new], len(self.pairs) + np.arange(new.sum()))
+        self._sorted = np.insert(self._sorted, at[new], distinct[new])
+        self.pairs = np.append(self.pairs, distinct[new])
+        return self._number[at + np.cumsum(new) - new][which]
+
+    def align(self, texts: pa.Array) -> AlignedTexts:
+        """Texts that are empty, or that have a word which isn't whole, have no words here."""
+        filled = pc.greater(pc.binary_length(texts), 0)
+        numbers, bounds = self.words.tokens(pc.if_else(filled, pc.binary_join_element_wise(" ", texts, ""), texts))
+        count = np.diff(bounds)
+        whole = _sums(~self.whole[numbers], bounds) == 0
+        numbers, bounds = numbers[np.repeat(whole, count)], np.concatenate([[0], np.cumsum(count * whole)])
+        first = self.bounds[numbers]
+        size = self.bounds[numbers + 1] - first
+        return AlignedTexts(numbers, bounds, self.links[spread(first, size)], np.concatenate([[0], np.cumsum(size)])[bounds])
+
+    def columns(self, found: AlignedTexts) -> list:
+        """n_a, n_b, n_groups, n_links and groups_sha256 of each text."""
+        numbers, bounds, written = found.words.tolist(), found.bounds.tolist(), self.written
+        digests = [
+            sha256(b";".join([written[i] for i in numbers[x:y]])).hexdigest() if y > x else ""
+            for x, y in zip(bounds[:-1], bounds[1:])
+        ]
+        return [*_sums(self.figures[found.words], found.bounds).T, np.diff(found.link_bounds), digests]
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each range of values."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
+    np.cumsum(values, axis=0, out=total[1:])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+@lru_cache(1)
+def _tokenizers(definition: str, model: bytes) -> AlignedWords:
+    return AlignedWords(_byte_level(definition), _pieces(model))
+
+
 def _per_text(texts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct pairs: the text, the pair, and how often the text has it."""
     distinct, which = np.unique(pairs, return_inverse=True)
@@ -223,44 +321,34 @@ def _per_text(texts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys // max(len(distinct), 1), distinct[keys % max(len(distinct), 1)], often
 
 
-def _text_counts(texts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs and how many texts have each. `texts` are in rising order."""
-    order = np.argsort(pairs, kind="stable")
-    pairs, texts = pairs[order], texts[order]
-    new = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
-    again = ~new
-    again[1:] &= texts[1:] == texts[:-1]
-    starts = np.flatnonzero(new)
-    return pairs[starts], np.add.reduceat(~again, starts, dtype=np.int64) if len(starts) else starts
-
-
 PAIR_COUNTS = StructType([StructField("pair", LongType()), StructField("documents", LongType())])
 
 
-def pair_counts(df: DataFrame, tokenizers: Callable[[], tuple[Tokens, Tokens]], text_col: str = "text") -> DataFrame:
+def pair_counts(df: DataFrame, tokenizers: Callable[[], AlignedWords], text_col: str = "text") -> DataFrame:
     """How many rows of df have each pair of ids linked, and `best`, whether none of its first id has more.
 
     Each task adds up its pairs before they are shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = tokenizers()
-        held: list[np.ndarray] = []
+        words = tokenizers()
+        counts = np.zeros(0, np.int64)
 
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            pairs, which = np.unique(np.concatenate([x[0] for x in held]), return_inverse=True)
-            return pairs, np.bincount(which, weights=np.concatenate([x[1] for x in held])).astype(np.int64)
+        def counted() -> pa.RecordBatch:
+            seen = np.flatnonzero(counts)
+            return pa.RecordBatch.from_arrays([pa.array(words.pairs[seen]), pa.array(counts[seen])], names=PAIR_COUNTS.names)
 
         for batch in batches:
             for part in slices(batch, 0):
-                found = Aligned.of(pc.fill_null(part.column(0), ""), a, b)
-                held.append(_text_counts(found.link_text, found.pairs))
-                if sum(len(x[0]) for x in held) > HELD_PAIRS:
-                    held = [summed()]
-                    if len(held[0][0]) > HELD_PAIRS // 2:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), names=PAIR_COUNTS.names)
-        if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, summed())), names=PAIR_COUNTS.names)
+                if len(words.pairs) > HELD_PAIRS or words.full():
+                    yield counted()
+                    words.forget()
+                    counts = np.zeros(0, np.int64)
+                found = words.align(pc.fill_null(part.column(0), ""))
+                counts = np.append(counts, np.zeros(len(words.pairs) - len(counts), np.int64))
+                for x, y in zip(found.link_bounds[:-1], found.link_bounds[1:]):
+                    counts[found.links[x:y]] += 1  # adds 1 to each pair, however often the text has it
+        yield counted()
 
     counted = df.select(text_col).mapInArrow(run, PAIR_COUNTS).groupBy("pair").agg(F.sum("documents").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", 32)))
@@ -291,40 +379,38 @@ def align(
     """
     definition, model = Path(byte_level_path).read_text(), Path(pieces_path).read_bytes()
 
-    def tokenizers() -> tuple[Tokens, Tokens]:
+    def tokenizers() -> AlignedWords:
         return _tokenizers(definition, model)
 
     counts = saved(pair_counts(df, tokenizers, text_col))
     if counts.count() > shared_pairs:
         return _joined(df, tokenizers, text_col, counts)
     known = counts.select("pair", (F.col("documents") * 2 + F.col("best").cast("int")).alias("figure")).orderBy("pair").toArrow()
-    shared = df.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in known.columns))
+    pairs, figures = (c.to_numpy() for c in known.columns)
+    shared = df.sparkSession.sparkContext.broadcast((pairs, np.append(figures, 0)))
 
     def make():
-        a, b = tokenizers()
+        words = tokenizers()
         pairs, figures = shared.value
+        known = np.zeros(0, np.int64)  # the figure of each of the words' pairs
 
         def compute(texts: pa.Array, _) -> list:
-            found = Aligned.of(texts, a, b)
-            figure = figures[np.searchsorted(pairs, found.pairs)]
-            owner = found.link_text
-            n_best, count_sum = (
-                np.bincount(owner, weights=x, minlength=len(texts)).astype(np.int64) for x in (figure & 1, figure >> 1)
-            )
-            return [*_figures(found, len(texts)), n_best, count_sum, found.digests()]
+            nonlocal known
+            if words.full():
+                words.forget()
+                known = known[:0]
+            found = words.align(texts)
+            # pairs of words that only other tables have get some figure that no text here needs
+            known = np.append(known, figures[np.searchsorted(pairs, words.pairs[len(known) :])])
+            figure = known[found.links]
+            *columns, digests = words.columns(found)
+            return [*columns, *(_sums(x, found.link_bounds) for x in (figure & 1, figure >> 1)), digests]
 
         return compute
 
     return with_text_columns(df, text_col, ALIGNED, make)
 
 
-def _figures(found: Aligned, n: int) -> list[np.ndarray]:
-    """n_a, n_b, n_groups and n_links of each text."""
-    ends = np.flatnonzero(found.group_b == np.arange(len(found.group_b)))
-    groups = np.diff(np.searchsorted(ends, found.bounds_b))
-    return [np.diff(found.bounds_a), np.diff(found.bounds_b), groups, np.bincount(found.link_text, minlength=n)]
-
-
 def _joined(df: DataFrame, tokenizers, text_col: str, counts: DataFrame) -> DataFrame:
     """The same figures by a join of all links with the counts."""
     kept = [c for c in df.columns if c not in ALIGNED.names]
@@ -332,14 +418,17 @@ def _joined(df: DataFrame, tokenizers, text_col: str, counts: DataFrame) -> Data
     links = [StructField(c, ArrayType(LongType())) for c in ("_pairs", "_often")]
 
     def make():
-        a, b = tokenizers()
+        words = tokenizers()
 
         def compute(texts: pa.Array, _) -> list:
-            found = Aligned.of(texts, a, b)
-            owner, pairs, often = _per_text(found.link_text, found.pairs)
+            if words.full():
+                words.forget()
+            found = words.align(texts)
+            texts_of_links = np.repeat(np.arange(len(texts)), np.diff(found.link_bounds))
+            owner, pairs, often = _per_text(texts_of_links, words.pairs[found.links])
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in (pairs, often)]
-            return [*_figures(found, len(texts)), found.digests(), *lists]
+            return [*words.columns(found), *lists]
 
         return compute
 

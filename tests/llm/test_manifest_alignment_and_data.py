@@ -109,6 +109,18 @@ def test_tasks_may_pass_pairs_on_early(spark, monkeypatch):
     assert counted() == want
 
 
+def test_each_distinct_word_is_aligned_once(monkeypatch):
+    words = alignment._tokenizers(open(BYTE_LEVEL).read(), open(PIECES, "rb").read())
+    words.forget()
+    real, seen = alignment.Aligned.of, []
+    monkeypatch.setattr(alignment.Aligned, "of", lambda new, *sides: seen.extend(new) or real(new, *sides))
+    texts = pa.array(["one two  three", "two one one", "", "three two"])
+    first = words.columns(words.align(texts))
+    assert sorted(seen) == ["  three", " one", " three", " two"]
+    words.forget()
+    assert all(list(x) == list(y) for x, y in zip(first, words.columns(words.align(texts))))
+
+
 def test_fixed_forms_equal_plain_patterns():
     rng = random.Random(1)
     parts = ["1", "4", "0", "25", ".", ".", "-", " ", "@", "+", "a", "b.c", "(", ")", "é", "%", "4111 1111 1111 1111"]
